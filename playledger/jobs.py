@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.timeparts import calendar_parts, epoch_ms_to_timestamp as _to_ts
-from playledger.operators import activity, checks, reports, star
+from playledger.operators import activity, checks, graph, reports, sketches, star
 from playledger.plans import daily, ingest, merge, warehouse
 from playledger.session import new_work_dir
 from playledger.sources import landed, tables
 from playledger.sources.jdbc import scan_by_predicates, range_predicates, bound_predicates
-from playledger.schemas import EVENT_COLUMNS, STAGING_EVENTS, STAGING_SONGS
+from playledger.schemas import EVENT_COLUMNS, LISTEN_EVENTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playledger.streaming import jobs as sjobs
 
 log = logging.getLogger(__name__)
 
@@ -289,3 +290,81 @@ def scan_songs_by_year_range(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_songplays_by_level_bounds(spark: SparkSession, root: str) -> DataFrame:
     return scan_by_predicates(tables.songplay_history(spark, root), bound_predicates("level", ["f", "p"]))
+
+
+# --- approximate and graph reports --------------------------------------------
+
+def approx_daily_listeners(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_daily_listeners(_events(spark, root))
+
+
+def approx_play_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_play_length_quantiles(_events(spark, root))
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_songs(_events(spark, root))
+
+
+def artist_colisten_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.artist_colisten_components(_events(spark, root))
+
+
+# --- streaming -------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    work = new_work_dir(spark, purpose)
+    return f"{work}/out", f"{work}/checkpoint"
+
+
+def streaming_plays_per_song(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_plays_per_song")
+    events = sjobs.event_stream(spark, root, "listen_events.parquet")
+    sjobs.run(sjobs.plays_per_song_stream(events), out, ckpt, "update")
+    return sjobs.read_plays_per_song(spark, out)
+
+
+def streaming_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_daily_active_users")
+    events = sjobs.event_stream(spark, root, "listen_events.parquet")
+    sjobs.run(sjobs.daily_user_stream(events), out, ckpt, "update")
+    return sjobs.read_daily_active_users(spark, out)
+
+
+def streaming_hourly_plays_watermark(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_hourly_plays")
+    events = sjobs.event_stream(spark, root, "listen_events.parquet")
+    sjobs.run(sjobs.hourly_plays_stream(events), out, ckpt, "update")
+    return sjobs.read_hourly_plays(spark, out)
+
+
+def streaming_session_windows(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_sessions")
+    events = sjobs.event_stream(spark, root, "listen_events.parquet")
+    sjobs.run(sjobs.listening_sessions_stream(events), out, ckpt, "complete")
+    return sjobs.read_latest_batch(spark, out, "userId string, start_ts bigint, end_ts bigint, plays bigint")
+
+
+def streaming_dedup_events(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_dedup")
+    events = sjobs.event_stream(spark, root, "listen_events.parquet")
+    sjobs.run(sjobs.dedup_stream(events), out, ckpt, "append")
+    return sjobs.read_batches(spark, out, LISTEN_EVENTS).select(*EVENT_COLUMNS)
+
+
+def streaming_match_plays(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_match_plays")
+    events = sjobs.event_stream(spark, root, "listen_events.parquet")
+    stream = sjobs.match_plays_stream(events, _catalogue(spark, root))
+    sjobs.run(stream, out, ckpt, "append", writer=sjobs.fact_batch_writer(out))
+    return sjobs.read_batches(spark, out, SONGPLAYS).select(*SONGPLAYS.fieldNames())
+
+
+def streaming_stage_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_landed_files")
+    staging, quarantine = f"{work}/staging", f"{work}/quarantine"
+    files = sjobs.landed_file_stream(spark, root, "landed_files.parquet")
+    sjobs.run(files, staging, f"{work}/checkpoint", "append", writer=sjobs.landed_lines_writer(staging, quarantine))
+    return sjobs.read_batches(
+        spark, staging, "source_path string, line_no bigint, page string, userId string, ts bigint"
+    ).select("source_path", "line_no", "page", "userId", "ts")
