@@ -48,5 +48,15 @@ def decimal_text(value: Column) -> Column:
 
 
 def number_text(value: Column) -> Column:
-    """A double as its shortest decimal text; null stays null."""
-    return value.cast("string")
+    """A double as its shortest round-trip decimal text, never in exponent form.
+
+    ``43.55008`` gives ``43.55008``, ``0.00042`` gives ``0.00042`` and ``12.0``
+    gives ``12.0``; null stays null.  Values too large for a 38-digit decimal fall
+    back to Spark's own text.
+    """
+    fixed = value.try_cast("decimal(38,17)")
+    text = F.regexp_replace(fixed.cast("string"), r"0+$", "")
+    text = F.regexp_replace(text, r"\.$", ".0")
+    return F.when(value.isNull(), F.lit(None).cast("string")).when(
+        fixed.isNotNull(), text
+    ).otherwise(value.cast("string"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.timeparts import calendar_parts, epoch_ms_to_timestamp as _to_ts
-from playledger.operators import activity, checks, graph, reports, sketches, star
+from playledger.operators import activity, checks, graph, learning, reports, sketches, star
 from playledger.plans import daily, ingest, merge, warehouse
 from playledger.session import new_work_dir
 from playledger.sources import landed, tables
@@ -368,3 +368,21 @@ def streaming_stage_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return sjobs.read_batches(
         spark, staging, "source_path string, line_no bigint, page string, userId string, ts bigint"
     ).select("source_path", "line_no", "page", "userId", "ts")
+
+
+# --- models ----------------------------------------------------------------------
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return learning.churn_prediction(_events(spark, root))
+
+
+def upgrade_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return learning.upgrade_propensity(_events(spark, root))
+
+
+def listener_segments(spark: SparkSession, root: str) -> DataFrame:
+    return learning.listener_segments(_events(spark, root))
+
+
+def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return learning.song_recommendations(_events(spark, root), _catalogue(spark, root))

@@ -224,3 +224,118 @@ def unmatched_plays_audit(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
     return looked.groupBy(reason.alias("reason")).agg(F.sum("_plays").cast("bigint").alias("plays"))
 
+
+
+# Reference SQL (DuckDB, tables registered under their own names) for the reports.
+_PLAYS = "(SELECT * FROM listen_events WHERE page = 'NextSong')"
+_DAY = "CAST(make_timestamp(ts * 1000) AS DATE)"
+_KEYED_PLAYS = f"""(SELECT *, trunc(CAST(length AS DECIMAL(18,5))) AS secs FROM {_PLAYS} p)"""
+_CATALOGUE_KEYS = """(SELECT DISTINCT title, artist_name, trunc(CAST(duration AS DECIMAL(18,5))) AS secs
+                      FROM song_records)"""
+
+PLAYS_PER_HOUR_OF_DAY_SQL = f"""
+SELECT CAST(hour(make_timestamp(ts * 1000)) AS INTEGER) AS hour, count(*) AS plays
+FROM {_PLAYS} p WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+PLAYS_PER_WEEKDAY_SQL = f"""
+SELECT CAST(dayofweek(make_timestamp(ts * 1000)) AS INTEGER) AS weekday, count(*) AS plays
+FROM {_PLAYS} p WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT {_DAY} AS date,
+       count(DISTINCT userId) FILTER (WHERE userId <> '') AS active_users,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM listen_events WHERE ts IS NOT NULL
+GROUP BY 1 HAVING count(*) FILTER (WHERE userId <> '') > 0
+"""
+
+PLAYS_BY_LEVEL_PER_DAY_SQL = f"""
+SELECT {_DAY} AS date, level, count(*) AS plays
+FROM {_PLAYS} p WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_USERS_BY_PLAYS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, userId) AS INTEGER) AS rank, userId, count(*) AS plays
+FROM {_PLAYS} p WHERE userId <> '' GROUP BY userId ORDER BY rank LIMIT 10
+"""
+
+PLAYS_PER_LOCATION_SQL = f"""
+SELECT location, count(*) AS plays, count(DISTINCT userId) FILTER (WHERE userId <> '') AS listeners
+FROM {_PLAYS} p GROUP BY location
+"""
+
+SESSION_SUMMARY_SQL = """
+SELECT userId, session_id, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       min(ts) AS first_ts, max(ts) AS last_ts, max(ts) - min(ts) AS duration_ms,
+       count(DISTINCT song) FILTER (WHERE page = 'NextSong') AS songs
+FROM listen_events WHERE ts IS NOT NULL GROUP BY userId, session_id
+"""
+
+MATCH_RATE_BY_DAY_SQL = f"""
+SELECT {_DAY} AS date, count(*) AS plays,
+       count(*) FILTER (WHERE c.title IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE c.title IS NOT NULL) / count(*) AS rate
+FROM {_KEYED_PLAYS} p
+LEFT JOIN {_CATALOGUE_KEYS} c ON c.title = p.song AND c.artist_name = p.artist AND c.secs = p.secs
+WHERE p.ts IS NOT NULL GROUP BY 1
+"""
+
+UNMATCHED_PLAYS_AUDIT_SQL = f"""
+SELECT CASE WHEN c.title IS NOT NULL THEN 'matched'
+            WHEN p.song IS NULL OR p.artist IS NULL OR p.length IS NULL THEN 'null_key'
+            WHEN t.title IS NULL THEN 'no_song'
+            ELSE 'duration' END AS reason,
+       count(*) AS plays
+FROM {_KEYED_PLAYS} p
+LEFT JOIN {_CATALOGUE_KEYS} c ON c.title = p.song AND c.artist_name = p.artist AND c.secs = p.secs
+LEFT JOIN (SELECT DISTINCT title, artist_name FROM song_records) t ON t.title = p.song AND t.artist_name = p.artist
+GROUP BY 1
+"""
+
+TOP_ARTISTS_BY_PLAYS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, s.artist_id) AS INTEGER) AS rank, s.artist_id, count(*) AS plays
+FROM {_KEYED_PLAYS} p
+JOIN (SELECT *, trunc(CAST(duration AS DECIMAL(18,5))) AS secs FROM song_records) s
+  ON s.title = p.song AND s.artist_name = p.artist AND s.secs = p.secs
+GROUP BY s.artist_id ORDER BY rank LIMIT 10
+"""
+
+PAGE_TRANSITION_COUNTS_SQL = """
+SELECT from_page, to_page, count(*) AS transitions FROM (
+  SELECT page AS from_page,
+         lead(page) OVER (PARTITION BY userId, session_id ORDER BY itemInSession, ts NULLS LAST, page) AS to_page,
+         lead(1) OVER (PARTITION BY userId, session_id ORDER BY itemInSession, ts NULLS LAST, page) AS has_next
+  FROM (SELECT DISTINCT * FROM listen_events) d
+) t WHERE has_next IS NOT NULL GROUP BY 1, 2
+"""
+
+USER_LEVEL_HISTORY_SQL = """
+SELECT userId, level, ts AS valid_from, lead(ts) OVER (PARTITION BY userId ORDER BY ts, level) AS valid_to
+FROM (
+  SELECT userId, level, ts,
+         lag(level) OVER (PARTITION BY userId ORDER BY ts, level) AS prev,
+         lag(1) OVER (PARTITION BY userId ORDER BY ts, level) AS has_prev
+  FROM listen_events WHERE userId <> '' AND ts IS NOT NULL
+) r WHERE has_prev IS NULL OR prev IS DISTINCT FROM level
+"""
+
+CHURNED_USERS_SQL = """
+WITH churn AS (
+  SELECT userId, min(ts) AS churn_ts FROM listen_events
+  WHERE page = 'Cancellation Confirmation' AND userId <> '' GROUP BY userId
+)
+SELECT c.userId, c.churn_ts,
+       (SELECT count(*) FROM listen_events e
+        WHERE e.userId = c.userId AND e.page = 'NextSong' AND e.ts < c.churn_ts) AS plays_before
+FROM churn c
+"""
+
+HISTORY_PLAYS_PER_WEEK_SQL = """
+SELECT CAST(year(t) AS INTEGER) AS year, CAST(week(t) AS INTEGER) AS week, level, count(*) AS plays
+FROM (SELECT make_timestamp(CAST(floor(CAST(start_time AS DECIMAL(38,3)) / 1000) AS BIGINT) * 1000000) AS t, level
+      FROM songplay_history WHERE start_time IS NOT NULL) h
+GROUP BY 1, 2, 3
+"""

@@ -131,3 +131,45 @@ def dedupe_retry_files(files: DataFrame) -> DataFrame:
     return digested.join(kept, ["_digest", "_len"]).where(
         F.col("path") != F.col("_kept.path")
     ).select("path", F.col("_kept.path").alias("kept_path"), "landed_at")
+
+
+# Reference SQL (DuckDB) for the checks.
+CHECK_CATALOGUE_CONSTRAINTS_SQL = """
+SELECT 'songs' AS table_name, 'not_null:title' AS rule, count(*) FILTER (WHERE title IS NULL) AS violations FROM song_records
+UNION ALL
+SELECT 'songs', 'not_null:artist_id', count(*) FILTER (WHERE artist_id IS NULL) FROM song_records
+UNION ALL
+SELECT 'songs', 'unique:song_id', count(*) FROM (
+  SELECT song_id FROM song_records WHERE song_id IS NOT NULL GROUP BY song_id HAVING count(*) > 1) d
+UNION ALL
+SELECT 'artists', 'unique:artist_id', count(*) FROM (
+  SELECT artist_id FROM song_records WHERE artist_id IS NOT NULL GROUP BY artist_id HAVING count(*) > 1) d
+"""
+
+LOAD_AUDIT_ROW_COUNTS_SQL = """
+SELECT 'listen_events' AS table_name, true AS "exists", count(*) AS row_count FROM listen_events
+UNION ALL SELECT 'song_records', true, count(*) FROM song_records
+UNION ALL SELECT 'landed_files', true, count(*) FROM landed_files
+UNION ALL SELECT 'songplay_history', true, count(*) FROM songplay_history
+UNION ALL SELECT 'missing_table', false, CAST(NULL AS BIGINT)
+"""
+
+FACTS_READY_PROBE_SQL = "SELECT count(song_id) > 0 AS ready FROM songplay_history"
+
+DUPLICATE_SONG_ID_REPORT_SQL = """
+SELECT song_id, CAST(sum(n) AS BIGINT) AS records, count(*) AS versions
+FROM (SELECT song_id, title, year, duration, artist_id, artist_latitude, artist_longitude,
+             artist_location, artist_name, num_songs, count(*) AS n
+      FROM song_records GROUP BY ALL) v
+GROUP BY song_id HAVING sum(n) > 1
+"""
+
+DEDUPE_REPEATED_EVENTS_SQL = "SELECT DISTINCT * FROM listen_events"
+
+DEDUPE_RETRY_FILES_SQL = """
+SELECT path, kept_path, landed_at FROM (
+  SELECT path, landed_at,
+         first_value(path) OVER (PARTITION BY content ORDER BY landed_at, path) AS kept_path
+  FROM landed_files
+) f WHERE path <> kept_path
+"""

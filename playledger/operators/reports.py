@@ -71,3 +71,31 @@ def top_titles(report: DataFrame, k: int | None = 5) -> DataFrame:
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """A handful of rows for a quick look; which rows is left to the engine."""
     return df.limit(n)
+
+
+# Reference SQL (DuckDB) for the reports.
+_SONGS = "(SELECT song_id, title, year FROM song_records)"
+
+PLAYS_PER_TITLE_SQL = f"""
+SELECT s.title, CAST(count(*) AS BIGINT) AS count
+FROM songplay_history f JOIN {_SONGS} s ON s.song_id = f.song_id
+GROUP BY s.title
+"""
+
+PLAYS_PER_TITLE_SCOPED_SQL = f"""
+SELECT s.title, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT * FROM songplay_history WHERE level >= 'f' AND level <= 'p') f
+JOIN (SELECT * FROM {_SONGS} x WHERE year IS NOT NULL) s ON s.song_id = f.song_id
+GROUP BY s.title
+"""
+
+TOP_TITLES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, title ASC NULLS LAST) AS INTEGER) AS rank, title, count
+FROM ({PLAYS_PER_TITLE_SQL}) r
+ORDER BY count DESC, title ASC NULLS LAST
+LIMIT 5
+"""
+
+ARCHIVE_REPORT_RUN_SQL = f"SELECT '20240101T000000Z' AS run_id, title, count FROM ({PLAYS_PER_TITLE_SQL}) r"
+
+SCAN_SONGPLAYS_BY_LEVEL_BOUNDS_SQL = "SELECT * FROM songplay_history WHERE level >= 'f' AND level <= 'p'"

@@ -190,3 +190,90 @@ def conform_staging_types(events: DataFrame) -> DataFrame:
 def surrogate_keys(events: DataFrame) -> DataFrame:
     """Each play with a unique non-negative 64-bit id; repeats stay separate rows."""
     return add_surrogate_key(filter_plays(events).select("ts", "userId"), "songplay_id")
+
+
+# Reference SQL (DuckDB, over tables registered under their own names) that states
+# what each operator returns; the test suite compares the operators with it.
+_PLAYS = "(SELECT * FROM listen_events WHERE page = 'NextSong')"
+_UTC_SECOND = "date_trunc('second', make_timestamp(ts * 1000))"
+
+FILTER_PLAYS_SQL = "SELECT * FROM listen_events WHERE page = 'NextSong'"
+
+DIM_USERS_SQL = f"""
+SELECT CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM {_PLAYS} p
+"""
+
+DIM_USERS_DISTINCT_SQL = f"SELECT DISTINCT * FROM ({DIM_USERS_SQL}) u"
+
+DIM_SONGS_SQL = """
+SELECT song_id, title, artist_id, year, CAST(trunc(CAST(duration AS DECIMAL(18,5))) AS INTEGER) AS duration
+FROM song_records
+"""
+
+DIM_ARTISTS_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location,
+       CAST(artist_latitude AS VARCHAR) AS latitude, CAST(artist_longitude AS VARCHAR) AS longitude
+FROM song_records
+"""
+
+DIM_ARTISTS_DISTINCT_SQL = f"SELECT DISTINCT * FROM ({DIM_ARTISTS_SQL}) a"
+
+DIM_TIME_SQL = f"""
+SELECT strftime({_UTC_SECOND}, '%Y-%m-%d %H:%M:%S') AS start_time,
+       CAST(hour({_UTC_SECOND}) AS INTEGER) AS hour,
+       CAST(day({_UTC_SECOND}) AS INTEGER) AS day,
+       CAST(week({_UTC_SECOND}) AS INTEGER) AS week,
+       CAST(month({_UTC_SECOND}) AS INTEGER) AS month,
+       CAST(year({_UTC_SECOND}) AS INTEGER) AS year,
+       CAST(dayofweek({_UTC_SECOND}) AS INTEGER) AS weekday
+FROM {_PLAYS} p
+"""
+
+EPOCH_MS_TO_TIMESTAMP_SQL = f"SELECT ts, {_UTC_SECOND} AS event_time FROM listen_events"
+
+CALENDAR_PARTS_SQL = f"""
+SELECT ts,
+       CAST(hour({_UTC_SECOND}) AS INTEGER) AS hour,
+       CAST(day({_UTC_SECOND}) AS INTEGER) AS day,
+       CAST(week({_UTC_SECOND}) AS INTEGER) AS week,
+       CAST(month({_UTC_SECOND}) AS INTEGER) AS month,
+       CAST(year({_UTC_SECOND}) AS INTEGER) AS year,
+       CAST(dayofweek({_UTC_SECOND}) AS INTEGER) AS weekday
+FROM listen_events
+"""
+
+
+def _fact_sql(length_key: str, duration_key: str) -> str:
+    return f"""
+SELECT CAST(p.ts AS VARCHAR) AS start_time, p.userId AS user_id, p.level, s.song_id, s.artist_id,
+       CAST(p.session_id AS VARCHAR) AS session_id, p.location, p.userAgent AS user_agent
+FROM {_PLAYS} p
+JOIN song_records s
+  ON s.title = p.song AND s.artist_name = p.artist
+ AND {duration_key} = {length_key}
+"""
+
+
+# Fact rows without their (arbitrary) songplay_id.
+FACT_SONGPLAYS_SQL = _fact_sql(
+    "trunc(CAST(p.length AS DECIMAL(18,5)))", "trunc(CAST(s.duration AS DECIMAL(18,5)))"
+)
+FACT_SONGPLAYS_EXACT_SQL = _fact_sql("CAST(p.length AS DECIMAL(18,5))", "CAST(s.duration AS DECIMAL(18,5))")
+FACT_SONGPLAYS_ROUNDED_SQL = _fact_sql(
+    "round(CAST(p.length AS DECIMAL(18,5)), 0)", "round(CAST(s.duration AS DECIMAL(18,5)), 0)"
+)
+
+LOOKUP_SONG_IDS_SQL = f"""
+SELECT p.ts, p.userId, s.song_id, s.artist_id
+FROM {_PLAYS} p
+JOIN ({DIM_SONGS_SQL}) s ON s.title = p.song AND s.duration = trunc(CAST(p.length AS DECIMAL(18,5)))
+JOIN ({DIM_ARTISTS_SQL}) a ON a.artist_id = s.artist_id AND a.name = p.artist
+"""
+
+CONFORM_STAGING_TYPES_SQL = f"""
+SELECT CAST(ts AS VARCHAR) AS start_time, CAST(userId AS INTEGER) AS user_id,
+       CAST(session_id AS VARCHAR) AS session_id,
+       CAST(trunc(CAST(length AS DECIMAL(18,5))) AS BIGINT) AS length_seconds, level
+FROM {_PLAYS} p
+"""

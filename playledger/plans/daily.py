@@ -93,3 +93,23 @@ def top_titles_chart_data(spark: SparkSession, root: str, run_id: str, k: int =
     report = warehouse.read_report(spark, root)
     warehouse.archive_report(spark, root, report, run_id)
     return reports.top_titles(report, k)
+
+
+# Reference SQL (DuckDB) for the daily build.
+_FACTS = """(SELECT s.song_id FROM (SELECT * FROM listen_events WHERE page = 'NextSong') p
+             JOIN song_records s ON s.title = p.song AND s.artist_name = p.artist
+              AND trunc(CAST(s.duration AS DECIMAL(18,5))) = trunc(CAST(p.length AS DECIMAL(18,5))))"""
+
+BUILD_STAR_SCHEMA_SQL = f"""
+SELECT 'songplays' AS table_name, count(*) AS row_count FROM {_FACTS} f
+UNION ALL SELECT 'users', count(*) FROM listen_events WHERE page = 'NextSong'
+UNION ALL SELECT 'songs', count(*) FROM song_records
+UNION ALL SELECT 'artists', count(*) FROM song_records
+UNION ALL SELECT 'time', count(*) FROM listen_events WHERE page = 'NextSong'
+"""
+
+DAILY_BUILD_OR_REUSE_REPORT_SQL = f"""
+SELECT s.title, count(*) AS count
+FROM {_FACTS} f JOIN song_records s ON s.song_id = f.song_id
+GROUP BY s.title
+"""

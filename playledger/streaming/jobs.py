@@ -222,3 +222,22 @@ def landed_lines_writer(staging: str, quarantine: str) -> Callable[[DataFrame, i
         parsed.unpersist()
 
     return write
+
+
+# Reference SQL (DuckDB) for the final results of the streams.
+PLAYS_PER_SONG_SQL = """
+SELECT song, count(*) AS plays FROM listen_events
+WHERE page = 'NextSong' AND song IS NOT NULL GROUP BY song
+"""
+
+LISTENING_SESSIONS_SQL = """
+SELECT userId, min(ts) AS start_ts, max(ts) + 1800000 AS end_ts, count(*) AS plays
+FROM (
+  SELECT userId, ts, sum(new_session) OVER (PARTITION BY userId ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid
+  FROM (
+    SELECT userId, ts,
+           CASE WHEN ts - lag(ts) OVER (PARTITION BY userId ORDER BY ts) < 1800000 THEN 0 ELSE 1 END AS new_session
+    FROM listen_events WHERE page = 'NextSong' AND userId <> '' AND ts IS NOT NULL
+  ) g
+) s GROUP BY userId, sid
+"""
