@@ -1,6 +1,8 @@
 """Approximate aggregates with bounded memory per task.
 
-* distinct listeners per day: HyperLogLog++ (``approx_count_distinct``);
+* distinct listeners per day: Apache DataSketches HLL sketches (``hll_sketch_agg``),
+  exact while a day has few listeners and about 0.8% relative error beyond, in a
+  fixed few kilobytes per day;
 * play-length quantiles: Greenwald-Khanna summaries (``percentile_approx``);
 * heavy-hitter songs: Misra-Gries summaries built per partition in one scan and
   merged by a grouped sum (Agarwal et al., "Mergeable Summaries", PODS 2012).
@@ -19,12 +21,23 @@ from playledger.operators.star import filter_plays
 from playledger.session import ensure_checkpoint_dir
 
 
-def approx_daily_listeners(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-empty userIds per UTC date (relative std. error ``rsd``)."""
+def daily_listener_sketches(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One mergeable HLL sketch of non-empty userIds per UTC date.
+
+    Sketches of several days (or of several loads of one day) merge with
+    ``hll_union_agg``, so they can be stored and rolled up without the raw rows.
+    """
     return (
         events.where((F.col("userId") != "") & F.col("ts").isNotNull())
         .groupBy(utc_date(F.col("ts")).alias("date"))
-        .agg(F.approx_count_distinct("userId", rsd).cast("double").alias("active_users_est"))
+        .agg(F.hll_sketch_agg("userId", lg_k).alias("sketch"))
+    )
+
+
+def approx_daily_listeners(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-empty userIds per UTC date."""
+    return daily_listener_sketches(events, lg_k).select(
+        "date", F.hll_sketch_estimate("sketch").cast("double").alias("active_users_est")
     )
 
 
