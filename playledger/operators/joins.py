@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.session import ensure_checkpoint_dir
+
 # Rows of a side that may be broadcast; the check is a bounded count.
 BROADCAST_MAX_ROWS = 500_000
 # Rows of one key that one task should handle at most before the key is split.
@@ -46,14 +48,18 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot_key_rows:
         non_null = non_null & F.col(k).isNotNull()
     # Pre-aggregated per key on the map side; hot keys are few by construction
     # (at most total rows / hot_key_rows of them), so they are safe to broadcast.
+    # Written once (it feeds both sides) so the large side is aggregated a single time.
+    ensure_checkpoint_dir(big.sparkSession)
     hot = (
         big.where(non_null)
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > hot_key_rows)
         .select(*keys, F.ceil(F.col("_rows") / F.lit(hot_key_rows)).cast("int").alias("_fan"))
-    )
-    row_tag: Column = F.xxhash64(F.monotonically_increasing_id(), *[F.col(c) for c in big.columns])
+    ).checkpoint()
+    # The row's position in its input split: stable when a lost task is recomputed
+    # from the same split, so a retried task sends each row to the same salt.
+    row_tag: Column = F.xxhash64(F.monotonically_increasing_id())
     big_salted = big.join(F.broadcast(hot), keys, "left").select(
         *[F.col(c) for c in big.columns],
         F.when(F.col("_fan").isNull(), F.lit(0)).otherwise(F.pmod(row_tag, F.col("_fan"))).cast("int").alias("_salt"),
@@ -62,4 +68,5 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot_key_rows:
         *[F.col(c) for c in small.columns],
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_fan"), F.lit(1)) - 1)).alias("_salt"),
     )
-    return big_salted.join(small_salted, [*keys, "_salt"], "inner").drop("_salt")
+    # The size check already ruled out a broadcast of the catalogue side.
+    return big_salted.join(small_salted.hint("shuffle_merge"), [*keys, "_salt"], "inner").drop("_salt")
