@@ -104,6 +104,10 @@ def plays_per_title(spark: SparkSession, root: str) -> DataFrame:
     return reports.plays_per_title(tables.songplay_history(spark, root), star.dim_songs(_catalogue(spark, root)))
 
 
+def join_plays_to_songs(spark: SparkSession, root: str) -> DataFrame:
+    return reports.join_plays_to_songs(tables.songplay_history(spark, root), star.dim_songs(_catalogue(spark, root)))
+
+
 def plays_per_title_scoped(spark: SparkSession, root: str) -> DataFrame:
     return reports.plays_per_title_scoped(
         tables.songplay_history(spark, root), star.dim_songs(_catalogue(spark, root))

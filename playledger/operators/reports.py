@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.keys import add_dense_index
+from playledger.operators.joins import catalogue_join
 from playledger.operators.star import dim_songs
 from playledger.session import ensure_checkpoint_dir
 
@@ -24,6 +25,20 @@ def plays_per_title(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     return titled.groupBy("title").agg(F.sum("_plays").cast("bigint").alias("count"))
 
 
+def join_plays_to_songs(songplays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each stored fact row with the attributes of every songs row of its song_id.
+
+    Facts with no song vanish and repeated song records multiply rows.  The songs
+    side is broadcast only under a proven row bound; beyond it hot song ids are
+    split over several tasks (see ``catalogue_join``).
+    """
+    facts = songplays.select("songplay_id", "start_time", "user_id", "level", "song_id", "artist_id")
+    attrs = songs.select("song_id", "title", "year", "duration")
+    return catalogue_join(facts, attrs, ["song_id"]).select(
+        "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "title", "year", "duration"
+    )
+
+
 def report_scope(songplays: DataFrame, songs: DataFrame, low: str = "f", high: str = "p") -> tuple[DataFrame, DataFrame]:
     """Facts whose level lies in [low, high] as text, and songs with a known year."""
     return (
@@ -98,4 +113,10 @@ LIMIT 5
 
 ARCHIVE_REPORT_RUN_SQL = f"SELECT '20240101T000000Z' AS run_id, title, count FROM ({PLAYS_PER_TITLE_SQL}) r"
 
+JOIN_PLAYS_TO_SONGS_SQL = """
+SELECT f.songplay_id, f.start_time, f.user_id, f.level, f.song_id, f.artist_id, s.title, s.year,
+       CAST(trunc(CAST(s.duration AS DECIMAL(18,5))) AS INTEGER) AS duration
+FROM songplay_history f JOIN song_records s ON s.song_id = f.song_id
+"""
+
 SCAN_SONGPLAYS_BY_LEVEL_BOUNDS_SQL = "SELECT * FROM songplay_history WHERE level >= 'f' AND level <= 'p'"

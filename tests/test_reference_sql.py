@@ -30,6 +30,7 @@ CASES = {
     "conform_staging_types": (jobs.conform_staging_types, star.CONFORM_STAGING_TYPES_SQL, ()),
     "plays_per_title": (jobs.plays_per_title, reports.PLAYS_PER_TITLE_SQL, ()),
     "plays_per_title_scoped": (jobs.plays_per_title_scoped, reports.PLAYS_PER_TITLE_SCOPED_SQL, ()),
+    "join_plays_to_songs": (jobs.join_plays_to_songs, reports.JOIN_PLAYS_TO_SONGS_SQL, ()),
     "top_titles": (jobs.top_titles, reports.TOP_TITLES_SQL, ()),
     "plays_per_title_report": (jobs.plays_per_title_report, reports.PLAYS_PER_TITLE_SQL, ()),
     "archive_report_run": (jobs.archive_report_run, reports.ARCHIVE_REPORT_RUN_SQL, ()),
