@@ -21,7 +21,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from playledger.operators.checks import try_read_parquet
+from playledger.schemas import ALL_TABLES
 
 RUN_LEDGER = "_published_runs"
 REPORT_LEDGER = "_published_reports"
@@ -134,3 +137,54 @@ def read_history(spark: SparkSession, root: str, run_id: str | None = None) -> D
     if run_id is not None:
         hist = hist.where(F.col("run_id") == F.lit(run_id))
     return hist.select(F.col("run_id").cast("string").alias("run_id"), "title", "count")
+
+
+def reset_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> str:
+    """Publish a run whose tables exist with their declared schemas and no rows.
+
+    Earlier runs stay on disk and readable by id; readers of the latest run now see
+    empty tables, so the next daily job rebuilds.  Nothing is dropped in place.
+    """
+    names = names or list(ALL_TABLES)
+    empty = {n: spark.createDataFrame([], ALL_TABLES[n]) for n in names}
+    return publish_run(spark, root, empty)
+
+
+def conform_to_schema(df: DataFrame, schema: StructType, columns: list[str] | None = None) -> DataFrame:
+    """Bind ``df``'s columns to ``schema`` and cast them, failing on a value that cannot convert.
+
+    Without ``columns`` the columns bind by position; with it, ``df``'s columns fill
+    the named target columns in order and the other target columns are null.
+    """
+    names = [f.name for f in schema.fields]
+    if columns is None:
+        if len(df.columns) != len(names):
+            raise ValueError(f"expected {len(names)} columns, got {len(df.columns)}")
+        sources = dict(zip(names, df.columns))
+    else:
+        unknown = set(columns) - set(names)
+        if unknown or len(columns) != len(df.columns):
+            raise ValueError(f"cannot bind {df.columns} to {columns}")
+        sources = dict(zip(columns, df.columns))
+    out = []
+    for field in schema.fields:
+        if field.name not in sources:
+            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        src = F.col(sources[field.name])
+        cast = src.try_cast(field.dataType)
+        out.append(
+            F.when(src.isNull() | cast.isNotNull(), cast)
+            .otherwise(F.raise_error(F.concat(F.lit(f"cannot convert to {field.dataType.simpleString()}: "), src.cast("string"))).cast(field.dataType))
+            .alias(field.name)
+        )
+    return df.select(*out)
+
+
+def append_rows(spark: SparkSession, path: str, df: DataFrame, schema: StructType, columns: list[str] | None = None) -> DataFrame:
+    """Append a query result to the table at ``path`` after conforming it to ``schema``.
+
+    Repeating an append adds its rows again, as an insert does.
+    """
+    conform_to_schema(df, schema, columns).write.mode("append").parquet(path)
+    return spark.read.parquet(path)

@@ -123,3 +123,28 @@ def test_ingest_restarts_without_loss_or_doubling(spark, scratch):
     assert staged.select("source_path", "line_no").distinct().count() == staged.count()
     assert summary.agg(F.sum("bad_lines")).first()[0] == bad_all.count()
     assert ingest.ingest_once(spark, files, scratch) == 0
+
+
+def test_reset_publishes_empty_tables_and_forces_rebuild(spark, small, scratch):
+    events, songs, _ = small
+    first, _ = daily.daily_build_or_reuse_report(spark, events, songs, scratch)
+    empty_run = warehouse.reset_tables(spark, scratch)
+    assert warehouse.read_run_table(spark, scratch, empty_run, "songplays").count() == 0
+    assert warehouse.read_run_table(spark, scratch, first, "songplays").count() > 0
+    rebuilt, _ = daily.daily_build_or_reuse_report(spark, events, songs, scratch)
+    assert rebuilt not in (first, empty_run)
+
+
+def test_append_rows_by_position_and_by_columns(spark, scratch):
+    from playledger.schemas import USERS
+
+    path = f"{scratch}/users"
+    by_pos = spark.createDataFrame([("7", "A", "B", "F", "free")], "a string, b string, c string, d string, e string")
+    warehouse.append_rows(spark, path, by_pos, USERS)
+    by_name = spark.createDataFrame([(8, "paid")], "x int, y string")
+    out = warehouse.append_rows(spark, path, by_name, USERS, columns=["user_id", "level"])
+    assert sorted(tuple(r) for r in out.collect()) == [(7, "A", "B", "F", "free"), (8, None, None, None, "paid")]
+    bad = spark.createDataFrame([("x7", "A", "B", "F", "free")], "a string, b string, c string, d string, e string")
+    with pytest.raises(Exception, match="cannot convert"):
+        warehouse.append_rows(spark, path, bad, USERS)
+    assert spark.read.parquet(path).count() == 2
