@@ -4,28 +4,34 @@ Two artists are linked when they are played in the same session.  Instead of all
 artist pairs of a session (quadratic in its artists), each session contributes a
 star: every artist linked to the session's smallest artist, which keeps the same
 components with one edge per (session, artist).  Components are then found by
-iterative minimum-label propagation with pointer jumping; each round is a pair of
-joins and a grouped minimum, and the labels are checkpointed between rounds to
-cut lineage.
+iterative minimum-label propagation with pointer jumping; each round is a join,
+a grouped minimum and a self-join, and each round's labels are written to the
+shared folder to cut lineage.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.joins import BROADCAST_MAX_ROWS, has_at_most
 from playledger.operators.star import filter_plays
-from playledger.session import ensure_checkpoint_dir
+from playledger.session import checkpointed, new_work_dir
 
 MAX_ROUNDS = 100
 
 
-def colisten_edges(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(vertices, star edges) of the co-listening graph."""
-    played = (
+def session_artists(events: DataFrame) -> DataFrame:
+    """Distinct (userId, session_id, artist) of plays with an artist."""
+    return (
         filter_plays(events).where(F.col("artist").isNotNull())
         .select("userId", "session_id", "artist").distinct()
     )
+
+
+def colisten_edges(played: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(vertices, star edges) of the co-listening graph from ``session_artists``."""
     hubs = played.groupBy("userId", "session_id").agg(F.min("artist").alias("hub"))
     edges = (
         played.join(hubs, ["userId", "session_id"])
@@ -38,33 +44,72 @@ def colisten_edges(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(id, label) where label is the smallest vertex id of the id's component."""
-    ensure_checkpoint_dir(vertices.sparkSession)
-    undirected = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = undirected.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
+    """(id, label) where label is the smallest vertex id of the id's component.
+
+    Each round offers every vertex's label to its neighbours and keeps the minimum
+    (noting whether it moved), then jumps each label to its label's label.  Every
+    round's labels are written as a table in the shared folder and read back, which
+    keeps each round's plan small and lets a lost executor recompute one round only.
+    """
+    spark = vertices.sparkSession
+    work = new_work_dir(spark, "components")
+    undirected = checkpointed(
+        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    )
+    # One label per vertex: when a bounded count proves the vertex set small, the
+    # labels are broadcast to the edges instead of shuffling the edges each round.
+    small = has_at_most(vertices, BROADCAST_MAX_ROWS)
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    def stored(df: DataFrame, step: int | str) -> DataFrame:
+        path = f"{work}/labels-{step}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    # Start from the smallest neighbour: one star per session collapses at once.
+    nearest = undirected.groupBy("src").agg(F.min("dst").alias("_m"))
+    labels = stored(
+        vertices.join(nearest, vertices["id"] == nearest["src"], "left").select(
+            "id", F.least(F.col("id"), F.coalesce("_m", "id")).alias("label")
+        ),
+        0,
+    )
+    for round_no in range(1, max_rounds + 1):
+        offers = undirected.join(side(labels.withColumnRenamed("id", "src")), "src").select(
+            F.col("dst").alias("id"), "label", F.lit(False).alias("_own")
         )
-        proposed = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
+        # Built from freshly read labels, so its plan stays small; cached for the round.
+        proposed = (
+            labels.select("id", "label", F.lit(True).alias("_own"))
+            .unionByName(offers)
+            .groupBy("id")
+            .agg(F.min("label").alias("label"), F.max(F.when(F.col("_own"), F.col("label"))).alias("_old"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        if proposed.where(F.col("label") != F.col("_old")).count() == 0:
+            final = stored(proposed.select("id", "label"), "final")
+            proposed.unpersist()
+            return final
         # Pointer jumping: adopt the label of one's label.
-        jumped = proposed.join(
-            proposed.select(F.col("id").alias("label"), F.col("label").alias("_ll")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("_ll", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
+        labels = stored(
+            proposed.alias("p").join(
+                side(proposed.select(F.col("id").alias("_lid"), F.col("label").alias("_ll"))).alias("q"),
+                F.col("p.label") == F.col("q._lid"),
+                "left",
+            ).select("id", F.least("label", F.coalesce("_ll", "label")).alias("label")),
+            round_no,
+        )
+        proposed.unpersist()
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def artist_colisten_components(events: DataFrame) -> DataFrame:
     """One row per artist: its component's smallest artist and the component size."""
-    vertices, edges = colisten_edges(events)
+    # Vertices and edges both come from one de-duplicated set of (session, artist)
+    # rows, written once.
+    vertices, edges = colisten_edges(checkpointed(session_artists(events)))
     labels = connected_components(vertices, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(

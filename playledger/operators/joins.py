@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.session import ensure_checkpoint_dir
+from playledger.session import checkpointed
 
 # Rows of a side that may be broadcast; the check is a bounded count.
 BROADCAST_MAX_ROWS = 500_000
@@ -49,14 +49,13 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot_key_rows:
     # Pre-aggregated per key on the map side; hot keys are few by construction
     # (at most total rows / hot_key_rows of them), so they are safe to broadcast.
     # Written once (it feeds both sides) so the large side is aggregated a single time.
-    ensure_checkpoint_dir(big.sparkSession)
-    hot = (
+    hot = checkpointed(
         big.where(non_null)
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > hot_key_rows)
         .select(*keys, F.ceil(F.col("_rows") / F.lit(hot_key_rows)).cast("int").alias("_fan"))
-    ).checkpoint()
+    )
     # The row's position in its input split: stable when a lost task is recomputed
     # from the same split, so a retried task sends each row to the same salt.
     row_tag: Column = F.xxhash64(F.monotonically_increasing_id())

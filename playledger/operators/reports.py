@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playledger.functions.keys import add_dense_index
 from playledger.operators.joins import catalogue_join
 from playledger.operators.star import dim_songs
-from playledger.session import ensure_checkpoint_dir
+from playledger.session import checkpointed
 
 
 def plays_per_title(songplays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -75,9 +75,8 @@ def top_titles(report: DataFrame, k: int | None = 5) -> DataFrame:
             "count",
         )
         return ranked
-    ensure_checkpoint_dir(report.sparkSession)
     # The sorted report is written once so that the numbering sees a fixed order.
-    ordered = report.orderBy(*_report_order()).checkpoint(eager=True)
+    ordered = checkpointed(report.orderBy(*_report_order()))
     return add_dense_index(ordered, "rank", base=1).select(
         F.col("rank").cast("int").alias("rank"), "title", "count"
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.timeparts import utc_date
 from playledger.operators.star import filter_plays
-from playledger.session import ensure_checkpoint_dir
+from playledger.session import checkpointed
 
 
 def daily_listener_sketches(events: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -91,10 +91,9 @@ def approx_heavy_hitter_songs(events: DataFrame, support: float = 0.01, k: int =
     reaches ``support - 1 / (2 (k + 1))`` of N, so every song at or above the
     support is reported and none below ``support - 1/(k+1)``.
     """
-    ensure_checkpoint_dir(events.sparkSession)
     # The summaries (at most k + 1 rows per partition) are written once, so the
     # scan of the plays happens a single time.
-    summaries = heavy_hitter_summaries(events, k).checkpoint()
+    summaries = checkpointed(heavy_hitter_summaries(events, k))
     n = summaries.where(F.col("is_total")).agg(F.sum("cnt").alias("n")).first()["n"] or 0
     merged = summaries.where(~F.col("is_total")).groupBy("song").agg(F.sum("cnt").alias("plays_est"))
     threshold = n * (support - 0.5 / (k + 1))
