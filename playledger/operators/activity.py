@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.timeparts import utc_date, utc_hour, utc_weekday
 from playledger.operators.joins import BROADCAST_MAX_ROWS, catalogue_join, has_at_most
+from playledger.operators.sequences import with_neighbours
 from playledger.operators.star import (
     MATCH_KEYS,
     PLAY_PAGE,
@@ -104,34 +105,51 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def page_transition_counts(events: DataFrame) -> DataFrame:
-    """Counts of (page, next page) within each session; identical rows count once."""
-    session = Window.partitionBy("userId", "session_id").orderBy(
-        F.col("itemInSession").asc_nulls_first(), F.col("ts").asc_nulls_last(), F.col("page").asc_nulls_first()
-    )
-    steps = events.distinct().select(
-        F.col("page").alias("from_page"), F.lead("page").over(session).alias("to_page"),
-        F.lead(F.lit(1)).over(session).alias("_has_next"),
-    )
-    return steps.where(F.col("_has_next").isNotNull()).groupBy("from_page", "to_page").agg(
-        F.count(F.lit(1)).alias("transitions")
-    )
+POSITION_BLOCK = 1024
+HOUR_MS = 3_600_000
 
 
-def user_level_history(events: DataFrame) -> DataFrame:
-    """Each listener's maximal runs of one level, with validity from/to times."""
+def page_transition_counts(events: DataFrame, block: int = POSITION_BLOCK) -> DataFrame:
+    """Counts of (page, next page) within each session; identical rows count once.
+
+    Rows are ordered by itemInSession, then ts (nulls last), then page.  Sessions
+    are cut into blocks of ``block`` positions so a long session never sits in one
+    task (see ``sequences.with_neighbours``).
+    """
+    rows = events.distinct()
+    order = [
+        F.col("itemInSession"),
+        F.col("ts").isNull(),
+        F.col("ts"),
+        F.col("page"),
+        # Distinct rows tying on the order above differ elsewhere; any fixed order
+        # among them gives the same page pairs.
+        F.xxhash64(*[F.col(c) for c in events.columns]),
+    ]
+    bucket = F.floor(F.col("itemInSession") / F.lit(block))
+    steps = with_neighbours(rows, ["userId", "session_id"], bucket, order, ["page"])
+    return steps.where(F.col("_has_next")).groupBy(
+        F.col("page").alias("from_page"), F.col("next_page").alias("to_page")
+    ).agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def user_level_history(events: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Each listener's maximal runs of one level, with validity from/to times.
+
+    Rows are ordered by ts, then level.  A run starts where the level differs from
+    the previous row's; it is valid until the next run starts.  Both neighbours are
+    found within hour buckets of event time, so a heavy listener is spread over
+    as many tasks as it has active hours.
+    """
     rows = events.where((F.col("userId") != "") & F.col("ts").isNotNull()).select("userId", "ts", "level")
-    by_time = Window.partitionBy("userId").orderBy(F.col("ts"), F.col("level").asc_nulls_first())
-    starts = rows.select(
-        "userId", "level", "ts",
-        F.lag("level").over(by_time).alias("_prev"),
-        F.lag(F.lit(1)).over(by_time).alias("_has_prev"),
-    ).where(F.col("_has_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("level")))
-    next_start = Window.partitionBy("userId").orderBy(F.col("ts"), F.col("level").asc_nulls_first())
-    return starts.select(
-        "userId", "level", F.col("ts").alias("valid_from"),
-        F.lead("ts").over(next_start).alias("valid_to"),
+    bucket = F.floor(F.col("ts") / F.lit(bucket_ms))
+    order = [F.col("ts"), F.col("level")]
+    marked = with_neighbours(rows, ["userId"], bucket, order, ["level"])
+    starts = marked.where(~F.col("_has_prev") | ~F.col("prev_level").eqNullSafe(F.col("level"))).select(
+        "userId", "ts", "level"
     )
+    linked = with_neighbours(starts, ["userId"], bucket, order, ["ts"])
+    return linked.select("userId", "level", F.col("ts").alias("valid_from"), F.col("next_ts").alias("valid_to"))
 
 
 def churned_users(events: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -53,3 +53,23 @@ def test_size_check_reads_a_bounded_prefix(spark):
     df = spark.range(1000)
     assert joins.has_at_most(df, 1000) and not joins.has_at_most(df, 999)
     assert joins.has_at_most(df.where(F.col("id") < 0), 0)
+
+
+def test_bucketed_neighbours_match_whole_sequence_windows(spark, duck):
+    from playledger.operators import activity
+
+    from .compare import assert_same_rows
+
+    folder = data_dir("odd")
+    events = tables.listen_events(spark, folder)
+    con = duck(folder)
+    # Tiny buckets: almost every row's neighbour comes from another bucket.
+    assert_same_rows(
+        activity.page_transition_counts(events, block=2),
+        con.execute(activity.PAGE_TRANSITION_COUNTS_SQL).fetchdf(),
+    )
+    assert_same_rows(
+        activity.user_level_history(events, bucket_ms=60_000),
+        con.execute(activity.USER_LEVEL_HISTORY_SQL).fetchdf(),
+    )
+
