@@ -235,6 +235,14 @@ def churned_users(spark: SparkSession, root: str) -> DataFrame:
     return activity.churned_users(_events(spark, root))
 
 
+def artist_daily_plays(spark: SparkSession, root: str) -> DataFrame:
+    return activity.artist_daily_plays(_events(spark, root), _catalogue(spark, root))
+
+
+def listener_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return activity.listener_retention_cohorts(_events(spark, root))
+
+
 def history_plays_per_week(spark: SparkSession, root: str) -> DataFrame:
     return activity.history_plays_per_week(tables.songplay_history(spark, root))
 

@@ -244,6 +244,37 @@ def unmatched_plays_audit(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 
+
+def artist_daily_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per catalogue artist and UTC date: songplays fact rows and distinct listeners.
+
+    Plays are counted per (date, listener, match key) before the catalogue join, so
+    the join moves one row per distinct combination rather than one per play.
+    """
+    keyed = play_key_counts(events.where(F.col("ts").isNotNull()).withColumn("_date", utc_date(F.col("ts"))), "_date", "userId")
+    pairs = catalogue_join(keyed, catalogue_keys(catalogue).select(*MATCH_KEYS, "artist_id"), MATCH_KEYS)
+    per_listener = pairs.groupBy("artist_id", "_date", "userId").agg(F.sum("_plays").alias("_plays"))
+    return per_listener.groupBy("artist_id", F.col("_date").alias("date")).agg(
+        F.sum("_plays").cast("bigint").alias("plays"),
+        F.count(F.when(F.col("userId") != "", 1)).alias("listeners"),
+    )
+
+
+def listener_retention_cohorts(events: DataFrame) -> DataFrame:
+    """Weekly retention: listeners grouped by the ISO week of their first play, and
+    how many of them play again 0, 1, 2, ... weeks later.
+
+    Weeks start on Monday (UTC).  Each listener contributes one row per active week
+    before the cohort counts, so a heavy listener adds at most one row per week.
+    """
+    plays = filter_plays(events).where((F.col("userId") != "") & F.col("ts").isNotNull())
+    weeks = plays.select("userId", F.date_trunc("week", utc_date(F.col("ts")).cast("timestamp")).cast("date").alias("week")).distinct()
+    first = weeks.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    active = weeks.join(first, "userId")
+    return active.groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
+    ).agg(F.count(F.lit(1)).alias("listeners"))
+
 # Reference SQL (DuckDB, tables registered under their own names) for the reports.
 _PLAYS = "(SELECT * FROM listen_events WHERE page = 'NextSong')"
 _DAY = "CAST(make_timestamp(ts * 1000) AS DATE)"
@@ -357,3 +388,23 @@ FROM (SELECT make_timestamp(CAST(floor(CAST(start_time AS DECIMAL(38,3)) / 1000)
       FROM songplay_history WHERE start_time IS NOT NULL) h
 GROUP BY 1, 2, 3
 """
+
+ARTIST_DAILY_PLAYS_SQL = f"""
+SELECT s.artist_id, {_DAY} AS date, count(*) AS plays,
+       count(DISTINCT p.userId) FILTER (WHERE p.userId <> '') AS listeners
+FROM {_KEYED_PLAYS} p
+JOIN (SELECT *, trunc(CAST(duration AS DECIMAL(18,5))) AS secs FROM song_records) s
+  ON s.title = p.song AND s.artist_name = p.artist AND s.secs = p.secs
+WHERE p.ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LISTENER_RETENTION_COHORTS_SQL = f"""
+WITH weeks AS (
+  SELECT DISTINCT userId, CAST(date_trunc('week', {_DAY}) AS DATE) AS week
+  FROM {_PLAYS} p WHERE userId <> '' AND ts IS NOT NULL
+), firsts AS (SELECT userId, min(week) AS cohort_week FROM weeks GROUP BY userId)
+SELECT f.cohort_week, CAST(datediff('day', f.cohort_week, w.week) / 7 AS INTEGER) AS week_offset, count(*) AS listeners
+FROM weeks w JOIN firsts f USING (userId)
+GROUP BY 1, 2
+"""
