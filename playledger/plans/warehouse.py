@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,8 +66,16 @@ def publish_run(spark: SparkSession, root: str, star: dict[str, DataFrame], run_
     If any write fails the exception propagates and the ledger is untouched.
     """
     run_id = run_id or f"{_stamp()}-{uuid.uuid4().hex[:8]}"
-    for name, df in star.items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.write.mode("errorifexists").parquet(run_path(root, run_id, name))
+
+    # The tables are independent jobs; submitting them together keeps every
+    # executor busy.  Any failure is raised after all writes end, before publishing.
+    with ThreadPoolExecutor(max_workers=max(1, len(star))) as pool:
+        for result in [pool.submit(write, item) for item in star.items()]:
+            result.result()
     _append_ledger(spark, f"{root}/{RUN_LEDGER}", {"run_id": run_id, "published_at": _stamp()})
     return run_id
 
