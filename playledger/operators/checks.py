@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from playledger.operators.star import dim_artists, dim_songs
+from playledger.session import checkpointed
 
 AUDIT_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -118,12 +119,15 @@ def dedupe_retry_files(files: DataFrame) -> DataFrame:
     """Files whose content repeats an earlier file, with the file that is kept.
 
     Contents are compared by SHA-256 digest and length, so only digests, not file
-    texts, are shuffled.  In each group the least (landed_at, path) is kept.
+    texts, are shuffled.  In each group the least (landed_at, path) is kept.  The
+    digests are written once, so the file texts are read a single time.
     """
-    digested = files.select(
-        "path", "landed_at",
-        F.sha2(F.col("content"), 256).alias("_digest"),
-        F.length("content").alias("_len"),
+    digested = checkpointed(
+        files.select(
+            "path", "landed_at",
+            F.sha2(F.col("content"), 256).alias("_digest"),
+            F.length("content").alias("_len"),
+        )
     )
     kept = digested.groupBy("_digest", "_len").agg(
         F.min(F.struct("landed_at", "path")).alias("_kept"), F.count(F.lit(1)).alias("_files")
