@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.operators import checks
 from playledger.schemas import LANDED_FILES
 from playledger.sources import landed, tables
 
@@ -159,3 +160,16 @@ def test_song_files(spark):
     with pytest.raises(Exception, match="bad record"):
         landed.stage_song_files(_files(spark, rows)).collect()
     assert landed.stage_song_files(_files(spark, rows[:1])).count() == 1
+
+
+def test_retry_copies_point_to_the_earliest_delivery(spark):
+    later = dt.datetime(2023, 1, 2)
+    rows = [
+        ("log_data/a.json", T0, "same"),
+        ("log_data/a-retry.json", later, "same"),
+        ("log_data/b.json", T0, "same"),  # same time as a.json: the lesser path is kept
+        ("log_data/c.json", T0, "other"),
+    ]
+    files = spark.createDataFrame(rows, LANDED_FILES)
+    got = sorted((r.path, r.kept_path) for r in checks.dedupe_retry_files(files).collect())
+    assert got == [("log_data/a-retry.json", "log_data/a.json"), ("log_data/b.json", "log_data/a.json")]

@@ -98,3 +98,35 @@ def test_session_windows_match_gap_rule(spark, events, scratch):
         prev = (r.userId, None, r.ts)
     want = sorted((u, s, e + 1_800_000, n) for u, s, e, n in sessions)
     assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_hourly_counts_drop_rows_behind_the_watermark(spark, scratch):
+    from playledger.schemas import LISTEN_EVENTS
+
+    def plays(ts_list):
+        # Made-up plays at the given epoch-ms times.
+        return spark.createDataFrame(
+            [("a", "Logged In", None, None, 0, None, 1.0, "free", None, "PUT", "NextSong", None, 1, "s", 200, t, "ua", "1") for t in ts_list],
+            LISTEN_EVENTS,
+        )
+
+    hour = 3_600_000
+    base = 1_700_000_000_000 - 1_700_000_000_000 % hour
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def land(df, name):
+        df.coalesce(1).write.parquet(f"{scratch}/{name}")
+        _land([f"{scratch}/{name}"], landing)
+
+    def run_once():
+        stream = sjobs.event_stream(spark, landing, max_files_per_trigger=1)
+        sjobs.run(sjobs.hourly_plays_stream(stream), out, ckpt, "update")
+
+    land(plays([base + 10, base + 20, base + 5 * hour]), "first")
+    run_once()
+    # Arrives after the watermark moved to base + 4h: the row at base + 30 is dropped,
+    # the row at base + 4h + 1 is not.
+    land(plays([base + 30, base + 4 * hour + 1]), "second")
+    run_once()
+    got = {r.window_start_ms: r.plays for r in sjobs.read_hourly_plays(spark, out).collect()}
+    assert got == {base: 2, base + 4 * hour: 1, base + 5 * hour: 1}
