@@ -86,6 +86,7 @@ def test_time_parts_ignore_session_zone(spark):
 
 
 def test_bad_user_id_fails_dimension(spark):
+    # A made-up play with a non-numeric user id.
     events = spark.createDataFrame([_event("NextSong", "a", "b", 1.0, "free", 1, "12x")], LISTEN_EVENTS)
     with pytest.raises(Exception, match="userId"):
         star.dim_users(events).collect()
@@ -97,6 +98,7 @@ def test_empty_user_id_on_other_pages_is_ignored(tiny):
 
 
 def test_null_title_fails_songs_dimension(spark):
+    # A made-up catalogue record without a title.
     songs = spark.createDataFrame([("S9", None, 1, 1.0, "A", None, None, None, "n", 1)], SONG_RECORDS)
     with pytest.raises(Exception, match="title"):
         star.dim_songs(songs).collect()
@@ -111,6 +113,7 @@ def test_plays_per_title_merges_titles_and_scopes(tiny):
 
 
 def test_top_titles_breaks_ties_by_title_and_ranks_all(spark):
+    # A made-up report with ties and a null title.
     report = spark.createDataFrame([("b", 2), ("a", 2), (None, 2), ("c", 5), ("d", 1)], "title string, count bigint")
     top = [tuple(r) for r in reports.top_titles(report, 3).collect()]
     assert top == [(1, "c", 5), (2, "a", 2), (3, "b", 2)]
@@ -125,6 +128,7 @@ def test_surrogate_keys_unique_across_partitions(spark):
 
 
 def test_artist_coordinates_as_plain_decimal_text(spark):
+    # Made-up records with a tiny and an integral coordinate.
     songs = spark.createDataFrame(
         [("S", "t", 1, 1.0, "A", 0.00042, -104.15464, None, "n", 1), ("S", "t", 1, 1.0, "A", 12.0, None, None, "n", 1)],
         SONG_RECORDS,
