@@ -144,15 +144,23 @@ def read_hourly_plays(spark: SparkSession, out: str) -> DataFrame:
 SESSION_GAP_MS = 1_800_000
 
 
-def listening_sessions_stream(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def listening_sessions_stream(
+    events: DataFrame, gap_ms: int = SESSION_GAP_MS, watermark: str | None = None
+) -> DataFrame:
     """Per listener, plays separated by less than ``gap_ms`` form one session.
 
-    Session windows keep every open session in state; complete mode emits the
-    whole result each batch so late rows (up to any delay) still merge sessions.
+    Without a watermark, every session stays in state and the query runs in
+    complete mode: late rows of any delay still merge sessions, and each trigger
+    rewrites the whole result.  With a watermark (for example ``"3 days"``) run it
+    in append mode: a session is written once, when the watermark passes its end,
+    its state is then dropped, and rows later than the watermark are discarded.
     """
     plays = filter_plays(events).where((F.col("userId") != "") & F.col("ts").isNotNull())
+    timed = plays.withColumn("event_time", F.timestamp_millis(F.col("ts")))
+    if watermark is not None:
+        timed = timed.withWatermark("event_time", watermark)
     return (
-        plays.withColumn("event_time", F.timestamp_millis(F.col("ts")))
+        timed
         .groupBy("userId", F.session_window("event_time", f"{gap_ms // 1000} seconds").alias("s"))
         .agg(F.count(F.lit(1)).alias("plays"))
         .select(

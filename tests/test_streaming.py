@@ -130,3 +130,34 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark, scratch):
     run_once()
     got = {r.window_start_ms: r.plays for r in sjobs.read_hourly_plays(spark, out).collect()}
     assert got == {base: 2, base + 4 * hour: 1, base + 5 * hour: 1}
+
+
+def test_session_windows_with_watermark_emit_closed_sessions_once(spark, scratch):
+    from playledger.schemas import LISTEN_EVENTS
+
+    def plays(ts_list):
+        # Made-up plays of one listener at the given epoch-ms times.
+        return spark.createDataFrame(
+            [("a", "Logged In", None, None, 0, None, 1.0, "free", None, "PUT", "NextSong", None, 1, "s", 200, t, "ua", "9") for t in ts_list],
+            LISTEN_EVENTS,
+        )
+
+    minute = 60_000
+    base = 1_700_000_000_000
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def land(df, name):
+        df.coalesce(1).write.parquet(f"{scratch}/{name}")
+        _land([f"{scratch}/{name}"], landing)
+
+    def run_once():
+        stream = sjobs.event_stream(spark, landing, max_files_per_trigger=1)
+        sjobs.run(sjobs.listening_sessions_stream(stream, watermark="1 hour"), out, ckpt, "append")
+
+    land(plays([base, base + 10 * minute]), "first")
+    run_once()
+    land(plays([base + 300 * minute]), "second")
+    run_once()
+    run_once()
+    got = sorted(tuple(r) for r in sjobs.read_batches(spark, out, "x int").drop("batch").collect())
+    assert got == [("9", base, base + 40 * minute, 2)]
