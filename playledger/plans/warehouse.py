@@ -60,10 +60,19 @@ def run_path(root: str, run_id: str, table: str | None = None) -> str:
     return base if table is None else f"{base}/{table}"
 
 
-def publish_run(spark: SparkSession, root: str, star: dict[str, DataFrame], run_id: str | None = None) -> str:
+def publish_run(
+    spark: SparkSession,
+    root: str,
+    star: dict[str, DataFrame],
+    run_id: str | None = None,
+    checked_first: tuple[str, ...] = ("users", "songs"),
+) -> str:
     """Write every table of ``star`` into a new run folder, then publish the run.
 
-    If any write fails the exception propagates and the ledger is untouched.
+    Tables whose rows are validated while written (``checked_first``: a bad user id
+    or a missing title fails them) are written before the others, so a rejected
+    load stops before the remaining tables are written.  If any write fails the
+    exception propagates and the ledger is untouched, so the run is never visible.
     """
     run_id = run_id or f"{_stamp()}-{uuid.uuid4().hex[:8]}"
 
@@ -71,11 +80,16 @@ def publish_run(spark: SparkSession, root: str, star: dict[str, DataFrame], run_
         name, df = item
         df.write.mode("errorifexists").parquet(run_path(root, run_id, name))
 
-    # The tables are independent jobs; submitting them together keeps every
-    # executor busy.  Any failure is raised after all writes end, before publishing.
-    with ThreadPoolExecutor(max_workers=max(1, len(star))) as pool:
-        for result in [pool.submit(write, item) for item in star.items()]:
-            result.result()
+    first = [(n, df) for n, df in star.items() if n in checked_first]
+    rest = [(n, df) for n, df in star.items() if n not in checked_first]
+    # Within each phase the tables are independent jobs; submitting them together
+    # keeps every executor busy.  A failure is raised once its phase ends.
+    for phase in (first, rest):
+        if not phase:
+            continue
+        with ThreadPoolExecutor(max_workers=len(phase)) as pool:
+            for result in [pool.submit(write, item) for item in phase]:
+                result.result()
     _append_ledger(spark, f"{root}/{RUN_LEDGER}", {"run_id": run_id, "published_at": _stamp()})
     return run_id
 

@@ -148,3 +148,13 @@ def test_append_rows_by_position_and_by_columns(spark, scratch):
     with pytest.raises(Exception, match="cannot convert"):
         warehouse.append_rows(spark, path, bad, USERS)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_rejected_build_writes_no_fact_table(spark, small, scratch):
+    import glob
+
+    _, songs, _ = small
+    with pytest.raises(Exception):
+        daily.build_star_schema(spark, _bad_user_events(spark), songs, scratch)
+    assert warehouse.latest_run(spark, scratch) is None
+    assert not glob.glob(f"{scratch}/runs/*/songplays/*.parquet")
