@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.timeparts import utc_date, utc_hour, utc_weekday
-from playledger.operators.joins import BROADCAST_MAX_ROWS, catalogue_join, has_at_most
+from playledger.operators.joins import BROADCAST_MAX_ROWS, catalogue_join, fits_broadcast
 from playledger.operators.sequences import with_neighbours
 from playledger.operators.star import (
     MATCH_KEYS,
@@ -160,7 +160,7 @@ def churned_users(events: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROW
     )
     # Plays are first counted per (user, ts) so repeated rows collapse map-side.
     plays = filter_plays(events).groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("_n"))
-    side = F.broadcast(churners) if has_at_most(churners, broadcast_max_rows) else churners
+    side = F.broadcast(churners) if fits_broadcast(churners, broadcast_max_rows) else churners
     before = (
         plays.join(side, "userId")
         .where(F.col("ts") < F.col("churn_ts"))
@@ -211,7 +211,7 @@ def _distinct_keys(catalogue: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def _left_lookup(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    side = F.broadcast(right) if has_at_most(right, BROADCAST_MAX_ROWS) else right
+    side = F.broadcast(right) if fits_broadcast(right) else right
     return left.join(side, cols, "left")
 
 

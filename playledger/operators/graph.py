@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import BROADCAST_MAX_ROWS, has_at_most
+from playledger.operators.joins import fits_broadcast
 from playledger.operators.star import filter_plays
 from playledger.session import checkpointed, new_work_dir
 
@@ -58,7 +58,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     )
     # One label per vertex: when a bounded count proves the vertex set small, the
     # labels are broadcast to the edges instead of shuffling the edges each round.
-    small = has_at_most(vertices, BROADCAST_MAX_ROWS)
+    small = fits_broadcast(vertices)
 
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df

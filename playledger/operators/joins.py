@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from playledger.session import checkpointed
 
-# Rows of a side that may be broadcast; the check is a bounded count.
+# Rows and bytes of a side that may be broadcast; the check reads a bounded prefix.
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 # Rows of one key that one task should handle at most before the key is split.
 HOT_KEY_ROWS = 2_000_000
 
@@ -24,6 +26,30 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """Approximate in-memory bytes of a row: text lengths plus fixed-width fields."""
+    size = F.lit(16)
+    for field in df.schema.fields:
+        name = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, StringType):
+            size = size + F.coalesce(F.octet_length(name), F.lit(0)) + F.lit(8)
+        else:
+            size = size + F.lit(8)
+    return size
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    One pass over at most ``max_rows + 1`` rows measures both, so the check itself
+    stays bounded however large ``df`` is.
+    """
+    if max_rows <= 0:
+        return False
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    return probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
+
+
 def catalogue_join(
     big: DataFrame,
     small: DataFrame,
@@ -36,7 +62,7 @@ def catalogue_join(
     Both inputs must already carry the key columns under the same names.  Null keys
     never match.  Every matching pair is returned once.
     """
-    if has_at_most(small, broadcast_max_rows):
+    if fits_broadcast(small, broadcast_max_rows):
         return big.join(F.broadcast(small), keys, "inner")
     return salted_join(big, small, keys, hot_key_rows)
 

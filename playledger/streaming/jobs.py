@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from playledger.functions.keys import add_dense_index
 from playledger.functions.timeparts import utc_date
 from playledger.operators.checks import try_read_parquet
-from playledger.operators.joins import BROADCAST_MAX_ROWS, has_at_most
+from playledger.operators.joins import fits_broadcast
 from playledger.operators.star import FACT_COLUMNS, PLAY_PAGE, catalogue_keys, filter_plays, play_keys, MATCH_KEYS
 from playledger.functions.conform import decimal_text
 from playledger.schemas import LANDED_FILES, LISTEN_EVENTS
@@ -192,7 +192,7 @@ def dedup_stream(events: DataFrame) -> DataFrame:
 def match_plays_stream(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Fact rows of streamed plays matched against a static catalogue."""
     keys = catalogue_keys(catalogue)
-    side = F.broadcast(keys) if has_at_most(keys, BROADCAST_MAX_ROWS) else keys
+    side = F.broadcast(keys) if fits_broadcast(keys) else keys
     pairs = play_keys(filter_plays(events)).join(side, MATCH_KEYS)
     return pairs.select(
         decimal_text(F.col("ts")).alias("start_time"),

@@ -73,3 +73,10 @@ def test_bucketed_neighbours_match_whole_sequence_windows(spark, duck):
         con.execute(activity.USER_LEVEL_HISTORY_SQL).fetchdf(),
     )
 
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    df = spark.range(100).select(F.repeat(F.lit("x"), 1000).alias("title"))
+    assert joins.fits_broadcast(df, max_rows=100, max_bytes=1_000_000)
+    assert not joins.fits_broadcast(df, max_rows=99, max_bytes=1_000_000)
+    assert not joins.fits_broadcast(df, max_rows=100, max_bytes=50_000)
