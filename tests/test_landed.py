@@ -6,7 +6,6 @@ import json
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from playledger.operators import checks
 from playledger.schemas import LANDED_FILES
