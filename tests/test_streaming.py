@@ -161,3 +161,26 @@ def test_session_windows_with_watermark_emit_closed_sessions_once(spark, scratch
     run_once()
     got = sorted(tuple(r) for r in sjobs.read_batches(spark, out, "x int").drop("batch").collect())
     assert got == [("9", base, base + 40 * minute, 2)]
+
+
+def test_landed_file_stream_stages_each_good_line_once_across_restart(spark, scratch):
+    from playledger.sources import landed
+
+    files = tables.landed_files(spark, data_dir("sf0.01"))
+    parts = _split(spark, files, f"{scratch}/parts", 3)
+    landing = f"{scratch}/landing"
+    staging, quarantine, ckpt = f"{scratch}/staging", f"{scratch}/quarantine", f"{scratch}/ckpt"
+
+    def run_once():
+        stream = sjobs.landed_file_stream(spark, landing, max_files_per_trigger=1)
+        sjobs.run(stream, staging, ckpt, "append", writer=sjobs.landed_lines_writer(staging, quarantine))
+
+    _land(parts[:1], landing)
+    run_once()
+    _land(parts[1:], landing)
+    run_once()
+    staged = sjobs.read_batches(spark, staging, "x int").select("source_path", "line_no")
+    good, bad = landed.split_event_lines(files)
+    assert staged.count() == good.count()
+    assert staged.exceptAll(good.select("source_path", "line_no")).count() == 0
+    assert sjobs.read_batches(spark, quarantine, "x int").count() == bad.count()

@@ -108,6 +108,11 @@ def test_upsert_catalogue_is_idempotent(spark):
 def test_ingest_restarts_without_loss_or_doubling(spark, scratch):
     files = tables.landed_files(spark, data_dir("sf0.01"))
     assert ingest.ingest_once(spark, files, scratch, max_files=20) == 20
+    earliest = [
+        r.path
+        for r in files.where(F.col("path").startswith("log_data/")).orderBy("landed_at", "path").limit(20).collect()
+    ]
+    assert sorted(r.path for r in ingest.loaded_ledger(spark, scratch).collect()) == sorted(earliest)
     # A load stopped after writing staging rows but before its ledger commit.
     pending = ingest.pending_files(spark, files, scratch).limit(5)
     good, _ = landed.split_event_lines(pending)
