@@ -172,3 +172,24 @@ def test_retry_copies_point_to_the_earliest_delivery(spark):
     files = spark.createDataFrame(rows, LANDED_FILES)
     got = sorted((r.path, r.kept_path) for r in checks.dedupe_retry_files(files).collect())
     assert got == [("log_data/a-retry.json", "log_data/a.json"), ("log_data/b.json", "log_data/a.json")]
+
+
+def test_reads_landed_files_recursively_from_storage(spark, scratch):
+    import os
+
+    # Made-up landed files in nested folders.
+    tree = {
+        "log_data/2023/01/2023-01-01-events-0000.json": GOOD + "\n" + GOOD + "\n",
+        "log_data/2023/02/2023-02-01-events-0000.json": GOOD,
+        "song_data/A/B/C/TR1.json": '{"song_id":"SO1","title":"T","artist_id":"AR1","year":2000}',
+        "song_data/landing/TR2.json": '{"song_id":"SO2","title":"U","artist_id":"AR2"}',
+    }
+    for rel, text in tree.items():
+        full = os.path.join(scratch, "landing", rel)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", encoding="utf-8") as fh:
+            fh.write(text)
+    files = landed.read_landed_files(spark, os.path.join(scratch, "landing"))
+    assert sorted(r.path for r in files.collect()) == sorted(tree)
+    assert landed.stage_event_logs(files).count() == 3
+    assert landed.stage_song_files(files).count() == 2
