@@ -243,6 +243,14 @@ def listener_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return activity.listener_retention_cohorts(_events(spark, root))
 
 
+def weekday_hour_plays(spark: SparkSession, root: str) -> DataFrame:
+    return activity.weekday_hour_plays(_events(spark, root))
+
+
+def upgrade_funnel_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return activity.upgrade_funnel_by_week(_events(spark, root))
+
+
 def history_plays_per_week(spark: SparkSession, root: str) -> DataFrame:
     return activity.history_plays_per_week(tables.songplay_history(spark, root))
 

@@ -275,6 +275,36 @@ def listener_retention_cohorts(events: DataFrame) -> DataFrame:
         "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     ).agg(F.count(F.lit(1)).alias("listeners"))
 
+
+def weekday_hour_plays(events: DataFrame) -> DataFrame:
+    """Plays per (UTC weekday, UTC hour): the listening heat map of a week."""
+    ts = F.col("ts")
+    return _timed_plays(events).groupBy(utc_weekday(ts).alias("weekday"), utc_hour(ts).alias("hour")).agg(
+        F.count(F.lit(1)).alias("plays")
+    )
+
+
+def upgrade_funnel_by_week(events: DataFrame) -> DataFrame:
+    """Per Monday-start UTC week: listeners who opened the Upgrade page, listeners
+    who submitted an upgrade, and the share of openers who also submitted that week.
+
+    Each listener is first reduced to one row per week, so a heavy listener adds one
+    row per week to the final grouping.
+    """
+    rows = events.where((F.col("userId") != "") & F.col("ts").isNotNull())
+    week = F.date_trunc("week", utc_date(F.col("ts")).cast("timestamp")).cast("date")
+    per_user = rows.groupBy(week.alias("week"), "userId").agg(
+        F.max(F.when(F.col("page") == "Upgrade", 1).otherwise(0)).alias("_opened"),
+        F.max(F.when(F.col("page") == "Submit Upgrade", 1).otherwise(0)).alias("_submitted"),
+    )
+    return per_user.groupBy("week").agg(
+        F.sum("_opened").cast("bigint").alias("opened"),
+        F.sum("_submitted").cast("bigint").alias("submitted"),
+        F.sum(F.col("_opened") * F.col("_submitted")).cast("bigint").alias("opened_and_submitted"),
+    ).withColumn(
+        "conversion", F.when(F.col("opened") > 0, F.col("opened_and_submitted") / F.col("opened"))
+    ).where((F.col("opened") > 0) | (F.col("submitted") > 0))
+
 # Reference SQL (DuckDB, tables registered under their own names) for the reports.
 _PLAYS = "(SELECT * FROM listen_events WHERE page = 'NextSong')"
 _DAY = "CAST(make_timestamp(ts * 1000) AS DATE)"
@@ -408,3 +438,22 @@ SELECT f.cohort_week, CAST(datediff('day', f.cohort_week, w.week) / 7 AS INTEGER
 FROM weeks w JOIN firsts f USING (userId)
 GROUP BY 1, 2
 """
+
+WEEKDAY_HOUR_PLAYS_SQL = f"""
+SELECT CAST(dayofweek(make_timestamp(ts * 1000)) AS INTEGER) AS weekday,
+       CAST(hour(make_timestamp(ts * 1000)) AS INTEGER) AS hour, count(*) AS plays
+FROM {_PLAYS} p WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+UPGRADE_FUNNEL_BY_WEEK_SQL = f"""
+SELECT week, sum(opened) AS opened, sum(submitted) AS submitted,
+       sum(opened * submitted) AS opened_and_submitted,
+       CASE WHEN sum(opened) > 0 THEN sum(opened * submitted) / sum(opened) END AS conversion
+FROM (
+  SELECT CAST(date_trunc('week', {_DAY}) AS DATE) AS week, userId,
+         max(CASE WHEN page = 'Upgrade' THEN 1 ELSE 0 END) AS opened,
+         max(CASE WHEN page = 'Submit Upgrade' THEN 1 ELSE 0 END) AS submitted
+  FROM listen_events WHERE userId <> '' AND ts IS NOT NULL GROUP BY 1, 2
+) u
+GROUP BY week HAVING sum(opened) > 0 OR sum(submitted) > 0
+"""
