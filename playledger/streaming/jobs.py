@@ -183,8 +183,13 @@ def read_latest_batch(spark: SparkSession, out: str, schema: str) -> DataFrame:
 # --- dedup ------------------------------------------------------------------------
 
 def dedup_stream(events: DataFrame) -> DataFrame:
-    """Drop rows identical to any earlier row of the stream (state keeps every row key)."""
-    return events.dropDuplicates()
+    """Drop rows identical to any earlier row of the stream.
+
+    The state keeps one SHA-256 digest (32 bytes) per distinct row rather than the
+    row itself, so its size does not grow with the width of the events.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in events.columns])), 256))
+    return events.withColumn("_row_digest", digest).dropDuplicates(["_row_digest"]).drop("_row_digest")
 
 
 # --- stream-static match -----------------------------------------------------------
