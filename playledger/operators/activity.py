@@ -116,16 +116,16 @@ def page_transition_counts(events: DataFrame, block: int = POSITION_BLOCK) -> Da
     are cut into blocks of ``block`` positions so a long session never sits in one
     task (see ``sequences.with_neighbours``).
     """
-    rows = events.distinct()
-    order = [
-        F.col("itemInSession"),
-        F.col("ts").isNull(),
-        F.col("ts"),
-        F.col("page"),
-        # Distinct rows tying on the order above differ elsewhere; any fixed order
-        # among them gives the same page pairs.
-        F.xxhash64(*[F.col(c) for c in events.columns]),
-    ]
+    # Identical rows count once.  Rather than shuffling whole rows, each row keeps
+    # the five columns used here plus two independent hashes of all its columns;
+    # rows are merged only when those agree, which for different rows of one
+    # session would need a 96-bit collision.
+    every = [F.col(c) for c in events.columns]
+    rows = events.select(
+        "userId", "session_id", "itemInSession", "ts", "page",
+        F.xxhash64(*every).alias("_h1"), F.hash(*every).alias("_h2"),
+    ).dropDuplicates()
+    order = [F.col("itemInSession"), F.col("ts").isNull(), F.col("ts"), F.col("page"), F.col("_h1"), F.col("_h2")]
     bucket = F.floor(F.col("itemInSession") / F.lit(block))
     steps = with_neighbours(rows, ["userId", "session_id"], bucket, order, ["page"])
     return steps.where(F.col("_has_next")).groupBy(
