@@ -39,90 +39,111 @@ def _catalogue(spark: SparkSession, root: str) -> DataFrame:
 # --- star schema -----------------------------------------------------------
 
 def filter_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Song plays only: event rows whose page is exactly NextSong, all 18 columns."""
     return star.filter_plays(_events(spark, root)).select(*EVENT_COLUMNS)
 
 
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users dimension: one row per play with the listener's id and attributes, repeats kept."""
     return star.dim_users(_events(spark, root))
 
 
 def dim_users_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Users dimension without repeated rows."""
     return star.dim_users(_events(spark, root), distinct=True)
 
 
 def dim_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Songs dimension: one row per catalogue record, duration in whole seconds."""
     return star.dim_songs(_catalogue(spark, root))
 
 
 def dim_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Artists dimension: one row per catalogue record with the artist's attributes."""
     return star.dim_artists(_catalogue(spark, root))
 
 
 def dim_artists_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Artists dimension without repeated rows."""
     return star.dim_artists(_catalogue(spark, root), distinct=True)
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
+    """Time dimension: one row per play with its UTC instant and calendar parts."""
     return star.dim_time(_events(spark, root))
 
 
 def fact_songplays(spark: SparkSession, root: str) -> DataFrame:
+    """Songplays fact table: plays matched to catalogue records on title, artist and whole-second length."""
     return star.fact_songplays(_events(spark, root), _catalogue(spark, root))
 
 
 def fact_songplays_exact_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Songplays with length matched to duration at five decimals."""
     return star.fact_songplays(_events(spark, root), _catalogue(spark, root), mode="exact")
 
 
 def fact_songplays_rounded_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Songplays with length and duration rounded half away from zero before matching."""
     return star.fact_songplays(_events(spark, root), _catalogue(spark, root), mode="round")
 
 
 def lookup_song_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Song and artist ids of each play's matches through the songs and artists dimensions."""
     return star.lookup_song_ids(_events(spark, root), _catalogue(spark, root))
 
 
 def conform_staging_types(spark: SparkSession, root: str) -> DataFrame:
+    """Play rows converted to the declared fact and dimension types; bad user ids fail the job."""
     return star.conform_staging_types(_events(spark, root))
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Each play with a unique non-negative 64-bit id."""
     return star.surrogate_keys(_events(spark, root))
 
 
 def epoch_ms_to_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Each event time as a UTC timestamp at whole-second precision."""
     return _events(spark, root).select("ts", _to_ts(F.col("ts")).alias("event_time"))
 
 
 def calendar_parts_of_events(spark: SparkSession, root: str) -> DataFrame:
+    """Hour, day, ISO week, month, year and Sunday-based weekday of each event's UTC time."""
     return _events(spark, root).select("ts", *calendar_parts(F.col("ts")))
 
 
 # --- reports ---------------------------------------------------------------
 
 def plays_per_title(spark: SparkSession, root: str) -> DataFrame:
+    """Stored plays per song title, songs sharing a title merged."""
     return reports.plays_per_title(tables.songplay_history(spark, root), star.dim_songs(_catalogue(spark, root)))
 
 
 def join_plays_to_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored fact row with the attributes of the songs sharing its song id."""
     return reports.join_plays_to_songs(tables.songplay_history(spark, root), star.dim_songs(_catalogue(spark, root)))
 
 
 def plays_per_title_scoped(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per title for levels between 'f' and 'p' and songs with a known year."""
     return reports.plays_per_title_scoped(
         tables.songplay_history(spark, root), star.dim_songs(_catalogue(spark, root))
     )
 
 
 def top_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The five most-played titles, ranked, ties by title."""
     return reports.top_titles(plays_per_title(spark, root), k=5)
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Ten rows of the event log for a quick look."""
     return reports.preview(_events(spark, root), 10)
 
 
 def plays_per_title_report(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per title saved as a gzip Parquet report, read back."""
     work = new_work_dir(spark, "plays_per_title_report")
     return daily.plays_per_title_report(
         spark, tables.songplay_history(spark, root), star.dim_songs(_catalogue(spark, root)), work
@@ -130,11 +151,13 @@ def plays_per_title_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """The plays-per-title report stored in the report history under a fixed UTC run id."""
     work = new_work_dir(spark, "archive_report_run")
     return warehouse.archive_report(spark, work, plays_per_title(spark, root), REPORT_RUN_ID)
 
 
 def top_titles_chart_data(spark: SparkSession, root: str) -> DataFrame:
+    """Top five titles of the saved report for the chart; the report is archived."""
     work = new_work_dir(spark, "top_titles_chart_data")
     daily.plays_per_title_report(
         spark, tables.songplay_history(spark, root), star.dim_songs(_catalogue(spark, root)), work
@@ -143,12 +166,14 @@ def top_titles_chart_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """All five star tables written as one published run, with their row counts."""
     work = new_work_dir(spark, "warehouse")
     _, counts = daily.build_star_schema(spark, _events(spark, root), _catalogue(spark, root), work)
     return counts
 
 
 def daily_build_or_reuse_report(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job on a fresh warehouse: build the star schema, publish the report."""
     work = new_work_dir(spark, "warehouse")
     _, report = daily.daily_build_or_reuse_report(spark, _events(spark, root), _catalogue(spark, root), work)
     return report
@@ -157,107 +182,132 @@ def daily_build_or_reuse_report(spark: SparkSession, root: str) -> DataFrame:
 # --- checks ----------------------------------------------------------------
 
 def check_catalogue_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the songs and artists required columns and keys."""
     return checks.check_catalogue_constraints(_catalogue(spark, root))
 
 
 def load_audit_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each given table exists and how many rows it holds."""
     names = ["listen_events", "song_records", "landed_files", "songplay_history", "missing_table"]
     return checks.load_audit_row_counts(spark, {n: tables.table_path(root, n) for n in names})
 
 
 def facts_ready_probe(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the stored fact table holds a row with a song id."""
     return checks.facts_ready(spark, tables.table_path(root, "songplay_history"))
 
 
 def duplicate_song_id_report(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue song ids with more than one record, and their distinct versions."""
     return checks.duplicate_song_id_report(_catalogue(spark, root))
 
 
 def dedupe_repeated_events(spark: SparkSession, root: str) -> DataFrame:
+    """The event log with re-delivered identical rows removed."""
     return checks.dedupe_repeated_events(_events(spark, root))
 
 
 def dedupe_retry_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files whose content repeats an earlier delivery, with the file kept."""
     return checks.dedupe_retry_files(tables.landed_files(spark, root))
 
 
 def unmatched_plays_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per match outcome: matched, or the reason no fact row was produced."""
     return activity.unmatched_plays_audit(_events(spark, root), _catalogue(spark, root))
 
 
 # --- activity ----------------------------------------------------------------
 
 def plays_per_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per UTC hour of day."""
     return activity.plays_per_hour_of_day(_events(spark, root))
 
 
 def plays_per_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per UTC weekday, Sunday as 0."""
     return activity.plays_per_weekday(_events(spark, root))
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listeners and plays per UTC day."""
     return activity.daily_active_users(_events(spark, root))
 
 
 def plays_by_level_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per UTC day and level."""
     return activity.plays_by_level_per_day(_events(spark, root))
 
 
 def top_artists_by_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The ten artists with the most songplays fact rows."""
     return activity.top_artists_by_plays(_events(spark, root), _catalogue(spark, root))
 
 
 def top_users_by_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The ten listeners with the most plays."""
     return activity.top_users_by_plays(_events(spark, root))
 
 
 def plays_per_location(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and distinct listeners per listener location."""
     return activity.plays_per_location(_events(spark, root))
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: events, plays, first and last time, length and distinct songs."""
     return activity.session_summary(_events(spark, root))
 
 
 def match_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: plays, plays with a catalogue match, and the match rate."""
     return activity.match_rate_by_day(_events(spark, root), _catalogue(spark, root))
 
 
 def page_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each page follows another within a session."""
     return activity.page_transition_counts(_events(spark, root))
 
 
 def user_level_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's free and paid periods with validity times."""
     return activity.user_level_history(_events(spark, root))
 
 
 def churned_users(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners who cancelled, when, and how many plays they had before."""
     return activity.churned_users(_events(spark, root))
 
 
 def artist_daily_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Per artist and UTC day: fact rows and distinct listeners."""
     return activity.artist_daily_plays(_events(spark, root), _catalogue(spark, root))
 
 
 def listener_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners by week of first play and how many return each later week."""
     return activity.listener_retention_cohorts(_events(spark, root))
 
 
 def weekday_hour_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per UTC weekday and hour."""
     return activity.weekday_hour_plays(_events(spark, root))
 
 
 def upgrade_funnel_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Per week: listeners opening the Upgrade page, submitting an upgrade, and conversion."""
     return activity.upgrade_funnel_by_week(_events(spark, root))
 
 
 def history_plays_per_week(spark: SparkSession, root: str) -> DataFrame:
+    """Stored fact rows per calendar year, ISO week and level."""
     return activity.history_plays_per_week(tables.songplay_history(spark, root))
 
 
 # --- landed files ------------------------------------------------------------
 
 def validate_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: kind, records, bad records and validity."""
     return landed.validate_landed_files(tables.landed_files(spark, root))
 
 
@@ -275,27 +325,32 @@ def _load_all_or_nothing(spark: SparkSession, staged: DataFrame, schema, purpose
 
 
 def stage_event_logs(spark: SparkSession, root: str) -> DataFrame:
+    """All event lines loaded into staging; any bad line rejects the whole load."""
     staged = landed.stage_event_logs(tables.landed_files(spark, root))
     return _load_all_or_nothing(spark, staged, STAGING_EVENTS, "staging_events")
 
 
 def stage_song_files(spark: SparkSession, root: str) -> DataFrame:
+    """All song files loaded into staging; any bad file rejects the whole load."""
     staged = landed.stage_song_files(tables.landed_files(spark, root))
     return _load_all_or_nothing(spark, staged, STAGING_SONGS, "staging_songs")
 
 
 def quarantine_bad_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Bad event lines set aside with file, line number, text and reason."""
     work = new_work_dir(spark, "log_ingest")
     ingest.ingest_pending(spark, tables.landed_files(spark, root), work)
     return ingest.committed_rows(spark, work, "quarantine")
 
 
 def incremental_log_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Event files loaded once each through the restartable ingest, with line counts."""
     work = new_work_dir(spark, "log_ingest")
     return ingest.ingest_pending(spark, tables.landed_files(spark, root), work, max_files=500)
 
 
 def upsert_song_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue with valid landed song files merged in by song id."""
     parsed = landed.parse_song_files(tables.landed_files(spark, root))
     return merge.upsert_catalogue(_catalogue(spark, root), parsed)
 
@@ -303,30 +358,36 @@ def upsert_song_catalogue(spark: SparkSession, root: str) -> DataFrame:
 # --- slices ------------------------------------------------------------------
 
 def scan_songs_by_year_range(spark: SparkSession, root: str) -> DataFrame:
+    """The songs dimension read in three slices of release year."""
     songs = star.dim_songs(_catalogue(spark, root))
     bounds = songs.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
     return scan_by_predicates(songs, range_predicates("year", bounds["lo"], bounds["hi"], 3))
 
 
 def scan_songplays_by_level_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Stored facts read in the level range 'f' to 'p'."""
     return scan_by_predicates(tables.songplay_history(spark, root), bound_predicates("level", ["f", "p"]))
 
 
 # --- approximate and graph reports --------------------------------------------
 
 def approx_daily_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listeners per UTC day from HLL sketches."""
     return sketches.approx_daily_listeners(_events(spark, root))
 
 
 def approx_play_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of play length."""
     return sketches.approx_play_length_quantiles(_events(spark, root))
 
 
 def approx_heavy_hitter_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Songs with at least 1% of plays, with estimated counts, in one bounded-memory pass."""
     return sketches.approx_heavy_hitter_songs(_events(spark, root))
 
 
 def artist_colisten_components(spark: SparkSession, root: str) -> DataFrame:
+    """Artists grouped into clusters linked by being played in the same session."""
     return graph.artist_colisten_components(_events(spark, root))
 
 
@@ -338,6 +399,7 @@ def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def streaming_plays_per_song(spark: SparkSession, root: str) -> DataFrame:
+    """Running plays per song from the event stream."""
     out, ckpt = _stream_dirs(spark, "stream_plays_per_song")
     events = sjobs.event_stream(spark, root, "listen_events.parquet")
     sjobs.run(sjobs.plays_per_song_stream(events), out, ckpt, "update")
@@ -345,6 +407,7 @@ def streaming_plays_per_song(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Running distinct listeners and plays per UTC day from the event stream."""
     out, ckpt = _stream_dirs(spark, "stream_daily_active_users")
     events = sjobs.event_stream(spark, root, "listen_events.parquet")
     sjobs.run(sjobs.daily_user_stream(events), out, ckpt, "update")
@@ -352,6 +415,7 @@ def streaming_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_hourly_plays_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per UTC hour window from the stream, late rows beyond one hour dropped."""
     out, ckpt = _stream_dirs(spark, "stream_hourly_plays")
     events = sjobs.event_stream(spark, root, "listen_events.parquet")
     sjobs.run(sjobs.hourly_plays_stream(events), out, ckpt, "update")
@@ -359,6 +423,7 @@ def streaming_hourly_plays_watermark(spark: SparkSession, root: str) -> DataFram
 
 
 def streaming_session_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Listening sessions closed by 30 minutes of silence, from the stream."""
     out, ckpt = _stream_dirs(spark, "stream_sessions")
     events = sjobs.event_stream(spark, root, "listen_events.parquet")
     sjobs.run(sjobs.listening_sessions_stream(events), out, ckpt, "complete")
@@ -366,6 +431,7 @@ def streaming_session_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_dedup_events(spark: SparkSession, root: str) -> DataFrame:
+    """The event stream with re-delivered identical rows removed."""
     out, ckpt = _stream_dirs(spark, "stream_dedup")
     events = sjobs.event_stream(spark, root, "listen_events.parquet")
     sjobs.run(sjobs.dedup_stream(events), out, ckpt, "append")
@@ -373,6 +439,7 @@ def streaming_dedup_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_match_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Songplays fact rows appended as play events stream in."""
     out, ckpt = _stream_dirs(spark, "stream_match_plays")
     events = sjobs.event_stream(spark, root, "listen_events.parquet")
     stream = sjobs.match_plays_stream(events, _catalogue(spark, root))
@@ -381,6 +448,7 @@ def streaming_match_plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_stage_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Good lines of landed event files staged as they arrive, bad lines quarantined."""
     work = new_work_dir(spark, "stream_landed_files")
     staging, quarantine = f"{work}/staging", f"{work}/quarantine"
     files = sjobs.landed_file_stream(spark, root, "landed_files.parquet")
@@ -393,16 +461,20 @@ def streaming_stage_landed_files(spark: SparkSession, root: str) -> DataFrame:
 # --- models ----------------------------------------------------------------------
 
 def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Churn probability of each held-out listener from a model trained on the others."""
     return learning.churn_prediction(_events(spark, root))
 
 
 def upgrade_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each free listener is to move to the paid level."""
     return learning.upgrade_propensity(_events(spark, root))
 
 
 def listener_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners clustered into behaviour segments by page and level mix."""
     return learning.listener_segments(_events(spark, root))
 
 
 def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten catalogue songs per listener from implicit play counts."""
     return learning.song_recommendations(_events(spark, root), _catalogue(spark, root))

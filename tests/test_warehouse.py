@@ -163,3 +163,14 @@ def test_rejected_build_writes_no_fact_table(spark, small, scratch):
         daily.build_star_schema(spark, _bad_user_events(spark), songs, scratch)
     assert warehouse.latest_run(spark, scratch) is None
     assert not glob.glob(f"{scratch}/runs/*/songplays/*.parquet")
+
+
+def test_command_line_daily_and_run(spark, scratch):
+    from playledger.__main__ import available_jobs, main
+
+    assert {"fact_songplays", "top_titles", "daily_build_or_reuse_report"} <= set(available_jobs())
+    root = data_dir("sf0.001")
+    assert main(["daily", "--data", root, "--root", f"{scratch}/wh"]) == 0
+    assert warehouse.latest_run(spark, f"{scratch}/wh") is not None
+    assert main(["run", "top_titles", "--data", root, "--out", f"{scratch}/top"]) == 0
+    assert spark.read.parquet(f"{scratch}/top").count() == 5
