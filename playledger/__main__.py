@@ -1,9 +1,12 @@
-"""Command line: run the daily build or any ready-made job with spark-submit.
+"""Command line: run the daily build or any ready-made job.
 
-    spark-submit -m playledger daily --data DIR --root WAREHOUSE [--force]
-    spark-submit -m playledger run NAME --data DIR --out PATH
+    python -m playledger daily --data DIR --root WAREHOUSE [--force]
+    python -m playledger run NAME --data DIR --out PATH
     python -m playledger list
 
+On a cluster, ship the package with ``spark-submit --py-files playledger.zip`` and
+submit ``playledger/__main__.py`` with the same arguments.
+
 ``--data`` is the folder holding listen_events, song_records, landed_files and
 songplay_history as Parquet.  ``run`` writes the job's result to ``--out`` as
 Parquet (replacing what is there).
