@@ -135,3 +135,24 @@ def test_artist_coordinates_as_plain_decimal_text(spark):
     )
     got = [(r.latitude, r.longitude) for r in star.dim_artists(songs).collect()]
     assert got == [("0.00042", "-104.15464"), ("12.0", None)]
+
+
+def test_invariants_on_the_given_tables(spark):
+    from playledger.sources import tables
+
+    from .conftest import data_dir
+
+    root = data_dir("sf0.01")
+    events, songs = tables.listen_events(spark, root), tables.song_records(spark, root)
+    plays = star.filter_plays(events).count()
+    assert star.dim_users(events).count() == plays and star.dim_time(events).count() == plays
+    # With one record per song id, report counts add up to the facts with a catalogue song.
+    unique_songs = songs.dropDuplicates(["song_id"])
+    facts = tables.songplay_history(spark, root)
+    report = reports.plays_per_title(facts, star.dim_songs(unique_songs))
+    in_catalogue = facts.join(unique_songs.select("song_id"), "song_id", "left_semi").count()
+    assert report.agg(F.sum("count")).first()[0] == in_catalogue
+    # Repartitioning the inputs changes nothing but the surrogate ids.
+    a = star.fact_songplays(events, songs).drop("songplay_id")
+    b = star.fact_songplays(events.repartition(7), songs.repartition(3)).drop("songplay_id")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
