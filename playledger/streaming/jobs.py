@@ -94,12 +94,25 @@ def read_plays_per_song(spark: SparkSession, out: str) -> DataFrame:
 
 # --- running daily active users ------------------------------------------------
 
-def daily_user_stream(events: DataFrame) -> DataFrame:
-    """Running plays per (UTC date, userId); no watermark, so no row is dropped."""
-    return (
-        events.where(F.col("ts").isNotNull())
-        .groupBy(utc_date(F.col("ts")).alias("date"), "userId")
-        .agg(F.count(F.when(F.col("page") == PLAY_PAGE, 1)).alias("plays"))
+def daily_user_stream(events: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Running plays per (UTC date, userId).
+
+    Without a watermark no row is dropped and (date, listener) state is kept for
+    good.  With one (for example ``"3 days"``) rows are grouped by one-day
+    event-time windows, so Spark drops a day's state once the watermark passes it
+    and discards rows later than that.
+    """
+    rows = events.where(F.col("ts").isNotNull())
+    plays = F.count(F.when(F.col("page") == PLAY_PAGE, 1)).alias("plays")
+    if watermark is None:
+        return rows.groupBy(utc_date(F.col("ts")).alias("date"), "userId").agg(plays)
+    timed = rows.withColumn("event_time", F.timestamp_seconds(F.floor(F.col("ts") / 1000))).withWatermark(
+        "event_time", watermark
+    )
+    return timed.groupBy(F.window("event_time", "1 day").alias("day"), "userId").agg(plays).select(
+        F.date_from_unix_date(F.floor(F.unix_seconds(F.col("day.start")) / 86400).cast("int")).alias("date"),
+        "userId",
+        "plays",
     )
 
 

@@ -184,3 +184,15 @@ def test_landed_file_stream_stages_each_good_line_once_across_restart(spark, scr
     assert staged.count() == good.count()
     assert staged.exceptAll(good.select("source_path", "line_no")).count() == 0
     assert sjobs.read_batches(spark, quarantine, "x int").count() == bad.count()
+
+
+def test_daily_listeners_with_watermark_match_batch(spark, events, scratch):
+    from playledger.operators import activity
+
+    landing = f"{scratch}/landing"
+    _land(_split(spark, events, f"{scratch}/parts", 2), landing)
+    stream = sjobs.event_stream(spark, landing, max_files_per_trigger=1)
+    sjobs.run(sjobs.daily_user_stream(stream, watermark="3650 days"), f"{scratch}/out", f"{scratch}/ckpt", "update")
+    got = sorted(tuple(r) for r in sjobs.read_daily_active_users(spark, f"{scratch}/out").collect())
+    want = sorted(tuple(r) for r in activity.daily_active_users(events).collect())
+    assert got == want
