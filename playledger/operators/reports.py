@@ -52,10 +52,6 @@ def plays_per_title_scoped(songplays: DataFrame, songs: DataFrame, low: str = "f
     return plays_per_title(facts, scoped_songs)
 
 
-def plays_per_title_from_catalogue(songplays: DataFrame, catalogue: DataFrame) -> DataFrame:
-    return plays_per_title(songplays, dim_songs(catalogue))
-
-
 def _report_order() -> list[Column]:
     return [F.col("count").desc(), F.col("title").asc_nulls_last()]
 

@@ -85,13 +85,14 @@ def plays_per_title_report(spark: SparkSession, songplays: DataFrame, songs: Dat
     return warehouse.read_report(spark, root)
 
 
-def top_titles_chart_data(spark: SparkSession, root: str, run_id: str, k: int = 5) -> DataFrame:
+def top_titles_chart_data(spark: SparkSession, root: str, run_id: str | None = None, k: int = 5) -> DataFrame:
     """Top titles of the saved report for the chart; the report is also archived.
 
-    The current report stays in place; the history gains (or replaces) ``run_id``.
+    The current report stays in place; the history gains (or replaces) ``run_id``,
+    by default the current UTC time such as ``20240101T000000Z``.
     """
     report = warehouse.read_report(spark, root)
-    warehouse.archive_report(spark, root, report, run_id)
+    warehouse.archive_report(spark, root, report, run_id or warehouse.utc_run_id())
     return reports.top_titles(report, k)
 
 

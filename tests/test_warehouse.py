@@ -174,3 +174,12 @@ def test_command_line_daily_and_run(spark, scratch):
     assert warehouse.latest_run(spark, f"{scratch}/wh") is not None
     assert main(["run", "top_titles", "--data", root, "--out", f"{scratch}/top"]) == 0
     assert spark.read.parquet(f"{scratch}/top").count() == 5
+
+
+def test_utc_run_ids():
+    import datetime as dt
+    import re
+
+    stamp = dt.datetime(2024, 1, 1, 1, 2, 3, tzinfo=dt.timezone(dt.timedelta(hours=2)))
+    assert warehouse.utc_run_id(stamp) == "20231231T230203Z"
+    assert re.fullmatch(r"\d{8}T\d{6}Z", warehouse.utc_run_id())
