@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playledger.functions.keys import add_dense_index
 from playledger.operators.joins import catalogue_join
-from playledger.operators.star import dim_songs
 from playledger.session import checkpointed
 
 
