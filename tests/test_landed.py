@@ -105,6 +105,8 @@ EDGE_LINES = [
     '   ',
     '{"page":"Home","status":3000000000}',
     '{"song":"caf\\u00e9","page":"NextSong"}',
+    '{"page":"Home","itemInSession":5.0}',
+    '{"page":"Home","ts":1e3}',
 ]
 
 
@@ -116,12 +118,12 @@ def test_event_edge_lines(spark):
     files = _files(spark, [("log_data/2023/01/a.json", "\n".join(EDGE_LINES))])
     parsed = landed.parse_event_lines(landed.event_file_lines(files)).orderBy("line_no").collect()
     bad = {r.line_no: r.bad_reason for r in parsed if r.bad_reason}
-    assert set(bad) == {3, 4, 5, 6, 7, 8, 10}
+    assert set(bad) == {3, 4, 5, 6, 7, 8, 10, 12, 13}
     assert bad[8] == "colliding_keys"
     first = parsed[0]
     assert (first.session_id, first.userId, first.ts, str(first.length)) == (7, "3", 1672531200000, "200.50000")
     assert parsed[1].session_id == 8 and parsed[1].userId == ""
-    assert parsed[-1].song == "café"
+    assert parsed[-3].song == "café"
 
 
 def test_stage_fails_whole_load_on_bad_line(spark):
@@ -148,6 +150,7 @@ def test_song_files(spark):
         ("song_data/A/2.json", '{"song_id":"SO2","artist_id":"AR2","year":1999}'),
         ("song_data/A/3.json", '{"song_id":"SO3","title":"t","artist_id":"AR3","year":"1999"}'),
         ("song_data/A/4.json", '{"song_id":"SO4","title":"t","artist_id":"AR4"'),
+        ("song_data/A/5.json", '{"song_id":"SO5","title":"t","artist_id":"AR5","year":1999.0}'),
     ]
     parsed = {r.path: r for r in landed.parse_song_files(_files(spark, rows)).collect()}
     good = parsed["song_data/A/1.json"]
@@ -156,6 +159,7 @@ def test_song_files(spark):
     assert parsed["song_data/A/2.json"].bad_reason == "missing:title"
     assert parsed["song_data/A/3.json"].bad_reason == "bad_integer:year"
     assert parsed["song_data/A/4.json"].bad_reason == "not_one_json_object"
+    assert parsed["song_data/A/5.json"].bad_reason == "bad_integer:year"
     with pytest.raises(Exception, match="bad record"):
         landed.stage_song_files(_files(spark, rows)).collect()
     assert landed.stage_song_files(_files(spark, rows[:1])).count() == 1
