@@ -65,7 +65,10 @@ def song_file_bad(content: str) -> bool:
     obj = _load_object(content)
     if obj is None:
         return True
-    by_norm = {_norm(k): v for k, v in obj.items()}
+    by_norm = {}
+    for k in sorted(obj):
+        # Of keys that normalize alike, the first in code-point order binds.
+        by_norm.setdefault(_norm(k), obj[k])
     if any(by_norm.get(k) is None for k in SONG_REQUIRED):
         return True
     return any(not _is_int(by_norm.get(k), 32) for k in SONG_INTS)

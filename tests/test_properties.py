@@ -77,3 +77,28 @@ def test_event_lines_judged_like_python_json(spark, lines):
     files = spark.createDataFrame([("log_data/x.json", dt.datetime(2023, 1, 1), "\n".join(lines))], LANDED_FILES)
     parsed = landed.parse_event_lines(landed.event_file_lines(files)).orderBy("line_no").collect()
     assert [r.bad_reason is not None for r in parsed] == [event_line_bad(ln) for ln in lines]
+
+
+SONG_KEYS = ["song_id", "songId", "title", "Title", "artist_id", "year", "num_songs", "numSongs", "duration", "artist_latitude", "extra"]
+
+
+@st.composite
+def song_files(draw):
+    keys = draw(st.lists(st.sampled_from(SONG_KEYS), max_size=7, unique=True))
+    obj = {k: draw(SCALARS) for k in keys}
+    text = json.dumps(obj, indent=draw(st.sampled_from([None, 2])))
+    if draw(st.booleans()) and len(text) > 2:
+        text = text[: draw(st.integers(1, len(text) - 1))]
+    return text
+
+
+@SETTINGS
+@given(contents=st.lists(song_files(), min_size=1, max_size=6))
+def test_song_files_judged_like_python_json(spark, contents):
+    from .test_landed import song_file_bad
+
+    # Made-up song files built from generated records.
+    rows = [(f"song_data/X/{i}.json", dt.datetime(2023, 1, 1), c) for i, c in enumerate(contents)]
+    parsed = landed.parse_song_files(spark.createDataFrame(rows, LANDED_FILES)).collect()
+    got = {r.path: r.bad_reason is not None for r in parsed}
+    assert got == {p: song_file_bad(c) for p, _, c in rows}
