@@ -289,6 +289,11 @@ def listener_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return activity.listener_retention_cohorts(_events(spark, root))
 
 
+def session_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per number of plays, with their mean length."""
+    return activity.session_length_distribution(_events(spark, root))
+
+
 def weekday_hour_plays(spark: SparkSession, root: str) -> DataFrame:
     """Plays per UTC weekday and hour."""
     return activity.weekday_hour_plays(_events(spark, root))

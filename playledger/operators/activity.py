@@ -305,6 +305,18 @@ def upgrade_funnel_by_week(events: DataFrame) -> DataFrame:
         "conversion", F.when(F.col("opened") > 0, F.col("opened_and_submitted") / F.col("opened"))
     ).where((F.col("opened") > 0) | (F.col("submitted") > 0))
 
+
+def session_length_distribution(events: DataFrame) -> DataFrame:
+    """How many sessions hold each number of plays, with their mean length in ms.
+
+    Built on ``session_summary``: one row per session first, so the final grouping
+    sees one row per session, never the raw events.
+    """
+    return session_summary(events).groupBy("plays").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("duration_ms").alias("avg_duration_ms"),
+    )
+
 # Reference SQL (DuckDB, tables registered under their own names) for the reports.
 _PLAYS = "(SELECT * FROM listen_events WHERE page = 'NextSong')"
 _DAY = "CAST(make_timestamp(ts * 1000) AS DATE)"
@@ -457,3 +469,8 @@ FROM (
 ) u
 GROUP BY week HAVING sum(opened) > 0 OR sum(submitted) > 0
 """
+
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""
+SELECT plays, count(*) AS sessions, avg(duration_ms) AS avg_duration_ms
+FROM ({SESSION_SUMMARY_SQL}) s GROUP BY plays
+"""

@@ -60,6 +60,7 @@ CASES = {
     "artist_daily_plays": (jobs.artist_daily_plays, activity.ARTIST_DAILY_PLAYS_SQL, ()),
     "listener_retention_cohorts": (jobs.listener_retention_cohorts, activity.LISTENER_RETENTION_COHORTS_SQL, ()),
     "weekday_hour_plays": (jobs.weekday_hour_plays, activity.WEEKDAY_HOUR_PLAYS_SQL, ()),
+    "session_length_distribution": (jobs.session_length_distribution, activity.SESSION_LENGTH_DISTRIBUTION_SQL, ()),
     "upgrade_funnel_by_week": (jobs.upgrade_funnel_by_week, activity.UPGRADE_FUNNEL_BY_WEEK_SQL, ()),
     "build_star_schema": (jobs.build_star_schema, daily.BUILD_STAR_SCHEMA_SQL, ()),
     "daily_build_or_reuse_report": (jobs.daily_build_or_reuse_report, daily.DAILY_BUILD_OR_REUSE_REPORT_SQL, ()),
