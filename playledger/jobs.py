@@ -381,6 +381,11 @@ def approx_daily_listeners(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_daily_listeners(_events(spark, root))
 
 
+def approx_weekly_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listeners per week, merged from daily HLL sketches."""
+    return sketches.approx_weekly_listeners(_events(spark, root))
+
+
 def approx_play_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of play length."""
     return sketches.approx_play_length_quantiles(_events(spark, root))

@@ -41,6 +41,23 @@ def approx_daily_listeners(events: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
+def weekly_listeners_from_daily_sketches(daily: DataFrame) -> DataFrame:
+    """Estimated distinct listeners per Monday-start week, merged from daily sketches.
+
+    Only the stored daily sketches are read, never the raw events, so weekly (or
+    monthly) active listeners can be refreshed cheaply as days are added.
+    """
+    week = F.date_trunc("week", F.col("date").cast("timestamp")).cast("date")
+    return daily.groupBy(week.alias("week")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("listeners_est")
+    )
+
+
+def approx_weekly_listeners(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct listeners per Monday-start UTC week."""
+    return weekly_listeners_from_daily_sketches(daily_listener_sketches(events, lg_k))
+
+
 def approx_play_length_quantiles(
     events: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10_000
 ) -> DataFrame:

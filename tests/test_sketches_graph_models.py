@@ -120,3 +120,15 @@ def test_segments_and_recommendations(spark):
     assert recs.join(songs.select("song_id").distinct(), "song_id", "left_anti").count() == 0
     prop = learning.upgrade_propensity(events)
     assert prop.where("upgrade_probability < 0 OR upgrade_probability > 1").count() == 0
+
+
+def test_weekly_listeners_from_daily_sketches_within_five_percent(events):
+    weeks = events.where("userId <> '' AND ts IS NOT NULL").select(
+        F.date_trunc("week", F.date_from_unix_date(F.floor(F.col("ts") / 86_400_000).cast("int")).cast("timestamp"))
+        .cast("date").alias("week"),
+        "userId",
+    )
+    exact = {r.week: r.n for r in weeks.groupBy("week").agg(F.countDistinct("userId").alias("n")).collect()}
+    est = {r.week: r.listeners_est for r in sketches.approx_weekly_listeners(events).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[w] - exact[w]) <= 0.05 * exact[w] for w in exact)
