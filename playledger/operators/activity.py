@@ -172,11 +172,15 @@ def churned_users(events: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROW
 
 
 def history_plays_per_week(songplays: DataFrame) -> DataFrame:
-    """Stored facts per (calendar year, ISO week, level) of their text play times."""
+    """Stored facts per (calendar year, ISO week, level) of their text play times.
+
+    Rows without a start time are left out; a start time that is not a number is
+    counted under a null year and week rather than dropped, so totals stay whole.
+    """
     ms = F.expr("try_cast(start_time as decimal(38,3))")
     d = utc_date(F.floor(ms))
     return (
-        songplays.where(ms.isNotNull())
+        songplays.where(F.col("start_time").isNotNull())
         .groupBy(F.year(d).cast("int").alias("year"), F.weekofyear(d).cast("int").alias("week"), "level")
         .agg(F.count(F.lit(1)).alias("plays"))
     )

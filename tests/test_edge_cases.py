@@ -156,3 +156,14 @@ def test_invariants_on_the_given_tables(spark):
     a = star.fact_songplays(events, songs).drop("songplay_id")
     b = star.fact_songplays(events.repartition(7), songs.repartition(3)).drop("songplay_id")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_history_weeks_keep_unreadable_times_visible(spark):
+    from playledger.operators import activity
+
+    # Made-up stored facts: one readable time, one unreadable, one missing.
+    facts = spark.createDataFrame(
+        [("1640995200000", "free"), ("not-a-time", "free"), (None, "paid")], "start_time string, level string"
+    )
+    got = {tuple(r) for r in activity.history_plays_per_week(facts).collect()}
+    assert got == {(None, None, "free", 1), (2022, 52, "free", 1)}
