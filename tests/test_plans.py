@@ -80,3 +80,12 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     assert joins.fits_broadcast(df, max_rows=100, max_bytes=1_000_000)
     assert not joins.fits_broadcast(df, max_rows=99, max_bytes=1_000_000)
     assert not joins.fits_broadcast(df, max_rows=100, max_bytes=50_000)
+
+
+def test_year_slices_reach_the_parquet_scan(spark):
+    from playledger.sources.jdbc import range_predicates, scan_by_predicates
+
+    songs = tables.song_records(spark, data_dir("sf0.01"))
+    sliced = scan_by_predicates(songs, range_predicates("year", 0, 2020, 3))
+    plan = _plan(sliced)
+    assert plan.count("PushedFilters: [") >= 3 and "LessThan(year" in plan and "GreaterThanOrEqual(year" in plan

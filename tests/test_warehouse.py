@@ -183,3 +183,16 @@ def test_utc_run_ids():
     stamp = dt.datetime(2024, 1, 1, 1, 2, 3, tzinfo=dt.timezone(dt.timedelta(hours=2)))
     assert warehouse.utc_run_id(stamp) == "20231231T230203Z"
     assert re.fullmatch(r"\d{8}T\d{6}Z", warehouse.utc_run_id())
+
+
+def test_readiness_probe_false_when_absent_and_raises_on_corrupt_table(spark, scratch):
+    import os
+
+    from playledger.operators import checks
+
+    assert checks.facts_ready(spark, f"{scratch}/missing").first()["ready"] is False
+    os.makedirs(f"{scratch}/broken")
+    with open(f"{scratch}/broken/part-0.parquet", "w") as fh:
+        fh.write("made-up bytes that are not Parquet")
+    with pytest.raises(Exception):
+        checks.facts_ready(spark, f"{scratch}/broken").collect()
