@@ -1,25 +1,24 @@
-"""Connected components of the artist co-listening graph.
+"""Connected components, and the artist co-listening graph built on them.
 
 Two artists are linked when they are played in the same session.  Instead of all
 artist pairs of a session (quadratic in its artists), each session contributes a
 star: every artist linked to the session's smallest artist, which keeps the same
-components with one edge per (session, artist).  Components are then found by
-iterative minimum-label propagation with pointer jumping; each round is a join,
-a grouped minimum and a self-join, and each round's labels are written to the
-shared folder to cut lineage.
+components with one edge per (session, artist).
+
+Components are found by random contraction.  In each round every vertex follows the
+neighbour that draws the smallest random priority, edges move to the followed
+vertices, and edges inside one vertex vanish.  About half of the vertices or more
+disappear per round whatever the shape of the graph, long chains included, so the
+rounds grow with the logarithm of the graph and need no cap.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import fits_broadcast
 from playledger.operators.star import filter_plays
-from playledger.session import checkpointed, new_work_dir
-
-MAX_ROUNDS = 100
+from playledger.session import checkpointed
 
 
 def session_artists(events: DataFrame) -> DataFrame:
@@ -43,66 +42,50 @@ def colisten_edges(played: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, edges
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One round: (id, to) for every vertex of ``edges``, and the edges left between the followed vertices."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    draw = F.xxhash64("dst", F.lit(seed))
+    own = F.struct(F.xxhash64("src", F.lit(seed)).alias("draw"), F.col("src").alias("to"))
+    best = both.groupBy("src").agg(F.min(F.struct(draw.alias("draw"), F.col("dst").alias("to"))).alias("best"))
+    hops = checkpointed(best.select(F.col("src").alias("id"), F.least("best", own)["to"].alias("to")))
+    moved = (
+        edges.join(hops.select(F.col("id").alias("src"), F.col("to").alias("a")), "src")
+        .join(hops.select(F.col("id").alias("dst"), F.col("to").alias("b")), "dst")
+        .where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+        .distinct()
+    )
+    return hops, checkpointed(moved)
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label) where label is the smallest vertex id of the id's component.
 
-    Each round offers every vertex's label to its neighbours and keeps the minimum
-    (noting whether it moved), then jumps each label to its label's label.  Every
-    round's labels are written as a table in the shared folder and read back, which
-    keeps each round's plan small and lets a lost executor recompute one round only.
+    ``vertices`` holds distinct non-null ``id``; ``edges`` holds ``src`` and ``dst``
+    from among them, in either direction, repeats and self-links allowed.  Each
+    round is checkpointed to the shared folder, so a lost executor costs one round.
     """
-    spark = vertices.sparkSession
-    work = new_work_dir(spark, "components")
-    undirected = checkpointed(
-        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    )
-    # One label per vertex: when a bounded count proves the vertex set small, the
-    # labels are broadcast to the edges instead of shuffling the edges each round.
-    small = fits_broadcast(vertices)
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    def stored(df: DataFrame, step: int | str) -> DataFrame:
-        path = f"{work}/labels-{step}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    # Start from the smallest neighbour: one star per session collapses at once.
-    nearest = undirected.groupBy("src").agg(F.min("dst").alias("_m"))
-    labels = stored(
-        vertices.join(nearest, vertices["id"] == nearest["src"], "left").select(
-            "id", F.least(F.col("id"), F.coalesce("_m", "id")).alias("label")
-        ),
-        0,
+    left = checkpointed(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .distinct()
     )
-    for round_no in range(1, max_rounds + 1):
-        offers = undirected.join(side(labels.withColumnRenamed("id", "src")), "src").select(
-            F.col("dst").alias("id"), "label", F.lit(False).alias("_own")
-        )
-        # Built from freshly read labels, so its plan stays small; cached for the round.
-        proposed = (
-            labels.select("id", "label", F.lit(True).alias("_own"))
-            .unionByName(offers)
-            .groupBy("id")
-            .agg(F.min("label").alias("label"), F.max(F.when(F.col("_own"), F.col("label"))).alias("_old"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        if proposed.where(F.col("label") != F.col("_old")).count() == 0:
-            final = stored(proposed.select("id", "label"), "final")
-            proposed.unpersist()
-            return final
-        # Pointer jumping: adopt the label of one's label.
-        labels = stored(
-            proposed.alias("p").join(
-                side(proposed.select(F.col("id").alias("_lid"), F.col("label").alias("_ll"))).alias("q"),
-                F.col("p.label") == F.col("q._lid"),
-                "left",
-            ).select("id", F.least("label", F.coalesce("_ll", "label")).alias("label")),
-            round_no,
-        )
-        proposed.unpersist()
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    rounds: list[DataFrame] = []
+    while not left.isEmpty():
+        hops, left = _contract(left, len(rounds))
+        rounds.append(hops)
+    if not rounds:
+        return vertices.select("id", F.col("id").alias("label"))
+    # From the last round back to the first: where does each vertex end up?
+    ends = rounds[-1]
+    for hops in reversed(rounds[:-1]):
+        later = ends.select(F.col("id").alias("_at"), F.col("to").alias("_end"))
+        ends = hops.join(later, hops["to"] == later["_at"], "left").select("id", F.coalesce("_end", "to").alias("to"))
+    ends = checkpointed(ends)
+    smallest = ends.groupBy("to").agg(F.min("id").alias("label"))
+    labels = ends.join(smallest, "to").select("id", "label")
+    return vertices.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
 def artist_colisten_components(events: DataFrame) -> DataFrame:
