@@ -9,8 +9,6 @@ ledgers, stream sinks) write into a new folder under the session's shared folder
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +18,9 @@ from playledger.plans import daily, ingest, merge, warehouse
 from playledger.session import new_work_dir
 from playledger.sources import landed, tables
 from playledger.sources.jdbc import scan_by_predicates, range_predicates, bound_predicates
-from playledger.schemas import EVENT_COLUMNS, LISTEN_EVENTS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playledger.schemas import EVENT_COLUMNS, LANDED_FILES, LISTEN_EVENTS, SONGPLAYS
 from playledger.streaming import jobs as sjobs
 
-log = logging.getLogger(__name__)
-
 REPORT_RUN_ID = "20240101T000000Z"
 
 
@@ -316,29 +312,27 @@ def validate_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return landed.validate_landed_files(tables.landed_files(spark, root))
 
 
-def _load_all_or_nothing(spark: SparkSession, staged: DataFrame, schema, purpose: str) -> DataFrame:
-    """Write a staging load; a bad record fails it, leaving nothing and no rows."""
-    work = new_work_dir(spark, purpose)
-    try:
-        staged.write.parquet(work)
-    except Exception as exc:
-        if "USER_RAISED_EXCEPTION" not in str(exc) and "bad record" not in str(exc):
-            raise
-        log.warning("%s load rejected, nothing staged: %s", purpose, str(exc).splitlines()[0])
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(work)
+def _staged(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write a staging table into a new folder and read it; a bad record fails the job."""
+    path = f"{new_work_dir(spark, 'staging')}/{name}"
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def stage_event_logs(spark: SparkSession, root: str) -> DataFrame:
-    """All event lines loaded into staging; any bad line rejects the whole load."""
-    staged = landed.stage_event_logs(tables.landed_files(spark, root))
-    return _load_all_or_nothing(spark, staged, STAGING_EVENTS, "staging_events")
+    """All event lines of the clean raw files loaded into staging; any bad line fails the load."""
+    return _staged(spark, landed.stage_event_logs(tables.clean_files(spark, root)), "staging_events")
 
 
 def stage_song_files(spark: SparkSession, root: str) -> DataFrame:
-    """All song files loaded into staging; any bad file rejects the whole load."""
-    staged = landed.stage_song_files(tables.landed_files(spark, root))
-    return _load_all_or_nothing(spark, staged, STAGING_SONGS, "staging_songs")
+    """All song files of the clean raw files loaded into staging; any bad file fails the load."""
+    return _staged(spark, landed.stage_song_files(tables.clean_files(spark, root)), "staging_songs")
+
+
+def raw_files_to_star_report(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per title from raw JSON files: staging, star schema and report as one published run."""
+    _, report = daily.raw_files_to_star_report(spark, tables.clean_files(spark, root), new_work_dir(spark, "warehouse"))
+    return report
 
 
 def quarantine_bad_log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -411,7 +405,7 @@ def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
 def streaming_plays_per_song(spark: SparkSession, root: str) -> DataFrame:
     """Running plays per song from the event stream."""
     out, ckpt = _stream_dirs(spark, "stream_plays_per_song")
-    events = sjobs.event_stream(spark, root, "listen_events.parquet")
+    events = sjobs.table_stream(spark, tables.table_path(root, "listen_events"), LISTEN_EVENTS)
     sjobs.run(sjobs.plays_per_song_stream(events), out, ckpt, "update")
     return sjobs.read_plays_per_song(spark, out)
 
@@ -419,7 +413,7 @@ def streaming_plays_per_song(spark: SparkSession, root: str) -> DataFrame:
 def streaming_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Running distinct listeners and plays per UTC day from the event stream."""
     out, ckpt = _stream_dirs(spark, "stream_daily_active_users")
-    events = sjobs.event_stream(spark, root, "listen_events.parquet")
+    events = sjobs.table_stream(spark, tables.table_path(root, "listen_events"), LISTEN_EVENTS)
     sjobs.run(sjobs.daily_user_stream(events), out, ckpt, "update")
     return sjobs.read_daily_active_users(spark, out)
 
@@ -427,7 +421,7 @@ def streaming_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 def streaming_hourly_plays_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Plays per UTC hour window from the stream, late rows beyond one hour dropped."""
     out, ckpt = _stream_dirs(spark, "stream_hourly_plays")
-    events = sjobs.event_stream(spark, root, "listen_events.parquet")
+    events = sjobs.table_stream(spark, tables.table_path(root, "listen_events"), LISTEN_EVENTS)
     sjobs.run(sjobs.hourly_plays_stream(events), out, ckpt, "update")
     return sjobs.read_hourly_plays(spark, out)
 
@@ -435,7 +429,7 @@ def streaming_hourly_plays_watermark(spark: SparkSession, root: str) -> DataFram
 def streaming_session_windows(spark: SparkSession, root: str) -> DataFrame:
     """Listening sessions closed by 30 minutes of silence, from the stream."""
     out, ckpt = _stream_dirs(spark, "stream_sessions")
-    events = sjobs.event_stream(spark, root, "listen_events.parquet")
+    events = sjobs.table_stream(spark, tables.table_path(root, "listen_events"), LISTEN_EVENTS)
     sjobs.run(sjobs.listening_sessions_stream(events), out, ckpt, "complete")
     return sjobs.read_latest_batch(spark, out, "userId string, start_ts bigint, end_ts bigint, plays bigint")
 
@@ -443,7 +437,7 @@ def streaming_session_windows(spark: SparkSession, root: str) -> DataFrame:
 def streaming_dedup_events(spark: SparkSession, root: str) -> DataFrame:
     """The event stream with re-delivered identical rows removed."""
     out, ckpt = _stream_dirs(spark, "stream_dedup")
-    events = sjobs.event_stream(spark, root, "listen_events.parquet")
+    events = sjobs.table_stream(spark, tables.table_path(root, "listen_events"), LISTEN_EVENTS)
     sjobs.run(sjobs.dedup_stream(events), out, ckpt, "append")
     return sjobs.read_batches(spark, out, LISTEN_EVENTS).select(*EVENT_COLUMNS)
 
@@ -451,7 +445,7 @@ def streaming_dedup_events(spark: SparkSession, root: str) -> DataFrame:
 def streaming_match_plays(spark: SparkSession, root: str) -> DataFrame:
     """Songplays fact rows appended as play events stream in."""
     out, ckpt = _stream_dirs(spark, "stream_match_plays")
-    events = sjobs.event_stream(spark, root, "listen_events.parquet")
+    events = sjobs.table_stream(spark, tables.table_path(root, "listen_events"), LISTEN_EVENTS)
     stream = sjobs.match_plays_stream(events, _catalogue(spark, root))
     sjobs.run(stream, out, ckpt, "append", writer=sjobs.fact_batch_writer(out))
     return sjobs.read_batches(spark, out, SONGPLAYS).select(*SONGPLAYS.fieldNames())
@@ -461,7 +455,7 @@ def streaming_stage_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Good lines of landed event files staged as they arrive, bad lines quarantined."""
     work = new_work_dir(spark, "stream_landed_files")
     staging, quarantine = f"{work}/staging", f"{work}/quarantine"
-    files = sjobs.landed_file_stream(spark, root, "landed_files.parquet")
+    files = sjobs.table_stream(spark, tables.table_path(root, "landed_files"), LANDED_FILES)
     sjobs.run(files, staging, f"{work}/checkpoint", "append", writer=sjobs.landed_lines_writer(staging, quarantine))
     return sjobs.read_batches(
         spark, staging, "source_path string, line_no bigint, page string, userId string, ts bigint"

@@ -120,7 +120,8 @@ def page_transition_counts(events: DataFrame, block: int = POSITION_BLOCK) -> Da
     # the five columns used here plus two independent hashes of all its columns;
     # rows are merged only when those agree, which for different rows of one
     # session would need a 96-bit collision.
-    every = [F.col(c) for c in events.columns]
+    # Hashes skip nulls, so each column is followed by whether it is null.
+    every = [v for c in events.columns for v in (F.col(c), F.col(c).isNull())]
     rows = events.select(
         "userId", "session_id", "itemInSession", "ts", "page",
         F.xxhash64(*every).alias("_h1"), F.hash(*every).alias("_h2"),

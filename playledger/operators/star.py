@@ -65,13 +65,18 @@ def dim_songs(catalogue: DataFrame, enforce: bool = True) -> DataFrame:
 
 
 def dim_artists(catalogue: DataFrame, distinct: bool = False) -> DataFrame:
-    """One row per catalogue record with the artist's attributes; repeats kept."""
+    """One row per catalogue record with the artist's attributes; repeats kept.
+
+    Coordinates that are text already, as staged from files, stay as they are.
+    """
+    kinds = dict(catalogue.dtypes)
+    text = lambda c: F.col(c) if kinds[c] == "string" else number_text(F.col(c))
     artists = catalogue.select(
         "artist_id",
         F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),
-        number_text(F.col("artist_latitude")).alias("latitude"),
-        number_text(F.col("artist_longitude")).alias("longitude"),
+        text("artist_latitude").alias("latitude"),
+        text("artist_longitude").alias("longitude"),
     )
     return artists.distinct() if distinct else artists
 

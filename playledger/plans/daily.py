@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.operators import checks, reports, star
 from playledger.plans import warehouse
 from playledger.schemas import STAR_TABLES
+from playledger.sources import landed
 
 STAR_ORDER = list(STAR_TABLES)
 
@@ -41,6 +42,31 @@ def build_star_schema(
     return run_id, warehouse.row_counts(spark, root, run_id, STAR_ORDER)
 
 
+def build_from_sources(
+    spark: SparkSession, sources: dict[str, DataFrame], root: str, mode: str = "truncate"
+) -> tuple[str, DataFrame]:
+    """Stage ``staging_events`` and ``staging_songs``, build the star tables from what was staged, and report.
+
+    Tables and report become visible after all of them are written.  A rejected file, a
+    bad user id or any other failure publishes nothing, so readers keep the previous run.
+    Returns the run id and the published report.
+    """
+    run_id = warehouse.new_run_id()
+    warehouse.write_tables(root, run_id, sources)
+    events, catalogue = (warehouse.read_run_table(spark, root, run_id, n) for n in ("staging_events", "staging_songs"))
+    warehouse.write_tables(root, run_id, star_tables(events, catalogue, mode))
+    report_id = warehouse.save_report(root, run_report(spark, root, run_id))
+    warehouse.publish(spark, root, run_id)
+    warehouse.announce_report(spark, root, report_id, run_id)
+    return run_id, warehouse.read_report(spark, root)
+
+
+def raw_files_to_star_report(spark: SparkSession, files: DataFrame, root: str) -> tuple[str, DataFrame]:
+    """From raw JSON files (path, landed_at, content) to the plays-per-title report, as one new run."""
+    staged = {"staging_events": landed.stage_event_logs(files), "staging_songs": landed.stage_song_files(files)}
+    return build_from_sources(spark, staged, root)
+
+
 def facts_ready(spark: SparkSession, root: str) -> tuple[str | None, bool]:
     """The newest run and whether its songplays hold a row with a non-null song_id."""
     run_id = warehouse.latest_run(spark, root)
@@ -74,7 +100,7 @@ def daily_build_or_reuse_report(
     """
     run_id, ready = facts_ready(spark, root)
     if force or not ready:
-        run_id, _ = build_star_schema(spark, events, catalogue, root, mode)
+        return build_from_sources(spark, {"staging_events": events, "staging_songs": catalogue}, root, mode)
     warehouse.write_report(spark, root, run_report(spark, root, run_id), run_id)
     return run_id, warehouse.read_report(spark, root)
 

@@ -21,6 +21,7 @@ from pyspark import StorageLevel
 from playledger.sources.landed import EVENT_PREFIX, event_file_lines, parse_event_lines, split_parsed_lines
 
 LEDGER = "_loaded_files"
+QUARANTINED = "path string, line_no bigint, line string, reason string"
 
 
 def _paths(state_root: str) -> dict[str, str]:
@@ -113,5 +114,5 @@ def committed_rows(spark: SparkSession, state_root: str, which: str = "staging")
     ledger = loaded_ledger(spark, state_root)
     rows = try_read_parquet(spark, p[which])
     if ledger is None or rows is None:
-        return None
+        return None if which == "staging" else spark.createDataFrame([], QUARANTINED)
     return rows.join(ledger.select("commit").distinct(), "commit", "left_semi").drop("commit")

@@ -69,19 +69,22 @@ def latest_user_attributes(plays: DataFrame) -> DataFrame:
         F.col("_best.lastName").alias("last_name"),
         F.col("_best.gender").alias("gender"),
         F.col("_best.level").alias("level"),
+        F.col("_best.ts").alias("last_ts"),
     )
 
 
 def upsert_users(existing: DataFrame, batch_plays: DataFrame) -> DataFrame:
     """Merge a batch of plays into a users table keyed by user_id.
 
-    Users seen in the batch take the attributes of their latest batch play (the
-    batch is newer than the table); other users keep their row.  Merging the same
-    batch again gives the same table.
+    Each user keeps the attributes of the latest play known, which ``last_ts`` dates, so
+    a batch that arrives late changes nobody seen since.  Merging a batch again gives
+    the same table.
     """
-    updates = latest_user_attributes(batch_plays)
-    kept = existing.join(updates.select("user_id"), "user_id", "left_anti")
-    return kept.unionByName(updates)
+    columns = existing.columns
+    newest = F.struct("last_ts", "level", "first_name", "last_name", "gender")
+    both = existing.unionByName(latest_user_attributes(batch_plays))
+    best = both.groupBy("user_id").agg(F.max(newest).alias("_best"))
+    return best.select("user_id", "_best.*").select(*columns)
 
 
 def catalogue_updates(parsed_songs: DataFrame) -> DataFrame:

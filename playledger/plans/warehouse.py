@@ -60,6 +60,27 @@ def run_path(root: str, run_id: str, table: str | None = None) -> str:
     return base if table is None else f"{base}/{table}"
 
 
+def new_run_id() -> str:
+    return f"{_stamp()}-{uuid.uuid4().hex[:8]}"
+
+
+def write_tables(root: str, run_id: str, tables: dict[str, DataFrame]) -> None:
+    """Write tables into a run's folder at the same time; the first failure is raised once all ended."""
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
+        df.write.mode("errorifexists").parquet(run_path(root, run_id, name))
+
+    with ThreadPoolExecutor(max_workers=max(len(tables), 1)) as pool:
+        for result in [pool.submit(write, item) for item in tables.items()]:
+            result.result()
+
+
+def publish(spark: SparkSession, root: str, run_id: str) -> None:
+    """Make a completely written run the latest one."""
+    _append_ledger(spark, f"{root}/{RUN_LEDGER}", {"run_id": run_id, "published_at": _stamp()})
+
+
 def publish_run(
     spark: SparkSession,
     root: str,
@@ -74,23 +95,10 @@ def publish_run(
     load stops before the remaining tables are written.  If any write fails the
     exception propagates and the ledger is untouched, so the run is never visible.
     """
-    run_id = run_id or f"{_stamp()}-{uuid.uuid4().hex[:8]}"
-
-    def write(item: tuple[str, DataFrame]) -> None:
-        name, df = item
-        df.write.mode("errorifexists").parquet(run_path(root, run_id, name))
-
-    first = [(n, df) for n, df in star.items() if n in checked_first]
-    rest = [(n, df) for n, df in star.items() if n not in checked_first]
-    # Within each phase the tables are independent jobs; submitting them together
-    # keeps every executor busy.  A failure is raised once its phase ends.
-    for phase in (first, rest):
-        if not phase:
-            continue
-        with ThreadPoolExecutor(max_workers=len(phase)) as pool:
-            for result in [pool.submit(write, item) for item in phase]:
-                result.result()
-    _append_ledger(spark, f"{root}/{RUN_LEDGER}", {"run_id": run_id, "published_at": _stamp()})
+    run_id = run_id or new_run_id()
+    write_tables(root, run_id, {n: df for n, df in star.items() if n in checked_first})
+    write_tables(root, run_id, {n: df for n, df in star.items() if n not in checked_first})
+    publish(spark, root, run_id)
     return run_id
 
 
@@ -117,14 +125,25 @@ def row_counts(spark: SparkSession, root: str, run_id: str, names: list[str]) ->
 
 def write_report(spark: SparkSession, root: str, report: DataFrame, run_id: str | None = None) -> str:
     """Save a report as gzip Parquet and make it the current report atomically."""
-    report_id = f"{_stamp()}-{uuid.uuid4().hex[:8]}"
+    report_id = save_report(root, report)
+    announce_report(spark, root, report_id, run_id)
+    return report_id
+
+
+def save_report(root: str, report: DataFrame) -> str:
+    """Write a report as gzip Parquet without making it the current one."""
+    report_id = new_run_id()
     report.write.mode("errorifexists").option("compression", "gzip").parquet(f"{root}/reports/{report_id}")
+    return report_id
+
+
+def announce_report(spark: SparkSession, root: str, report_id: str, run_id: str | None = None) -> None:
+    """Make a saved report the current one."""
     _append_ledger(
         spark,
         f"{root}/{REPORT_LEDGER}",
         {"report_id": report_id, "run_id": run_id or "", "published_at": _stamp()},
     )
-    return report_id
 
 
 def read_report(spark: SparkSession, root: str) -> DataFrame:
@@ -173,6 +192,19 @@ def reset_tables(spark: SparkSession, root: str, names: list[str] | None = None)
     return publish_run(spark, root, empty)
 
 
+def reset_report(spark: SparkSession, root: str) -> DataFrame:
+    """Reset all tables and tell, per table, its rows before (null if it didn't exist), its rows now and its columns."""
+    old = latest_run(spark, root)
+    held = {n: try_read_parquet(spark, run_path(root, old, n)) if old else None for n in ALL_TABLES}
+    before = {n: None if df is None else df.count() for n, df in held.items()}
+    new = reset_tables(spark, root)
+    rows = []
+    for name in ALL_TABLES:
+        now = read_run_table(spark, root, new, name)
+        rows.append((name, before[name], now.count(), len(now.columns)))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, row_count bigint, column_count int")
+
+
 def conform_to_schema(df: DataFrame, schema: StructType, columns: list[str] | None = None) -> DataFrame:
     """Bind ``df``'s columns to ``schema`` and cast them, failing on a value that cannot convert.
 

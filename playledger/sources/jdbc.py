@@ -8,6 +8,8 @@ slice is a filtered scan whose predicate reaches the file reader.
 
 from __future__ import annotations
 
+import math
+
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +30,11 @@ def range_predicates(column: str, lower, upper, n: int) -> list[str]:
     """
     if lower is None or upper is None or n <= 1 or upper <= lower:
         return ["1 = 1"]
-    n = min(n, int(upper - lower)) if isinstance(lower, int) else n
+    n = min(n, int(upper - lower) + 1) if isinstance(lower, int) else n
     stride = (upper - lower) / n
     cuts = [lower + stride * i for i in range(1, n)]
     if isinstance(lower, int):
-        cuts = sorted({int(round(c)) for c in cuts})
+        cuts = sorted({math.ceil(c) for c in cuts})
     preds = [f"{column} < {_literal(cuts[0])} OR {column} IS NULL"]
     for lo, hi in zip(cuts, cuts[1:]):
         preds.append(f"{column} >= {_literal(lo)} AND {column} < {_literal(hi)}")

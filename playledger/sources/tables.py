@@ -26,5 +26,9 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_files")
 
 
+def clean_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "clean_files")
+
+
 def songplay_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "songplay_history")

@@ -26,6 +26,8 @@ from playledger.sources.landed import EVENT_PREFIX, event_file_lines, parse_even
 
 # Ids of streamed facts: batch id in the high bits, a dense row number below.
 _ROW_BITS = 40
+# Files that one micro-batch of a stored table reads at most; the next batch goes on from there.
+FILES_PER_TRIGGER = 256
 
 
 def read_table_stream(
@@ -38,6 +40,18 @@ def read_table_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """A stored Parquet table as a stream, whether it is a folder of part files or a single file.
+
+    A single file can't be streamed by its own path, so its folder is, limited to its name.
+    """
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rpartition("/")[2] == name:
+        return read_table_stream(spark, folder, schema, name, max_files_per_trigger)
+    return read_table_stream(spark, path, schema, "*.parquet", max_files_per_trigger)
+
+
 def event_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -132,10 +146,16 @@ def read_daily_active_users(spark: SparkSession, out: str) -> DataFrame:
 # --- hourly plays with a watermark ----------------------------------------------
 
 def hourly_plays_stream(events: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Plays per UTC hour window; rows later than the watermark are dropped."""
+    """Plays per UTC hour window; rows later than the watermark are dropped.
+
+    Plays dated more than a day ahead of the clock are left out: one of them would move
+    the watermark past everything that still arrives.
+    """
+    ahead = F.current_timestamp() + F.expr("interval 1 day")
     return (
         filter_plays(events).where(F.col("ts").isNotNull())
         .withColumn("event_time", F.timestamp_millis(F.col("ts")))
+        .where(F.col("event_time") <= ahead)
         .withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("plays"))
