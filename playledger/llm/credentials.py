@@ -32,7 +32,7 @@ CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{12,}")
 DIGIT, LETTER = re.compile(rb"[0-9]"), re.compile(rb"[A-Za-z]")
 
 SPAN = "struct<kind:string,start:int,end:int,secret_start:int,secret:string>"
-ONE_WORD_IN = 64
+ONE_WORD_IN = 16
 
 
 def base_spans(text: str) -> list[tuple[str, int, int, int]]:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.texts import TextFunction, map_texts
+from playledger.operators.joins import fits_broadcast
 from playledger.session import checkpointed
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -126,12 +127,14 @@ def covariance_estimates(rows: DataFrame, share: float = 0.75, tolerance: float
             *[(1 / width(i, list(TRAITS.values())[i]) ** 2 if i == j else F.lit(0.0)).alias(f"p{i}_{j}") for i, j in PAIRS],
         )
     )
+    # With few pools, every task gets all estimates, and a large pool's rows stay where they are.
+    side = F.broadcast if fits_broadcast(estimate) else lambda df: df
     while True:
-        measured = rows.join(estimate, "pool").withColumn("d", _distance())
+        measured = rows.join(side(estimate), "pool").withColumn("d", _distance())
         cut = measured.groupBy("pool").agg(F.percentile_approx("d", share, 1000).alias("cut"))
         off = [F.col(t) - F.col(f"m{i}") for i, t in enumerate(TRAITS)]
         sums = (
-            measured.join(cut, "pool")
+            measured.join(side(cut), "pool")
             .where(F.col("d") <= F.col("cut"))
             .groupBy("pool")
             .agg(
@@ -163,11 +166,12 @@ def judge_quality(docs: DataFrame, farthest: float = 200.0, least: int = 100) ->
     rows = checkpointed(measure(docs.select("doc_id", "lang", "source", "text"), ["doc_id", "lang", "source"]).withColumn("base_failed", failed))
     passing = checkpointed(_pools(rows.where(~F.col("base_failed")), least))
     enough = passing.groupBy("pool").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select("pool")
-    estimate = covariance_estimates(passing.join(enough, "pool"))
-    measured = passing.join(estimate, "pool", "left").withColumn("d", _distance())
+    estimate = covariance_estimates(passing.join(enough, "pool", "left_semi"))
+    side = F.broadcast if fits_broadcast(estimate) else lambda df: df
+    measured = passing.join(side(estimate), "pool", "left").withColumn("d", _distance())
     middle = measured.groupBy("pool").agg(F.percentile_approx("d", 0.5, 1000).alias("middle"))
     scaled = F.col("d") * CHI_SQUARE_MEDIAN / F.greatest("middle", F.lit(1.0))
-    judged = measured.join(middle, "pool").withColumn("distance", scaled)
+    judged = measured.join(side(middle), "pool").withColumn("distance", scaled)
     shown = ["doc_id", *COUNTS, "base_failed", "distance"]
     return (
         judged.select(*shown)
