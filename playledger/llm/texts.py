@@ -72,7 +72,7 @@ def map_texts(docs: DataFrame, make: Callable[[], TextFunction], new: str, keep:
 class WordMemory(dict):
     """Values worked out once per word; all are forgotten when ``most`` are held."""
 
-    def __init__(self, find: Callable[[bytes], Any], most: int = 400_000):
+    def __init__(self, find: Callable[[bytes], Any], most: int = 200_000):
         super().__init__()
         self.find, self.most = find, most
 
