@@ -200,3 +200,14 @@ def test_reads_landed_files_recursively_from_storage(spark, scratch):
     assert sorted(r.path for r in files.collect()) == sorted(tree)
     assert landed.stage_event_logs(files).count() == 3
     assert landed.stage_song_files(files).count() == 2
+
+
+def test_nested_keys_play_no_part(spark):
+    """Made-up lines and a song file whose extra keys hold declared names."""
+    event = '{"meta":{"ts":1.5,"status":"x"},"ts":1,"list":[{"itemInSession":2.5}],"itemInSession":3}'
+    song = '{"extra":{"year":1.5,"artist_latitude":1.25},"song_id":"S","title":"T","artist_id":"A","year":2000,"artist_latitude":43.500}'
+    files = spark.createDataFrame(
+        [("log_data/a.json", None, event), ("song_data/b.json", None, song)], "path string, landed_at timestamp, content string"
+    )
+    assert landed.stage_event_logs(files).select("ts", "itemInSession").first() == (1, 3)
+    assert landed.stage_song_files(files).select("year", "artist_latitude").first() == (2000, "43.500")
