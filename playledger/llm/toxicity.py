@@ -27,7 +27,7 @@ from playledger.llm.texts import SLICE_ROWS, TextFunction, WordMemory, map_texts
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¡": "i"}
 # Costs in nats: a letter left out of a repetition, a sign read as a letter, a gap left out, such a sign left out or left as it is.
-REPEATED, DISGUISED, GAP, DROPPED = 0.5, 1.5, 0.3, 4.0
+REPEATED, DISGUISED, GAP, DROPPED = 0.5, 1.5, 0.3, 8.0
 
 EDGE, OTHER = 0, 27  # symbol numbers: word edge, a to z, any other letter
 SYMBOLS = 28
