@@ -3,23 +3,25 @@
 A word stands for itself and for the character n-grams inside it, each hashed to a row
 of a table of vectors.  A text is the average of all of these; a softmax on top gives the
 label.  Vectors and softmax are learned together by stochastic gradient descent.  As the
-output is linear in the average, scoring needs one number per word.
+output is linear in the average, scoring needs one number per row.  Hashing works on all
+characters of a text at once, so that its cost does not depend on how many different
+words there are.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
-from operator import eq
-from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from playledger.llm.texts import TextFunction, WordMemory, map_texts
+from playledger.llm.texts import map_texts
 
-#: Stands before a word that repeats the one before it, as the word pair's n-gram.
-AGAIN = b"\n"
+SPACE = 32
+#: Row of the vector table for a word that repeats the one before it.
+AGAIN = 0
+# Odd multipliers that spread the bits of a hash.
+STEP, SPREAD, WORD_SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1), np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -33,41 +35,45 @@ class Settings:
     seed: int = 11
 
 
-def word_parts(word: bytes, settings: Settings) -> list[int]:
-    """Rows of the vector table for a word: its own and those of its character n-grams."""
-    if word == AGAIN:
-        return [crc32(word) % settings.buckets]
-    text = f"<{word.decode('utf-8', 'replace')}>"
-    grams = {text[i : i + n] for n in range(settings.shortest, settings.longest + 1) for i in range(len(text) - n + 1)}
-    return [crc32(g.encode("utf-8", "replace")) % settings.buckets for g in (text, *sorted(grams - {text}))]
+def text_parts(text: bytes, settings: Settings) -> np.ndarray:
+    """Rows of the vector table for every word of a text and for the character n-grams of each.
 
-
-def repeats(words: list[bytes]) -> int:
-    return sum(map(eq, words, words[1:]))
+    N-grams take in the edges of a word, so those at its start and end differ from inner ones.
+    """
+    chars = np.frombuffer(f" {text.decode('utf-8', 'replace')} ".encode("utf-32-le"), "<u4").copy()
+    space = (chars == SPACE) | ((chars >= 9) & (chars <= 13))
+    chars[space] = SPACE
+    starts = np.flatnonzero(space[:-1] & ~space[1:])
+    if not len(starts):
+        return np.empty(0, np.int64)
+    row = lambda mixed: (mixed >> 12) % settings.buckets
+    found, grams = [], chars[:-1] * STEP + chars[1:]
+    for n in range(3, settings.longest + 1):
+        grams = grams[: len(chars) - n + 1] * STEP + chars[n - 1 :]
+        inside = ~space[1:-1] if n == 3 else inside[:-1] & ~space[n - 2 : -1]
+        mixed = grams * SPREAD
+        if n == 3:
+            # The three-character n-grams of a word, added up, tell it from others.
+            words = np.add.reduceat(np.where(inside, mixed, 0), starts, dtype=np.uint64) * WORD_SPREAD
+            found += [row(words >> 20), np.full(np.count_nonzero(words[1:] == words[:-1]), AGAIN)]
+        if n >= settings.shortest:
+            found.append(row(mixed[inside]))
+    return np.concatenate(found).astype(np.int64)
 
 
 def part_shares(docs: DataFrame, keep: list[str], settings: Settings) -> DataFrame:
     """``keep`` columns, ``parts`` (rows of the vector table as 32-bit integers) and ``shares`` (32-bit floats that sum to 1)."""
 
-    def make() -> TextFunction:
-        parts = WordMemory(lambda w: word_parts(w, settings))
-
-        def of(texts: list[bytes]) -> dict:
-            rows, shares = [], []
-            for text in texts:
-                words = text.split()
-                counts: Counter[int] = Counter()
-                for word, n in [*Counter(words).items(), (AGAIN, repeats(words))]:
-                    for part in parts[word] if n else ():
-                        counts[part] += n
-                total = sum(counts.values()) or 1
-                rows.append(np.fromiter(counts.keys(), "<i4", len(counts)).tobytes())
-                shares.append((np.fromiter(counts.values(), "<f4", len(counts)) / np.float32(total)).tobytes())
-            return {"parts": rows, "shares": shares}
-
-        return of
+    def of(texts: list[bytes]) -> dict:
+        rows, shares = [], []
+        for text in texts:
+            counts = np.bincount(text_parts(text, settings), minlength=settings.buckets)
+            used = np.flatnonzero(counts)
+            rows.append(used.astype("<i4").tobytes())
+            shares.append((counts[used] / max(counts.sum(), 1)).astype("<f4").tobytes())
+        return {"parts": rows, "shares": shares}
 
-    return map_texts(docs, make, "parts binary, shares binary", keep)
+    return map_texts(docs, lambda: of, "parts binary, shares binary", keep)
 
 
 @dataclass
@@ -118,21 +124,9 @@ def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     Null and empty texts have nothing to average and get the score of the bias alone.
     """
 
-    def make() -> TextFunction:
-        def weigh(word: bytes) -> complex:
-            parts = word_parts(word, model.settings)
-            return complex(float(model.pull[parts].sum()), len(parts))  # a sum and a count that add up together
-
-        known = WordMemory(weigh)
-
-        def of(texts: list[bytes]) -> dict:
-            totals = []
-            for text in texts:
-                words = text.split()
-                totals.append(sum(map(known.__getitem__, words), 0j) + repeats(words) * known[AGAIN])
-            raw = np.array([t.real / max(t.imag, 1) for t in totals]) + model.bias
-            return {"score": 1 / (1 + np.exp(-np.clip(raw, -500, 500)))}
-
-        return of
+    def of(texts: list[bytes]) -> dict:
+        parts = [text_parts(text, model.settings) for text in texts]
+        raw = np.array([model.pull[p].sum() / max(len(p), 1) for p in parts]) + model.bias
+        return {"score": 1 / (1 + np.exp(-np.clip(raw, -500, 500)))}
 
-    return map_texts(docs, make, "score double", keep)
+    return map_texts(docs, lambda: of, "score double", keep)
