@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.timeparts import utc_date, utc_hour, utc_weekday
-from playledger.operators.joins import BROADCAST_MAX_ROWS, catalogue_join, fits_broadcast
+from playledger.operators.joins import BROADCAST_MAX_ROWS, HOT_KEY_ROWS, catalogue_join, fits_broadcast
 from playledger.operators.sequences import with_neighbours
 from playledger.operators.star import (
     MATCH_KEYS,
@@ -153,7 +153,9 @@ def user_level_history(events: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame
     return linked.select("userId", "level", F.col("ts").alias("valid_from"), F.col("next_ts").alias("valid_to"))
 
 
-def churned_users(events: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def churned_users(
+    events: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Listeners with a cancellation confirmation, when it happened and plays before it."""
     churners = (
         events.where((F.col("page") == CANCEL_CONFIRMED) & (F.col("userId") != ""))
@@ -161,9 +163,8 @@ def churned_users(events: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROW
     )
     # Plays are first counted per (user, ts) so repeated rows collapse map-side.
     plays = filter_plays(events).groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("_n"))
-    side = F.broadcast(churners) if fits_broadcast(churners, broadcast_max_rows) else churners
     before = (
-        plays.join(side, "userId")
+        catalogue_join(plays, churners, ["userId"], broadcast_max_rows, hot_key_rows)
         .where(F.col("ts") < F.col("churn_ts"))
         .groupBy("userId").agg(F.sum("_n").cast("bigint").alias("plays_before"))
     )

@@ -108,6 +108,11 @@ def test_churn_scores_holdout_users_only(spark):
     assert {r.userId for r in out if r.label == 1} == {u for u in churned if int(u) % 5 == 0}
 
 
+def test_churned_users_with_split_listeners(events):
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(activity.churned_users(events, broadcast_max_rows=0, hot_key_rows=50)) == rows(activity.churned_users(events))
+
+
 def test_segments_and_recommendations(spark):
     root = data_dir("sf0.01")
     events, songs = tables.listen_events(spark, root), tables.song_records(spark, root)
