@@ -95,3 +95,11 @@ def test_readings_of_disguised_words(spark, labelled_texts):
     assert reader.decode("z0nkh3ad") == "zonkhead"
     assert reader.decode("f l u b b e r").replace(" ", "") == "flubber"
     assert reader.word("Solder,".encode()) == "solder" and reader.word(b"123") == "123"
+
+
+def test_parts_of_a_text_are_those_of_its_words():
+    settings = subwords.Settings()
+    parts = lambda text: sorted(subwords.text_parts(text.encode(), settings).tolist())
+    assert parts("") == parts(" \n\t") == []
+    assert parts("  one\ttwo\n é") == sorted(parts("one") + parts("two") + parts("é"))
+    assert parts("one one") == sorted(2 * parts("one") + [subwords.AGAIN])
