@@ -196,3 +196,11 @@ def test_readiness_probe_false_when_absent_and_raises_on_corrupt_table(spark, sc
         fh.write("made-up bytes that are not Parquet")
     with pytest.raises(Exception):
         checks.facts_ready(spark, f"{scratch}/broken").collect()
+
+
+def test_ingest_of_clean_files_leaves_an_empty_quarantine(spark, scratch):
+    files = tables.clean_files(spark, data_dir("sf0.001"))
+    ingest.ingest_pending(spark, files, scratch)
+    bad = ingest.committed_rows(spark, scratch, "quarantine")
+    assert bad.columns == ["path", "line_no", "line", "reason"] and bad.count() == 0
+    assert ingest.committed_rows(spark, scratch).count() > 0
