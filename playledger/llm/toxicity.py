@@ -78,7 +78,8 @@ class Restorer:
         """Viterbi search over the readings of ``span``; gaps that remain are spaces."""
         costs = self.costs
         number = lambda c: ord(c) - 96 if "a" <= c <= "z" else OTHER
-        best = {(EDGE, EDGE): (0.0, "")}
+        # Readings share their beginnings, as (all before, last letter), so that long spans stay cheap.
+        best: dict = {(EDGE, EDGE): (0.0, ())}
         before = ""
         for c in span + " ":
             if c.isalpha():
@@ -91,10 +92,14 @@ class Restorer:
                 for shown, s, price in ways:
                     state, new = ((a, b), cost + price) if s is None else ((b, s), cost + price + costs[a][b][s])
                     if state not in after or new < after[state][0]:
-                        after[state] = (new, text + shown)
+                        after[state] = (new, (text, shown) if shown else text)
             best, before = after, c
-        ended = [way for (_, last), way in best.items() if last == EDGE]
-        return " ".join(min(ended)[1].split())
+        _, text = min((way for (_, last), way in best.items() if last == EDGE), key=lambda way: way[0])
+        letters = []
+        while text:
+            text, shown = text
+            letters.append(shown)
+        return " ".join("".join(reversed(letters)).split())
 
     def word(self, word: bytes) -> str:
         """A word in lower case without marks at its ends, restored where it looks disguised."""
@@ -102,13 +107,13 @@ class Restorer:
         if text.isalpha() and not SUSPECT.search(text):
             return text
         text = DECORATED.sub("", text).strip(EDGES)
-        return self.decode(text) if len(text) <= 64 and SUSPECT.search(text) else text
+        return self.decode(text) if SUSPECT.search(text) else text
 
     def spaced(self, words: list[bytes]) -> list[str]:
         """Readings of runs of three or more single characters, at least three of them different."""
         short = bytes(len(w) == 1 for w in words)
         runs = [b" ".join(words[m.start() : m.end()]).decode("latin-1").lower() for m in re.finditer(rb"\x01{3,}", short)]
-        return [self.decode(run[i : i + 256]) for run in runs if len(set(run)) > 3 for i in range(0, len(run), 256)]
+        return [self.decode(run) for run in runs if len(set(run)) > 3]
 
 
 def beginnings(restored: str) -> set[str]:

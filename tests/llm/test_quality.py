@@ -94,6 +94,8 @@ def test_readings_of_disguised_words(spark, labelled_texts):
     reader = toxicity.Restorer(toxicity.letter_costs(labelled_texts[0]))
     assert reader.decode("z0nkh3ad") == "zonkhead"
     assert reader.decode("f l u b b e r").replace(" ", "") == "flubber"
+    assert reader.word(b"zzo" + b"n" * 5000 + b"khead") == "zonkhead"
+    assert reader.spaced(b"f l u b b e r".split() * 100)[0].replace(" ", "") == "flubber" * 100
     assert reader.word("Solder,".encode()) == "solder" and reader.word(b"123") == "123"
 
 
