@@ -265,6 +265,11 @@ def page_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     return activity.page_transition_counts(_events(spark, root))
 
 
+def skip_rate_by_song(spark: SparkSession, root: str) -> DataFrame:
+    """How often listeners leave each catalogue song before half of it has played."""
+    return activity.skip_rate_by_song(_events(spark, root), _catalogue(spark, root))
+
+
 def user_level_history(spark: SparkSession, root: str) -> DataFrame:
     """Each listener's free and paid periods with validity times."""
     return activity.user_level_history(_events(spark, root))

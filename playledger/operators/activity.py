@@ -134,6 +134,27 @@ def page_transition_counts(events: DataFrame, block: int = POSITION_BLOCK) -> Da
     ).agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def skip_rate_by_song(events: DataFrame, catalogue: DataFrame, share: float = 0.5, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Per song id: plays, those left before ``share`` of the song had played, and their rate.
+
+    A play lasts until the next greater ts of a play in its session; the last plays of a
+    session, and those without ts, say nothing and are left out.  Next plays are found
+    within hour buckets, and plays are counted per match key before the catalogue join.
+    """
+    plays = play_keys(filter_plays(events)).where(F.col("ts").isNotNull())
+    # As a struct, a session without an id is a session too.
+    session = F.struct("userId", "session_id").alias("session")
+    counted = plays.groupBy(session, "ts", *MATCH_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    moments = counted.groupBy("session", "ts").agg(F.collect_list(F.struct(*MATCH_KEYS, "n")).alias("played"))
+    linked = with_neighbours(moments, ["session"], F.floor(F.col("ts") / F.lit(bucket_ms)), [F.col("ts")], ["ts"])
+    heard = linked.where("_has_next").select((F.col("next_ts") - F.col("ts")).alias("heard_ms"), F.inline("played"))
+    left = F.col("heard_ms") < F.col("_k_secs") * 1000 * F.lit(share)
+    per_key = heard.groupBy(*MATCH_KEYS).agg(F.sum("n").alias("plays"), F.sum(F.when(left, F.col("n")).otherwise(0)).alias("skipped"))
+    songs = catalogue_keys(catalogue).select(*MATCH_KEYS, "song_id").distinct()
+    per_song = catalogue_join(per_key, songs, MATCH_KEYS).groupBy("song_id").agg(F.sum("plays").alias("plays"), F.sum("skipped").alias("skipped"))
+    return per_song.withColumn("skip_rate", F.col("skipped") / F.col("plays"))
+
+
 def user_level_history(events: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Each listener's maximal runs of one level, with validity from/to times.
 
@@ -480,3 +501,22 @@ SESSION_LENGTH_DISTRIBUTION_SQL = f"""
 SELECT plays, count(*) AS sessions, avg(duration_ms) AS avg_duration_ms
 FROM ({SESSION_SUMMARY_SQL}) s GROUP BY plays
 """
+
+SKIP_RATE_BY_SONG_SQL = """
+WITH plays AS (
+    SELECT userId, session_id, ts, song, artist, trunc(CAST(length AS DECIMAL(18,5))) AS secs
+    FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL
+), moments AS (
+    SELECT *, lead(ts) OVER (PARTITION BY userId, session_id ORDER BY ts) AS next_ts
+    FROM (SELECT DISTINCT userId, session_id, ts FROM plays) m
+), songs AS (
+    SELECT DISTINCT song_id, title, artist_name, trunc(CAST(duration AS DECIMAL(18,5))) AS secs FROM song_records
+)
+SELECT song_id, count(*) AS plays, count(*) FILTER (next_ts - p.ts < 500 * p.secs) AS skipped,
+       count(*) FILTER (next_ts - p.ts < 500 * p.secs) / count(*) AS skip_rate
+FROM plays p
+JOIN moments m ON m.userId IS NOT DISTINCT FROM p.userId AND m.session_id IS NOT DISTINCT FROM p.session_id AND m.ts = p.ts
+JOIN songs s ON s.title = p.song AND s.artist_name = p.artist AND s.secs = p.secs
+WHERE next_ts IS NOT NULL
+GROUP BY song_id
+"""

@@ -54,6 +54,7 @@ CASES = {
     "unmatched_plays_audit": (jobs.unmatched_plays_audit, activity.UNMATCHED_PLAYS_AUDIT_SQL, ()),
     "top_artists_by_plays": (jobs.top_artists_by_plays, activity.TOP_ARTISTS_BY_PLAYS_SQL, ()),
     "page_transition_counts": (jobs.page_transition_counts, activity.PAGE_TRANSITION_COUNTS_SQL, ()),
+    "skip_rate_by_song": (jobs.skip_rate_by_song, activity.SKIP_RATE_BY_SONG_SQL, ()),
     "user_level_history": (jobs.user_level_history, activity.USER_LEVEL_HISTORY_SQL, ()),
     "churned_users": (jobs.churned_users, activity.CHURNED_USERS_SQL, ()),
     "history_plays_per_week": (jobs.history_plays_per_week, activity.HISTORY_PLAYS_PER_WEEK_SQL, ()),
