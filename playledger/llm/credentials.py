@@ -3,33 +3,37 @@
 Patterns know a secret by what stands around it or by a fixed beginning.  The strings
 they find are labelled examples of credential formats.  For each kind a probabilistic
 automaton is inferred from them: their prefix tree, in which states that continue alike,
-within the bounds of chance, become one.  Another automaton learns ordinary long words.
-Every other string that could be a credential is then scored by how much likelier a
-format makes it than ordinary words do.
+within the bounds of chance, become one.  Others learn ordinary words and numbers.
+Every other string of eight characters or more is then scored by how much likelier a
+format makes it than they do.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from functools import reduce
 from zlib import crc32
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.texts import TextFunction, free_name, map_texts
+from playledger.llm.texts import TextFunction, WordMemory, free_name, map_texts
 from playledger.session import checkpointed
 
 #: In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
-ASSIGN_HINTS = (b"passw", b"secret", b"token", b"api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# What a credential without a known mark may look like; it must hold letters and digits.
-CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{12,}")
-DIGIT, LETTER = re.compile(rb"[0-9]"), re.compile(rb"[A-Za-z]")
+# What a credential without a known mark may look like, and the signs that join it to its neighbours.
+LEAST_LENGTH = 8
+STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
+JOINTS = "+/_=-"
+DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 
 SPAN = "struct<kind:string,start:int,end:int,secret_start:int,secret:string>"
 ONE_WORD_IN = 16
@@ -42,27 +46,38 @@ def base_spans(text: str) -> list[tuple[str, int, int, int]]:
     return found + [("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
 
 
-def _spans(raw: bytes) -> list[dict]:
-    """Spans of one text by start; ``format`` marks candidates that no pattern covers, ``word`` a sample of plain long words."""
-    runs = list(CANDIDATE.finditer(raw))
-    low = raw.lower()
-    if not runs and not any(hint in low for hint in ASSIGN_HINTS):
-        return []
+def other_strings(text: str, found: list[tuple[str, int, int, int]]) -> Iterator[tuple[int, str]]:
+    """(start, string) of all that could be a credential outside the ``found`` spans, without signs that join it to one."""
+    starts, ends = {start for _, start, _, _ in found}, {end for _, _, end, _ in found}
+    if found:
+        parts, at = [], 0
+        for _, start, end, _ in sorted(found, key=lambda span: span[1]):
+            if end > at:
+                parts += [text[at:start], " " * (end - max(start, at))]
+                at = end
+        text = "".join([*parts, text[at:]])
+    for run in STRING.finditer(text):
+        start, string = run.start(), run[0]
+        if start in ends:
+            string = string.lstrip(JOINTS)
+            start = run.end() - len(string)
+        if run.end() in starts:
+            string = string.rstrip(JOINTS)
+        if len(string) >= LEAST_LENGTH:
+            yield start, string
+
+
+def _examples(raw: bytes) -> list[dict]:
+    """Kind and string of what the patterns find in one text, and of a sample of its ordinary words and numbers."""
     text = raw.decode("utf-8", "replace")
     found = base_spans(text)
-    covered = [(start, end) for _, start, end, _ in found]
-    spans = [{"kind": k, "start": a, "end": b, "secret_start": s, "secret": text[s:b]} for k, a, b, s in found]
-    at, seen = 0, 0
-    for run in runs:
-        word = run[0].decode()
-        mixed = DIGIT.search(run[0]) and LETTER.search(run[0])
-        if not mixed and crc32(run[0]) % ONE_WORD_IN:
-            continue
-        at += len(raw[seen : run.start()].decode("utf-8", "replace"))
-        seen = run.start()
-        if not any(a < at + len(word) and at < b for a, b in covered):
-            spans.append({"kind": "format" if mixed else "word", "start": at, "end": at + len(word), "secret_start": at, "secret": word})
-    return sorted(spans, key=lambda s: (s["start"], (*KINDS, "word").index(s["kind"])))
+    examples = {(kind, text[secret:end]) for kind, _, end, secret in found}
+    for string in {string for _, string in other_strings(text, found)}:
+        if crc32(string.encode()) % ONE_WORD_IN == 0:
+            letters = LETTER.search(string)
+            if not (letters and DIGIT.search(string)):
+                examples.add(("word" if letters else "number", string))
+    return [{"kind": kind, "secret": string} for kind, string in examples]
 
 
 @dataclass
@@ -82,6 +97,24 @@ class Automaton:
         return total + self.ends[state]
 
 
+@dataclass
+class Ordinary(Automaton):
+    """An automaton that also expects runs such as ``aaaa`` and ``1234``, which people type and random keys lack."""
+
+    #: Log probability of a character in states that never saw it, if others did.
+    elsewhere: dict[str, float] = field(default_factory=dict)
+    run: float = math.log(0.5)
+
+    def likelihood(self, text: str) -> float:
+        state, total, before = 0, 0.0, -2
+        for c in text:
+            cost, state = self.steps[state].get(c) or (self.elsewhere.get(c, self.unseen), state)
+            code = ord(c)
+            total += max(cost, self.run) if 0 <= code - before <= 1 else cost
+            before = code
+        return total + self.ends[state]
+
+
 def infer(examples: list[str], alpha: float = 0.01, few: int = 8) -> Automaton:
     """Merge the compatible states of the examples' prefix tree.
 
@@ -155,37 +188,64 @@ def infer(examples: list[str], alpha: float = 0.01, few: int = 8) -> Automaton:
     )
 
 
+def infer_ordinary(examples: list[str], share: float = 0.05) -> Ordinary:
+    """An automaton of ordinary strings, in which ``share`` of the characters may stand where no example has them."""
+    automaton, times = infer(examples), Counter("".join(examples))
+    return Ordinary(automaton.steps, automaton.ends, elsewhere={c: math.log(share * n / times.total()) for c, n in times.items()})
+
+
 @dataclass
 class Formats:
-    """Automata by kind of credential, and that of ordinary long words."""
+    """Automata by kind of credential, and those of ordinary words and of numbers, which have no letters."""
 
     kinds: list[Automaton]
-    words: Automaton | None
+    words: Ordinary | None
+    numbers: Ordinary | None
 
     def evidence(self, text: str) -> float:
-        """How much likelier, in nats, the best format makes a string than ordinary words do."""
-        if not self.kinds or self.words is None:
+        """How much likelier, in nats, the best format makes a string than ordinary ones of its sort do."""
+        ordinary = self.words if LETTER.search(text) else self.numbers
+        if not self.kinds or ordinary is None:
             return 0.0
-        return max(a.likelihood(text) for a in self.kinds) - self.words.likelihood(text)
+        # Words in capitals are as ordinary as others.
+        return max(a.likelihood(text) for a in self.kinds) - ordinary.likelihood(text.lower() if text.isupper() else text)
 
 
-def candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns and ``spans``: what the patterns find, what else could be a credential, and some plain long words."""
-    return map_texts(docs, lambda: lambda texts: {"spans": list(map(_spans, texts))}, f"spans array<{SPAN}>", keep)
-
-
-def learn_formats(found: DataFrame, per_kind: int = 1500, longest: int = 200) -> Formats:
-    """Infer formats from ``spans`` of ``found``: up to ``per_kind`` different strings of each kind, by the order of a hash.
+def learn_formats(docs: DataFrame, per_kind: int = 1500, longest: int = 200) -> Formats:
+    """Infer formats from the texts of ``docs``: up to ``per_kind`` different strings of each kind, by the order of a hash.
 
     Strings over ``longest`` characters are no examples.  A kind with fewer than ten gets no format.
+    Ordinary words and numbers are first taken from those found in three texts or more,
+    because a credential without a digit seldom is.
     """
-    spans = found.select(F.inline("spans")).where((F.col("kind") != "format") & (F.length("secret") <= longest)).select("kind", "secret").distinct()
-    pick = lambda kind: spans.where(F.col("kind") == kind).orderBy(F.xxhash64("secret"), "secret").limit(per_kind)
+    found = map_texts(docs, lambda: lambda texts: {"examples": list(map(_examples, texts))}, "examples array<struct<kind:string,secret:string>>", [])
+    strings = checkpointed(
+        found.select(F.inline("examples")).where(F.length("secret") <= longest).groupBy("kind", "secret").agg(F.count(F.lit(1)).alias("n"))
+    )
+    often = F.when(F.col("kind").isin("word", "number"), F.least("n", F.lit(3))).otherwise(0)
+    pick = lambda kind: strings.where(F.col("kind") == kind).orderBy(often.desc(), F.xxhash64("secret"), "secret").limit(per_kind)
     examples: dict[str, list[str]] = {}
-    for row in pick("assign").unionByName(pick("access")).unionByName(pick("hex")).unionByName(pick("word")).collect():
+    for row in reduce(DataFrame.unionByName, map(pick, ("assign", "access", "hex", "word", "number"))).collect():
         examples.setdefault(row["kind"], []).append(row["secret"])
-    made = {kind: infer(sorted(strings)) for kind, strings in sorted(examples.items()) if len(strings) >= 10}
-    return Formats([a for kind, a in made.items() if kind != "word"], made.get("word"))
+    enough = {kind: sorted(found) for kind, found in sorted(examples.items()) if len(found) >= 10}
+    words, numbers = (infer_ordinary(enough.pop(kind)) if kind in enough else None for kind in ("word", "number"))
+    return Formats(list(map(infer, enough.values())), words, numbers)
+
+
+def span_finder(formats: Formats, least: float) -> Callable[[str], list[dict]]:
+    """A function that lists the secrets of a text by start: what patterns find, and what has ``least`` nats of evidence."""
+    known = WordMemory(formats.evidence, 100_000)
+
+    def find(text: str) -> list[dict]:
+        found = base_spans(text)
+        likely = []
+        for start, string in other_strings(text, found) if formats.kinds else ():
+            if (known[string] if len(string) <= 100 else formats.evidence(string)) >= least:
+                likely.append(("format", start, start + len(string), start))
+        spans = sorted(found + likely, key=lambda s: (s[1], KINDS.index(s[0])))
+        return [{"kind": k, "start": a, "end": b, "secret_start": s, "secret": text[s:b]} for k, a, b, s in spans]
+
+    return find
 
 
 def find_secrets(docs: DataFrame, keep: list[str], least: float = 25.0) -> DataFrame:
@@ -193,29 +253,15 @@ def find_secrets(docs: DataFrame, keep: list[str], least: float = 25.0) -> DataF
 
     Positions count code points; the end is exclusive.  Strings that no pattern covers are
     of kind ``format`` and are listed with at least ``least`` nats of evidence.  Null and
-    empty texts have none.  The texts are read once; what could be a secret is written to
-    the shared folder, and both learning and scoring start from there.
+    empty texts have none.  The texts are read once to learn the formats and once to be searched.
     """
-    found = checkpointed(candidates(docs, keep))
-    formats = learn_formats(found)
-
-    @F.udf("array<double>")
-    def evidence(secrets):
-        return [formats.evidence(s) for s in secrets]
-
-    unsure = F.filter("spans", lambda s: s["kind"] == "format")
-    sure = F.filter("spans", lambda s: ~s["kind"].isin("format", "word"))
-    some = found.where(F.size(unsure) > 0).withColumn("_scores", evidence(F.transform(unsure, lambda s: s["secret"])))
-    likely = F.filter(F.arrays_zip(unsure.alias("span"), F.col("_scores").alias("score")), lambda x: x["score"] >= least)
-    order = lambda a, b: F.when(a["start"] != b["start"], F.signum(a["start"] - b["start"]).cast("int")).otherwise(
-        F.signum(_place(a) - _place(b)).cast("int")
-    )
-    spans = F.array_sort(F.concat(sure, F.transform(likely, lambda x: x["span"])), order)
-    return some.select(*keep, spans.alias("spans")).unionByName(found.where(F.size(unsure) == 0).select(*keep, sure.alias("spans")))
+    formats = learn_formats(docs)
 
+    def make() -> TextFunction:
+        find = span_finder(formats, least)
+        return lambda texts: {"spans": [find(t.decode("utf-8", "replace")) for t in texts]}
 
-def _place(span: Column) -> Column:
-    return F.array_position(F.array(*map(F.lit, KINDS)), span["kind"])
+    return map_texts(docs, make, f"spans array<{SPAN}>", keep)
 
 
 def redact(text: str, spans: list[tuple[int, int]], mark: str = "[secret]") -> str:
@@ -233,13 +279,15 @@ def redact_secrets(docs: DataFrame, least: float = 25.0) -> DataFrame:
 
     The texts are read once to learn the formats and once to be rewritten.
     """
-    formats = learn_formats(checkpointed(candidates(docs, [])))
+    formats = learn_formats(docs)
 
     def make() -> TextFunction:
+        find = span_finder(formats, least)
+
         def clean(raw: bytes) -> bytes:
-            sure = lambda s: s["kind"] not in ("format", "word") or s["kind"] == "format" and formats.evidence(s["secret"]) >= least
-            spans = [(s["secret_start"], s["end"]) for s in _spans(raw) if sure(s)]
-            return redact(raw.decode("utf-8", "replace"), spans).encode() if spans else raw
+            text = raw.decode("utf-8", "replace")
+            spans = [(s["secret_start"], s["end"]) for s in find(text)]
+            return redact(text, spans).encode() if spans else raw
 
         return lambda texts: {new: list(map(clean, texts))}
 
