@@ -33,6 +33,7 @@ EDGE, OTHER = 0, 27  # symbol numbers: word edge, a to z, any other letter
 SYMBOLS = 28
 EDGES = """.,;:?!"'()[]{}<>%&#*=/\\|_~^`-"""
 SUSPECT = re.compile(r"[^\W\d_][^\w\s]+[^\W\d_]|[^\W\d_]_+[^\W\d_]|[\d@$!|+(€£¡][^\W\d_]|[^\W\d_][\d@$!|+(€£¡]|([^\W\d_])\1\1")
+DOUBLED = re.compile(r"([^\W\d_])\1")
 DECORATED = re.compile(r"([^\w\s])\1\1+$|^([^\w\s])\2\2+")
 
 
@@ -73,6 +74,8 @@ class Restorer:
 
     def __init__(self, costs: np.ndarray):
         self.costs = costs.tolist()
+        # The same word comes with many marks and capitals.
+        self.decoded = WordMemory(self.decode, 50_000)
 
     def decode(self, span: str) -> str:
         """Viterbi search over the readings of ``span``; gaps that remain are spaces."""
@@ -102,18 +105,36 @@ class Restorer:
         return " ".join("".join(reversed(letters)).split())
 
     def word(self, word: bytes) -> str:
-        """A word in lower case without marks at its ends, restored where it looks disguised."""
+        """Readings of a word in lower case, apart by spaces: without marks at its ends, and restored where it looks disguised.
+
+        A sign at an end may be a mark or stand for a letter, and a doubled letter may be meant or not; both are readings.
+        """
         text = word.decode("utf-8", "replace").lower()
         if text.isalpha() and not SUSPECT.search(text):
-            return text
-        text = DECORATED.sub("", text).strip(EDGES)
-        return self.decode(text) if SUSPECT.search(text) else text
+            return " ".join(dict.fromkeys([text, self.decoded[text]])) if DOUBLED.search(text) else text
+        core = DECORATED.sub("", text).strip(EDGES)
+        readings = [self.decoded[core] if SUSPECT.search(core) else core]
+        if DOUBLED.search(core):
+            readings.append(self.decoded[core])
+        if any(c.isalpha() for c in core):
+            before, _, after = text.partition(core)
+            for first in _letter_signs(before[::-1]):
+                for last in _letter_signs(after):
+                    if first or last:
+                        readings.append(self.decoded[first[::-1] + core + last])
+        return " ".join(dict.fromkeys(readings))
 
     def spaced(self, words: list[bytes]) -> list[str]:
-        """Readings of runs of three or more single characters, at least three of them different."""
-        short = bytes(len(w) == 1 for w in words)
-        runs = [b" ".join(words[m.start() : m.end()]).decode("latin-1").lower() for m in re.finditer(rb"\x01{3,}", short)]
-        return [self.decode(run) for run in runs if len(set(run)) > 3]
+        """Readings of runs of three or more single characters, at least two of them different."""
+        short = bytes(len(w) == 1 or len(w) < 5 and w[0] >= 0xC0 and len(w.decode("utf-8", "replace")) == 1 for w in words)
+        runs = [b" ".join(words[m.start() : m.end()]).decode("utf-8", "replace").lower() for m in re.finditer(rb"\x01{3,}", short)]
+        return [self.decode(run) for run in runs if len(set(run)) > 2]
+
+
+def _letter_signs(signs: str) -> set[str]:
+    """What of the ``signs`` beside a word, nearest first, may be letters of it: none, the nearest, or all up to one that can't be."""
+    n = next((i for i, c in enumerate(signs) if c not in LOOKS_LIKE), len(signs))
+    return {"", signs[: min(n, 1)], signs[:n]}
 
 
 def beginnings(restored: str) -> set[str]:

@@ -99,6 +99,17 @@ def test_readings_of_disguised_words(spark, labelled_texts):
     assert reader.word("Solder,".encode()) == "solder" and reader.word(b"123") == "123"
 
 
+def test_disguises_at_word_ends_in_short_runs_and_by_doubling(spark):
+    # Made-up texts, in which the words to be restored are ordinary ones.
+    texts = [(i, f"{prose(i, 60)} the idiot sat on an ass with a nazi and was blöd as an idiot is") for i in range(200)]
+    reader = toxicity.Restorer(toxicity.letter_costs(spark.createDataFrame(texts, "doc_id long, text string")))
+    readings = lambda word: reader.word(word.encode()).split()
+    assert all("idiot" in readings(w) for w in ("!diot", "|diot,", "(!diot)", "iidiot", "idiot!"))
+    assert "nazi" in readings("naz!") and readings("sat.") == ["sat"]
+    assert reader.spaced(b"on a s s on".split()) == ["ass"]
+    assert reader.spaced("so b l ö d is".encode().split()) == ["blöd"]
+
+
 def test_parts_of_a_text_are_those_of_its_words():
     settings = subwords.Settings()
     parts = lambda text: sorted(subwords.text_parts(text.encode(), settings).tolist())
