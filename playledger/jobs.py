@@ -426,8 +426,9 @@ def streaming_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 def streaming_hourly_plays_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Plays per UTC hour window from the stream, late rows beyond one hour dropped."""
     out, ckpt = _stream_dirs(spark, "stream_hourly_plays")
-    events = sjobs.table_stream(spark, tables.table_path(root, "listen_events"), LISTEN_EVENTS)
-    sjobs.run(sjobs.hourly_plays_stream(events), out, ckpt, "update")
+    events = tables.listen_events(spark, root).select("page", "ts")
+    step = lambda arrived: sjobs.run(sjobs.hourly_plays_stream(arrived), out, ckpt, "update")
+    sjobs.replay_by_time(events, new_work_dir(spark, "replayed_events"), step)
     return sjobs.read_hourly_plays(spark, out)
 
 

@@ -52,6 +52,28 @@ def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return read_table_stream(spark, path, schema, "*.parquet", max_files_per_trigger)
 
 
+def replay_by_time(
+    events: DataFrame, folder: str, step: Callable[[DataFrame], None], files_per_trigger: int = FILES_PER_TRIGGER
+) -> None:
+    """Let the rows of a stored table arrive in ``folder`` in order of ``ts``, and call ``step`` on the stream after each part.
+
+    Part files of a stored table are in no order of time, so a watermark would take most
+    of a large table for late.  The table is cut by time into as many parts as its files
+    need triggers; ``step`` runs the stream over what has arrived, from one checkpoint.
+    """
+    spark = events.sparkSession
+    n = max(1, -(-len(events.inputFiles()) // files_per_trigger))
+    bounds = events.agg(F.percentile_approx("ts", [i / n for i in range(1, n)], 10_000)).first()[0] if n > 1 else None
+    part = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("ts"))) if bounds else F.lit(0)
+    parts = events.where(F.col("ts").isNotNull()).withColumn("part", part)
+    parts.repartitionByRange("part", "ts").write.partitionBy("part").parquet(f"{folder}/parts")
+    for k in range(n):
+        rows = try_read_parquet(spark, f"{folder}/parts/part={k}")
+        if rows is not None:
+            rows.write.mode("append").parquet(f"{folder}/arrived")
+            step(read_table_stream(spark, f"{folder}/arrived", events.schema))
+
+
 def event_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -132,6 +132,19 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark, scratch):
     assert got == {base: 2, base + 4 * hour: 1, base + 5 * hour: 1}
 
 
+def test_hourly_counts_of_a_stored_table_over_several_triggers(spark, scratch):
+    # Made-up plays, one every ten minutes; the part files hold the latest first.
+    hour = 3_600_000
+    rows = spark.range(600).select(F.lit("NextSong").alias("page"), (F.lit(1_541_000_000_000) + (599 - F.col("id")) * 600_000).alias("ts"))
+    table, out = f"{scratch}/stored_plays", f"{scratch}/stored_hourly"
+    rows.repartitionByRange(6, F.desc("ts")).write.parquet(table)
+    step = lambda arrived: sjobs.run(sjobs.hourly_plays_stream(arrived), out, f"{scratch}/stored_ckpt", "update")
+    sjobs.replay_by_time(spark.read.parquet(table), f"{scratch}/replayed", step, files_per_trigger=2)
+    expected = {r.h * hour: r.n for r in rows.groupBy(F.floor(F.col("ts") / hour).alias("h")).agg(F.count("*").alias("n")).collect()}
+    assert {r.window_start_ms: r.plays for r in sjobs.read_hourly_plays(spark, out).collect()} == expected
+    assert spark.read.parquet(out).select("batch").distinct().count() >= 3
+
+
 def test_session_windows_with_watermark_emit_closed_sessions_once(spark, scratch):
     from playledger.schemas import LISTEN_EVENTS
 
