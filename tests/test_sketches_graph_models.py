@@ -119,7 +119,12 @@ def test_segments_and_recommendations(spark):
     seg = learning.listener_segments(events)
     users = events.where("userId <> '' AND ts IS NOT NULL").select("userId").distinct().count()
     assert seg.count() == users and seg.select("segment").distinct().count() <= 5
+    # A made-up listener whose only play is of no catalogue song.
+    stranger = events.where("page = 'NextSong'").limit(1).withColumn("userId", F.lit("999999")).withColumn("song", F.lit("no such song"))
+    events = events.unionByName(stranger)
     recs = learning.song_recommendations(events, songs)
+    listeners = events.where("userId <> ''").select("userId").distinct()
+    assert listeners.join(recs, "userId", "left_anti").count() == 0
     per_user = recs.groupBy("userId").agg(F.count("*").alias("n"), F.countDistinct("song_id").alias("d"))
     assert per_user.where("n != 10 OR d != 10").count() == 0
     assert recs.join(songs.select("song_id").distinct(), "song_id", "left_anti").count() == 0
