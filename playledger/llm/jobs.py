@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm import chat, credentials, mixing, outliers, pieces, simhash, subwords, token_counts, topk, toxicity
+from playledger.llm import alignment, chat, credentials, languages, mixing, outliers, pieces, simhash, subwords, token_counts, topk, toxicity
 from playledger.llm.labelled import fold, labelled_sample
 from playledger.sources.tables import read_table
 
-#: Labelled documents per label that a classifier learns from at most.
+#: Labelled documents per label or language that a classifier learns from at most.
 QUALITY_EXAMPLES = 2000
 TOXIC_EXAMPLES = 4000
+LANGUAGE_EXAMPLES = 400
 TOKEN_LIMIT = 2048
 
 
@@ -105,3 +106,17 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed the token limit."""
     counted = token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), ["doc_id"])
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    files = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_tokens(read_table(spark, root, "documents"), *files, ["doc_id"])
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the others; a fourth of the documents is held out."""
+    docs = read_table(spark, root, "documents")
+    model = languages.fit(docs, fold("doc_id", 4) != 2, LANGUAGE_EXAMPLES)
+    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
+    return languages.name_languages(docs, model, ["doc_id"]).withColumn("held_out", held_out).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
