@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.timeparts import calendar_parts, epoch_ms_to_timestamp as _to_ts
-from playledger.operators import activity, checks, graph, learning, reports, sketches, star
-from playledger.plans import daily, ingest, merge, warehouse
+from playledger.operators import activity, checks, graph, learning, overlaps, reports, similarity, sketches, star
+from playledger.plans import daily, erasure, ingest, merge, refresh, rollup, warehouse
 from playledger.session import new_work_dir
 from playledger.sources import landed, tables
 from playledger.sources.jdbc import scan_by_predicates, range_predicates, bound_predicates
@@ -213,8 +213,18 @@ def unmatched_plays_audit(spark: SparkSession, root: str) -> DataFrame:
     return activity.unmatched_plays_audit(_events(spark, root), _catalogue(spark, root))
 
 
+def link_misspelt_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The most similar song for plays whose spelling matches no catalogue record."""
+    return similarity.link_misspelt_plays(_events(spark, root), _catalogue(spark, root))
+
+
 # --- activity ----------------------------------------------------------------
 
+def simultaneous_listening(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners who play music in several sessions at the same moment, and for how long."""
+    return overlaps.simultaneous_listening(_events(spark, root))
+
+
 def plays_per_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
     """Plays per UTC hour of day."""
     return activity.plays_per_hour_of_day(_events(spark, root))
@@ -285,6 +295,15 @@ def artist_daily_plays(spark: SparkSession, root: str) -> DataFrame:
     return activity.artist_daily_plays(_events(spark, root), _catalogue(spark, root))
 
 
+def artist_daily_plays_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per artist and day as a stored table, brought up to date with the log's facts."""
+    work = new_work_dir(spark, "artist_daily_plays")
+    stored = tables.songplay_history(spark, root)
+    rollup.store_days(rollup.roll_up(stored), f"{work}/rollup")
+    fact_songplays(spark, root).write.parquet(f"{work}/new_facts")
+    return rollup.refresh_days(spark, f"{work}/rollup", stored, spark.read.parquet(f"{work}/new_facts"))
+
+
 def listener_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Listeners by week of first play and how many return each later week."""
     return activity.listener_retention_cohorts(_events(spark, root))
@@ -353,6 +372,18 @@ def incremental_log_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_pending(spark, tables.landed_files(spark, root), work, max_files=500)
 
 
+def refresh_star_incrementally(spark: SparkSession, root: str) -> DataFrame:
+    """Facts kept up to date as raw files land, in four runs from an empty warehouse."""
+    files = tables.landed_files(spark, root).unionByName(tables.clean_files(spark, root))
+    return refresh.refresh_star(spark, files, new_work_dir(spark, "refreshed_star"), runs=4)
+
+
+def erase_cancelled_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """What was removed of each listener who cancelled, from event log, facts and raw files."""
+    given = _events(spark, root), tables.songplay_history(spark, root), tables.landed_files(spark, root)
+    return erasure.erase_cancelled_listeners(spark, *given, new_work_dir(spark, "erasure"))[1]
+
+
 def upsert_song_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue with valid landed song files merged in by song id."""
     parsed = landed.parse_song_files(tables.landed_files(spark, root))
@@ -427,7 +458,7 @@ def streaming_hourly_plays_watermark(spark: SparkSession, root: str) -> DataFram
     """Plays per UTC hour window from the stream, late rows beyond one hour dropped."""
     out, ckpt = _stream_dirs(spark, "stream_hourly_plays")
     events = tables.listen_events(spark, root).select("page", "ts")
-    step = lambda arrived: sjobs.run(sjobs.hourly_plays_stream(arrived), out, ckpt, "update")
+    step = lambda arrived: sjobs.run(sjobs.hourly_plays_stream(arrived, ahead=None), out, ckpt, "update")
     sjobs.replay_by_time(events, new_work_dir(spark, "replayed_events"), step)
     return sjobs.read_hourly_plays(spark, out)
 

@@ -62,3 +62,19 @@ def with_neighbours(
         nxt.isNotNull().alias("_has_next"),
     )
     return out
+
+
+def with_running_total(df: DataFrame, keys: list[str], bucket: Column, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to and including each row, per key in the order of ``order``.
+
+    Rows of a key must differ in ``order``, and ``bucket`` must be monotone with it.  Sums
+    run within (key, bucket); one row per bucket carries the total of all earlier buckets.
+    """
+    base = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = base.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_sum")).select(
+        *keys, "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carried")
+    )
+    local = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = base.withColumn("_local", F.sum(value).over(local)).join(carried, [*keys, "_bucket"])
+    return summed.select(*df.columns, (F.col("_local") + F.col("_carried")).alias(name))

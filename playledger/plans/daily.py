@@ -47,8 +47,9 @@ def build_from_sources(
 ) -> tuple[str, DataFrame]:
     """Stage ``staging_events`` and ``staging_songs``, build the star tables from what was staged, and report.
 
-    Tables and report become visible after all of them are written.  A rejected file, a
-    bad user id or any other failure publishes nothing, so readers keep the previous run.
+    Tables and report become visible in one step after all of them are written.  A rejected
+    file, a bad user id or any other failure publishes nothing, so readers keep the previous
+    run and its report.
     Returns the run id and the published report.
     """
     run_id = warehouse.new_run_id()
@@ -56,8 +57,7 @@ def build_from_sources(
     events, catalogue = (warehouse.read_run_table(spark, root, run_id, n) for n in ("staging_events", "staging_songs"))
     warehouse.write_tables(root, run_id, star_tables(events, catalogue, mode))
     report_id = warehouse.save_report(root, run_report(spark, root, run_id))
-    warehouse.publish(spark, root, run_id)
-    warehouse.announce_report(spark, root, report_id, run_id)
+    warehouse.publish(spark, root, run_id, report_id)
     return run_id, warehouse.read_report(spark, root)
 
 
@@ -101,7 +101,7 @@ def daily_build_or_reuse_report(
     run_id, ready = facts_ready(spark, root)
     if force or not ready:
         return build_from_sources(spark, {"staging_events": events, "staging_songs": catalogue}, root, mode)
-    warehouse.write_report(spark, root, run_report(spark, root, run_id), run_id)
+    warehouse.write_report(spark, root, run_report(spark, root, run_id))
     return run_id, warehouse.read_report(spark, root)
 
 

@@ -3,9 +3,8 @@
 Layout under ``root``::
 
     runs/<run_id>/<table>/        one Parquet folder per star table
-    _published_runs/              ledger: one row per run, appended last
     reports/<report_id>/          gzip Parquet reports
-    _published_reports/           ledger: one row per report, appended last
+    _published/                   ledger: one row for what is published together, appended last
     report_history/run_id=<id>/   archived reports, one partition per run id
 
 A run or report becomes visible only when its ledger row is written, after all of
@@ -27,8 +26,7 @@ from pyspark.sql.types import StructType
 from playledger.operators.checks import try_read_parquet
 from playledger.schemas import ALL_TABLES
 
-RUN_LEDGER = "_published_runs"
-REPORT_LEDGER = "_published_reports"
+LEDGER = "_published"
 
 
 def _stamp() -> str:
@@ -51,7 +49,7 @@ def _latest(spark: SparkSession, path: str, id_col: str) -> dict | None:
     ledger = try_read_parquet(spark, path)
     if ledger is None:
         return None
-    rows = ledger.orderBy(F.col("published_at").desc(), F.col(id_col).desc()).limit(1).collect()
+    rows = ledger.where(F.col(id_col) != "").orderBy(F.col("published_at").desc(), F.col(id_col).desc()).limit(1).collect()
     return rows[0].asDict() if rows else None
 
 
@@ -76,9 +74,9 @@ def write_tables(root: str, run_id: str, tables: dict[str, DataFrame]) -> None:
             result.result()
 
 
-def publish(spark: SparkSession, root: str, run_id: str) -> None:
-    """Make a completely written run the latest one."""
-    _append_ledger(spark, f"{root}/{RUN_LEDGER}", {"run_id": run_id, "published_at": _stamp()})
+def publish(spark: SparkSession, root: str, run_id: str = "", report_id: str = "") -> None:
+    """Make a completely written run, a report, or both at the same moment the latest ones."""
+    _append_ledger(spark, f"{root}/{LEDGER}", {"run_id": run_id, "report_id": report_id, "published_at": _stamp()})
 
 
 def publish_run(
@@ -104,7 +102,7 @@ def publish_run(
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """The newest published run id, or None when nothing is published."""
-    row = _latest(spark, f"{root}/{RUN_LEDGER}", "run_id")
+    row = _latest(spark, f"{root}/{LEDGER}", "run_id")
     return row["run_id"] if row else None
 
 
@@ -123,10 +121,10 @@ def row_counts(spark: SparkSession, root: str, run_id: str, names: list[str]) ->
     return out
 
 
-def write_report(spark: SparkSession, root: str, report: DataFrame, run_id: str | None = None) -> str:
+def write_report(spark: SparkSession, root: str, report: DataFrame) -> str:
     """Save a report as gzip Parquet and make it the current report atomically."""
     report_id = save_report(root, report)
-    announce_report(spark, root, report_id, run_id)
+    publish(spark, root, report_id=report_id)
     return report_id
 
 
@@ -137,18 +135,9 @@ def save_report(root: str, report: DataFrame) -> str:
     return report_id
 
 
-def announce_report(spark: SparkSession, root: str, report_id: str, run_id: str | None = None) -> None:
-    """Make a saved report the current one."""
-    _append_ledger(
-        spark,
-        f"{root}/{REPORT_LEDGER}",
-        {"report_id": report_id, "run_id": run_id or "", "published_at": _stamp()},
-    )
-
-
 def read_report(spark: SparkSession, root: str) -> DataFrame:
     """The current report (the last one published)."""
-    row = _latest(spark, f"{root}/{REPORT_LEDGER}", "report_id")
+    row = _latest(spark, f"{root}/{LEDGER}", "report_id")
     if row is None:
         raise FileNotFoundError(f"no report has been published under {root}")
     return spark.read.parquet(f"{root}/reports/{row['report_id']}")

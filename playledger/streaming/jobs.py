@@ -167,17 +167,18 @@ def read_daily_active_users(spark: SparkSession, out: str) -> DataFrame:
 
 # --- hourly plays with a watermark ----------------------------------------------
 
-def hourly_plays_stream(events: DataFrame, watermark: str = "1 hour") -> DataFrame:
+def hourly_plays_stream(events: DataFrame, watermark: str = "1 hour", ahead: str | None = "1 day") -> DataFrame:
     """Plays per UTC hour window; rows later than the watermark are dropped.
 
-    Plays dated more than a day ahead of the clock are left out: one of them would move
-    the watermark past everything that still arrives.
+    Plays dated further ahead of the clock than ``ahead`` are left out: one of them would
+    move the watermark past everything that still arrives.  With None all plays count, as is
+    safe where rows arrive in order of time; the result then doesn't depend on the clock.
     """
-    ahead = F.current_timestamp() + F.expr("interval 1 day")
+    timed = filter_plays(events).where(F.col("ts").isNotNull()).withColumn("event_time", F.timestamp_millis(F.col("ts")))
+    if ahead is not None:
+        timed = timed.where(F.col("event_time") <= F.current_timestamp() + F.expr(f"interval {ahead}"))
     return (
-        filter_plays(events).where(F.col("ts").isNotNull())
-        .withColumn("event_time", F.timestamp_millis(F.col("ts")))
-        .where(F.col("event_time") <= ahead)
+        timed
         .withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("plays"))
@@ -216,12 +217,13 @@ def listening_sessions_stream(
         timed = timed.withWatermark("event_time", watermark)
     return (
         timed
-        .groupBy("userId", F.session_window("event_time", f"{gap_ms // 1000} seconds").alias("s"))
+        # Windows that touch are merged, so each ends a millisecond before the gap is reached.
+        .groupBy("userId", F.session_window("event_time", f"{gap_ms - 1} milliseconds").alias("s"))
         .agg(F.count(F.lit(1)).alias("plays"))
         .select(
             "userId",
             F.unix_millis(F.col("s.start")).alias("start_ts"),
-            F.unix_millis(F.col("s.end")).alias("end_ts"),
+            (F.unix_millis(F.col("s.end")) + 1).alias("end_ts"),
             "plays",
         )
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from playledger import jobs
-from playledger.operators import activity, checks, reports, star
-from playledger.plans import daily
+from playledger.operators import activity, checks, overlaps, reports, similarity, star
+from playledger.plans import daily, rollup
 from playledger.streaming import jobs as sjobs
 
 from .compare import assert_same_rows
@@ -63,6 +63,9 @@ CASES = {
     "weekday_hour_plays": (jobs.weekday_hour_plays, activity.WEEKDAY_HOUR_PLAYS_SQL, ()),
     "session_length_distribution": (jobs.session_length_distribution, activity.SESSION_LENGTH_DISTRIBUTION_SQL, ()),
     "upgrade_funnel_by_week": (jobs.upgrade_funnel_by_week, activity.UPGRADE_FUNNEL_BY_WEEK_SQL, ()),
+    "simultaneous_listening": (jobs.simultaneous_listening, overlaps.SIMULTANEOUS_LISTENING_SQL, ()),
+    "link_misspelt_plays": (jobs.link_misspelt_plays, similarity.LINK_MISSPELT_PLAYS_SQL, ()),
+    "artist_daily_plays_rollup": (jobs.artist_daily_plays_rollup, rollup.ARTIST_DAILY_PLAYS_ROLLUP_SQL, ()),
     "build_star_schema": (jobs.build_star_schema, daily.BUILD_STAR_SCHEMA_SQL, ()),
     "daily_build_or_reuse_report": (jobs.daily_build_or_reuse_report, daily.DAILY_BUILD_OR_REUSE_REPORT_SQL, ()),
     "streaming_plays_per_song": (jobs.streaming_plays_per_song, sjobs.PLAYS_PER_SONG_SQL, ()),

@@ -100,6 +100,21 @@ def test_session_windows_match_gap_rule(spark, events, scratch):
     assert sorted(tuple(r) for r in got.collect()) == want
 
 
+def test_sessions_end_at_the_exact_gap(spark, scratch):
+    # Made-up plays of three listeners, two each, a millisecond around the gap apart.
+    apart = {"a": 1_799_999, "b": 1_800_000, "c": 1_800_001}
+    rows = [("NextSong", user, 1_700_000_000_000 + after) for user, gap in apart.items() for after in (0, gap)]
+    spark.createDataFrame(rows, "page string, userId string, ts long").coalesce(1).write.parquet(f"{scratch}/plays")
+    stream = spark.readStream.schema("page string, userId string, ts long").parquet(f"{scratch}/plays")
+    sjobs.run(sjobs.listening_sessions_stream(stream), f"{scratch}/out", f"{scratch}/checkpoint", "complete")
+    found = sjobs.read_latest_batch(spark, f"{scratch}/out", "userId string, start_ts bigint, end_ts bigint, plays bigint")
+    first = 1_700_000_000_000
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", first, first + 1_799_999 + 1_800_000, 2),
+        *[(user, first + start, first + start + 1_800_000, 1) for user in "bc" for start in (0, apart[user])],
+    ]
+
+
 def test_hourly_counts_drop_rows_behind_the_watermark(spark, scratch):
     from playledger.schemas import LISTEN_EVENTS
 
@@ -136,9 +151,11 @@ def test_hourly_counts_of_a_stored_table_over_several_triggers(spark, scratch):
     # Made-up plays, one every ten minutes; the part files hold the latest first.
     hour = 3_600_000
     rows = spark.range(600).select(F.lit("NextSong").alias("page"), (F.lit(1_541_000_000_000) + (599 - F.col("id")) * 600_000).alias("ts"))
+    # One of them is dated far ahead of any clock.
+    rows = rows.withColumn("ts", F.when(F.col("ts") == 1_541_180_000_000, 32_503_680_000_000).otherwise(F.col("ts")))
     table, out = f"{scratch}/stored_plays", f"{scratch}/stored_hourly"
     rows.repartitionByRange(6, F.desc("ts")).write.parquet(table)
-    step = lambda arrived: sjobs.run(sjobs.hourly_plays_stream(arrived), out, f"{scratch}/stored_ckpt", "update")
+    step = lambda arrived: sjobs.run(sjobs.hourly_plays_stream(arrived, ahead=None), out, f"{scratch}/stored_ckpt", "update")
     sjobs.replay_by_time(spark.read.parquet(table), f"{scratch}/replayed", step, files_per_trigger=2)
     expected = {r.h * hour: r.n for r in rows.groupBy(F.floor(F.col("ts") / hour).alias("h")).agg(F.count("*").alias("n")).collect()}
     assert {r.window_start_ms: r.plays for r in sjobs.read_hourly_plays(spark, out).collect()} == expected

@@ -41,13 +41,39 @@ def test_build_reuse_force_and_failure(spark, small, scratch):
     assert facts.count() == star.fact_songplays(events, songs).count()
 
 
+def test_a_failure_between_any_two_writes_keeps_the_run_and_its_report(spark, small, scratch, monkeypatch):
+    events, songs, _ = small
+    run, report = daily.daily_build_or_reuse_report(spark, events, songs, scratch)
+    before = sorted(report.collect())
+    later = events.where("ts < 1672531200000")
+    for step in ("write_tables", "save_report", "publish", "_append_ledger"):
+        original = getattr(warehouse, step)
+        calls = []
+
+        def failing(*args, **kwargs):
+            # The second call of a step that runs twice, such as staging before the star tables.
+            calls.append(step)
+            if len(calls) == (2 if step == "write_tables" else 1):
+                raise RuntimeError("stopped")
+            return original(*args, **kwargs)
+
+        monkeypatch.setattr(warehouse, step, failing)
+        with pytest.raises(RuntimeError, match="stopped"):
+            daily.daily_build_or_reuse_report(spark, later, songs, scratch, force=True)
+        monkeypatch.setattr(warehouse, step, original)
+        assert warehouse.latest_run(spark, scratch) == run
+        assert sorted(warehouse.read_report(spark, scratch).collect()) == before
+    run2, report2 = daily.daily_build_or_reuse_report(spark, later, songs, scratch, force=True)
+    assert run2 != run and sorted(report2.collect()) != before
+
+
 def test_report_is_gzip_and_counts_match(spark, small, scratch):
     events, songs, _ = small
     run, counts = daily.build_star_schema(spark, events, songs, scratch)
     got = {r.table_name: r.row_count for r in counts.collect()}
     plays = star.filter_plays(events).count()
     assert got["users"] == plays and got["time"] == plays and got["songs"] == songs.count()
-    warehouse.write_report(spark, scratch, daily.run_report(spark, scratch, run), run)
+    warehouse.write_report(spark, scratch, daily.run_report(spark, scratch, run))
     import glob
 
     files = glob.glob(f"{scratch}/reports/*/*.parquet")
