@@ -369,7 +369,7 @@ def quarantine_bad_log_lines(spark: SparkSession, root: str) -> DataFrame:
 def incremental_log_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
     """Event files loaded once each through the restartable ingest, with line counts."""
     work = new_work_dir(spark, "log_ingest")
-    return ingest.ingest_pending(spark, tables.landed_files(spark, root), work, max_files=500)
+    return ingest.ingest_pending(spark, tables.landed_files(spark, root), work)
 
 
 def refresh_star_incrementally(spark: SparkSession, root: str) -> DataFrame:

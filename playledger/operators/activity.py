@@ -151,7 +151,7 @@ def skip_rate_by_song(events: DataFrame, catalogue: DataFrame, share: float = 0.
     left = F.col("heard_ms") < F.col("_k_secs") * 1000 * F.lit(share)
     per_key = heard.groupBy(*MATCH_KEYS).agg(F.sum("n").alias("plays"), F.sum(F.when(left, F.col("n")).otherwise(0)).alias("skipped"))
     songs = catalogue_keys(catalogue).select(*MATCH_KEYS, "song_id").distinct()
-    per_song = catalogue_join(per_key, songs, MATCH_KEYS).groupBy("song_id").agg(F.sum("plays").alias("plays"), F.sum("skipped").alias("skipped"))
+    per_song = catalogue_join(per_key, songs, MATCH_KEYS, distinct=True).groupBy("song_id").agg(F.sum("plays").alias("plays"), F.sum("skipped").alias("skipped"))
     return per_song.withColumn("skip_rate", F.col("skipped") / F.col("plays"))
 
 
@@ -225,7 +225,7 @@ def top_artists_by_plays(events: DataFrame, catalogue: DataFrame, k: int = 10) -
     row per distinct (song, artist, length) rather than one per play.
     """
     keyed = play_key_counts(events)
-    pairs = catalogue_join(keyed, catalogue_keys(catalogue), MATCH_KEYS)
+    pairs = catalogue_join(keyed, catalogue_keys(catalogue), MATCH_KEYS, distinct=True)
     per_artist = pairs.groupBy("artist_id").agg(F.sum("_plays").cast("bigint").alias("plays"))
     order = [F.col("plays").desc(), F.col("artist_id").asc()]
     return per_artist.orderBy(*order).limit(k).select(
@@ -279,7 +279,7 @@ def artist_daily_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     the join moves one row per distinct combination rather than one per play.
     """
     keyed = play_key_counts(events.where(F.col("ts").isNotNull()).withColumn("_date", utc_date(F.col("ts"))), "_date", "userId")
-    pairs = catalogue_join(keyed, catalogue_keys(catalogue).select(*MATCH_KEYS, "artist_id"), MATCH_KEYS)
+    pairs = catalogue_join(keyed, catalogue_keys(catalogue).select(*MATCH_KEYS, "artist_id"), MATCH_KEYS, distinct=True)
     per_listener = pairs.groupBy("artist_id", "_date", "userId").agg(F.sum("_plays").alias("_plays"))
     return per_listener.groupBy("artist_id", F.col("_date").alias("date")).agg(
         F.sum("_plays").cast("bigint").alias("plays"),

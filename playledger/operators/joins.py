@@ -56,18 +56,20 @@ def catalogue_join(
     keys: list[str],
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     hot_key_rows: int = HOT_KEY_ROWS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Inner equi-join of ``big`` and ``small`` on same-named ``keys``.
 
     Both inputs must already carry the key columns under the same names.  Null keys
-    never match.  Every matching pair is returned once.
+    never match.  Every matching pair is returned once.  Set ``distinct`` if no two rows
+    of ``big`` are equal, as after an aggregation.
     """
     if fits_broadcast(small, broadcast_max_rows):
         return big.join(F.broadcast(small), keys, "inner")
-    return salted_join(big, small, keys, hot_key_rows)
+    return salted_join(big, small, keys, hot_key_rows, distinct)
 
 
-def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot_key_rows: int) -> DataFrame:
+def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot_key_rows: int, distinct: bool = False) -> DataFrame:
     """Shuffle join that spreads each hot key of ``big`` over several tasks."""
     non_null = F.lit(True)
     for k in keys:
@@ -82,9 +84,10 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], hot_key_rows:
         .where(F.col("_rows") > hot_key_rows)
         .select(*keys, F.ceil(F.col("_rows") / F.lit(hot_key_rows)).cast("int").alias("_fan"))
     )
-    # The row's position in its input split: stable when a lost task is recomputed
-    # from the same split, so a retried task sends each row to the same salt.
-    row_tag: Column = F.xxhash64(F.monotonically_increasing_id())
+    # A task that is repeated must send each row to the same salt.  Distinct rows are told
+    # apart by their content, since the order of aggregated rows may change; others by
+    # their position in the input split, which stays the same for stored tables.
+    row_tag: Column = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns] if distinct else [F.monotonically_increasing_id()])
     big_salted = big.join(F.broadcast(hot), keys, "left").select(
         *[F.col(c) for c in big.columns],
         F.when(F.col("_fan").isNull(), F.lit(0)).otherwise(F.pmod(row_tag, F.col("_fan"))).cast("int").alias("_salt"),

@@ -32,7 +32,7 @@ def _rare_words(bags: DataFrame, known: DataFrame) -> DataFrame:
     """
     size = F.size("words")
     needed = size - F.ceil(size * LEAST[0] / LEAST[1]) + 1
-    found = catalogue_join(bags.select(*BAG, F.explode("words").alias("word")), known, ["word"])
+    found = catalogue_join(bags.select(*BAG, F.explode("words").alias("word")), known, ["word"], distinct=True)
     ranked = found.groupBy(*BAG).agg(F.array_sort(F.collect_list(F.struct("uses", "word"))).alias("ranked"))
     places = F.greatest(needed - size + F.size("ranked"), F.lit(0))
     return ranked.select(*BAG, F.explode(F.slice("ranked", F.lit(1), places.cast("int"))).alias("rare")).select(*BAG, "rare.word")
