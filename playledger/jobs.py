@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.timeparts import calendar_parts, epoch_ms_to_timestamp as _to_ts
-from playledger.operators import activity, checks, graph, learning, overlaps, reports, similarity, sketches, star
+from playledger.operators import activity, attributes, checks, graph, keyfinder, learning, overlaps, patterns, reports, similarity, sketches, star
 from playledger.plans import daily, erasure, ingest, merge, refresh, rollup, warehouse
 from playledger.session import new_work_dir
 from playledger.sources import landed, tables
@@ -133,6 +133,11 @@ def top_titles(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_titles(plays_per_title(spark, root), k=5)
 
 
+def weekly_title_chart(spark: SparkSession, root: str) -> DataFrame:
+    """The five most played titles of every week, with their history on the chart."""
+    return reports.weekly_title_chart(tables.songplay_history(spark, root), _catalogue(spark, root))
+
+
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """Ten rows of the event log for a quick look."""
     return reports.preview(_events(spark, root), 10)
@@ -193,6 +198,19 @@ def facts_ready_probe(spark: SparkSession, root: str) -> DataFrame:
     return checks.facts_ready(spark, tables.table_path(root, "songplay_history"))
 
 
+def discover_table_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest column sets that identify the rows of each catalogue and star table."""
+    events, catalogue = _events(spark, root), _catalogue(spark, root)
+    return keyfinder.discover_table_keys({
+        "staging_songs": catalogue,
+        "songplays": tables.songplay_history(spark, root).drop("songplay_id"),
+        "songs": star.dim_songs(catalogue),
+        "artists": star.dim_artists(catalogue),
+        "users": star.dim_users(events),
+        "time": star.dim_time(events),
+    })
+
+
 def duplicate_song_id_report(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue song ids with more than one record, and their distinct versions."""
     return checks.duplicate_song_id_report(_catalogue(spark, root))
@@ -285,6 +303,18 @@ def user_level_history(spark: SparkSession, root: str) -> DataFrame:
     return activity.user_level_history(_events(spark, root))
 
 
+def frequent_title_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Title sequences that at least 2% of all sessions play in the same order."""
+    return patterns.frequent_title_sequences(_events(spark, root))
+
+
+def plays_with_listener_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact, stored or new, with its listener's name, gender and level when it was played."""
+    facts = f"{new_work_dir(spark, 'facts')}/songplays"
+    tables.songplay_history(spark, root).write.parquet(facts)
+    return attributes.plays_with_listener_attributes(merge.append_songplays(spark, facts, fact_songplays(spark, root)), _events(spark, root))
+
+
 def churned_users(spark: SparkSession, root: str) -> DataFrame:
     """Listeners who cancelled, when, and how many plays they had before."""
     return activity.churned_users(_events(spark, root))
@@ -390,6 +420,12 @@ def upsert_song_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return merge.upsert_catalogue(_catalogue(spark, root), parsed)
 
 
+def catalogue_update_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Facts that each song with a landed song file has now and would have after the catalogue update."""
+    files = tables.landed_files(spark, root).unionByName(tables.clean_files(spark, root))
+    return merge.update_impact(_events(spark, root), _catalogue(spark, root), landed.parse_song_files(files))
+
+
 # --- slices ------------------------------------------------------------------
 
 def scan_songs_by_year_range(spark: SparkSession, root: str) -> DataFrame:

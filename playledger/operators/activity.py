@@ -185,7 +185,7 @@ def churned_users(
     # Plays are first counted per (user, ts) so repeated rows collapse map-side.
     plays = filter_plays(events).groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("_n"))
     before = (
-        catalogue_join(plays, churners, ["userId"], broadcast_max_rows, hot_key_rows)
+        catalogue_join(plays, churners, ["userId"], broadcast_max_rows, hot_key_rows, distinct=True)
         .where(F.col("ts") < F.col("churn_ts"))
         .groupBy("userId").agg(F.sum("_n").cast("bigint").alias("plays_before"))
     )

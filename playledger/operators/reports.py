@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.keys import add_dense_index
+from playledger.functions.timeparts import utc_date
 from playledger.operators.joins import catalogue_join
 from playledger.session import checkpointed
 
@@ -20,7 +21,7 @@ def plays_per_title(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     per_song = songplays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
         F.count(F.lit(1)).alias("_plays")
     )
-    titled = catalogue_join(per_song, songs.select("song_id", "title"), ["song_id"])
+    titled = catalogue_join(per_song, songs.select("song_id", "title"), ["song_id"], distinct=True)
     return titled.groupBy("title").agg(F.sum("_plays").cast("bigint").alias("count"))
 
 
@@ -46,6 +47,30 @@ def report_scope(songplays: DataFrame, songs: DataFrame, low: str = "f", high: s
     )
 
 
+def weekly_title_chart(songplays: DataFrame, songs: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most played titles of every week that starts on Monday (UTC), with their history on the chart.
+
+    Ties go to the lesser title.  ``previous_rank`` is the rank in the calendar week before,
+    ``best_rank`` the best one up to this week, and ``weeks_on_chart`` counts the weeks so far.
+    """
+    day = utc_date(F.col("start_time").cast("bigint"))
+    week = F.date_sub(day, F.weekday(day)).alias("week_start")
+    per_song = songplays.where(F.col("start_time").isNotNull() & F.col("song_id").isNotNull()).groupBy("song_id", week).agg(F.count(F.lit(1)).alias("_plays"))
+    titled = catalogue_join(per_song, songs.select("song_id", "title"), ["song_id"], distinct=True)
+    plays = titled.groupBy("week_start", "title").agg(F.sum("_plays").alias("plays"))
+    # Spark keeps only the first few rows of each week before it shuffles them.
+    rank = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("plays"), "title"))
+    chart = plays.withColumn("rank", rank).where(F.col("rank") <= k)
+    so_far = Window.partitionBy("title").orderBy("week_start")
+    last_week = F.lag("week_start").over(so_far) == F.date_sub("week_start", 7)
+    return chart.select(
+        "week_start", "rank", "title", "plays",
+        F.when(last_week, F.lag("rank").over(so_far)).alias("previous_rank"),
+        F.min("rank").over(so_far).alias("best_rank"),
+        F.count(F.lit(1)).over(so_far).alias("weeks_on_chart"),
+    )
+
+
 def plays_per_title_scoped(songplays: DataFrame, songs: DataFrame, low: str = "f", high: str = "p") -> DataFrame:
     facts, scoped_songs = report_scope(songplays, songs, low, high)
     return plays_per_title(facts, scoped_songs)
@@ -114,3 +139,16 @@ FROM songplay_history f JOIN song_records s ON s.song_id = f.song_id
 """
 
 SCAN_SONGPLAYS_BY_LEVEL_BOUNDS_SQL = "SELECT * FROM songplay_history WHERE level >= 'f' AND level <= 'p'"
+
+WEEKLY_TITLE_CHART_SQL = """
+WITH plays AS (
+  SELECT CAST(date_trunc('week', to_timestamp(floor(CAST(h.start_time AS BIGINT) / 1000))) AS DATE) AS week_start, s.title, count(*) AS plays
+  FROM songplay_history h JOIN song_records s ON s.song_id = h.song_id WHERE h.start_time IS NOT NULL GROUP BY ALL
+), chart AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, title) AS INTEGER) AS rank FROM plays QUALIFY rank <= 5
+)
+SELECT c.week_start, c.rank, c.title, c.plays, any_value(p.rank) AS previous_rank, min(o.rank) AS best_rank, count(*) AS weeks_on_chart
+FROM chart c JOIN chart o ON o.title = c.title AND o.week_start <= c.week_start
+LEFT JOIN chart p ON p.title = c.title AND p.week_start = c.week_start - 7
+GROUP BY c.week_start, c.rank, c.title, c.plays
+"""

@@ -78,3 +78,20 @@ def with_running_total(df: DataFrame, keys: list[str], bucket: Column, order: st
     local = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     summed = base.withColumn("_local", F.sum(value).over(local)).join(carried, [*keys, "_bucket"])
     return summed.select(*df.columns, (F.col("_local") + F.col("_carried")).alias(name))
+
+
+def with_last_known(df: DataFrame, keys: list[str], bucket: Column, order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the latest ``value`` that isn't null up to and including each row, per key.
+
+    ``bucket`` must be monotone with ``order``.  Values are looked for within (key, bucket);
+    one row per bucket carries on the last value of the buckets before.
+    """
+    base = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.when(F.col(value).isNotNull(), F.struct(*order))
+    carried = base.groupBy(*keys, "_bucket").agg(F.max_by(value, place).alias("_end")).select(
+        *keys, "_bucket", F.last("_end", ignorenulls=True).over(before).alias("_carried")
+    )
+    local = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    found = base.withColumn("_local", F.last(value, ignorenulls=True).over(local)).join(carried, [*keys, "_bucket"])
+    return found.select(*df.columns, F.coalesce("_local", "_carried").alias(name))

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from playledger.functions.conform import strict_int
 from playledger.functions.keys import add_surrogate_key
+from playledger.operators.activity import play_key_counts
 from playledger.operators.checks import try_read_parquet
-from playledger.operators.star import filter_plays
+from playledger.operators.joins import catalogue_join
+from playledger.operators.star import MATCH_KEYS, catalogue_keys, filter_plays
 from playledger.plans import warehouse
 from playledger.schemas import SONG_COLUMNS
 
@@ -118,3 +120,22 @@ def upsert_catalogue(existing: DataFrame, parsed_songs: DataFrame) -> DataFrame:
     updates = catalogue_updates(parsed_songs)
     kept = existing.join(updates.select("song_id"), "song_id", "left_anti")
     return kept.select(*SONG_COLUMNS).unionByName(updates)
+
+
+def update_impact(events: DataFrame, existing: DataFrame, parsed_songs: DataFrame) -> DataFrame:
+    """Facts that each updated song has now and would have after the update; nothing is changed.
+
+    One row per song_id with a valid song file: is_new (the catalogue lacks it), facts_before
+    and facts_after.  Plays are counted per match key before they meet the catalogue.
+    """
+    updates = catalogue_updates(parsed_songs)
+    held = existing.join(updates.select("song_id"), "song_id", "left_semi")
+    plays = play_key_counts(events)
+    keys = lambda catalogue, name: catalogue_keys(catalogue).select(*MATCH_KEYS, "song_id", F.lit(name).alias("when"))
+    matched = catalogue_join(plays, keys(held, "before").unionByName(keys(updates, "after")), MATCH_KEYS, distinct=True)
+    facts = lambda name: F.sum(F.when(F.col("when") == name, F.col("_plays")).otherwise(0)).alias(f"facts_{name}")
+    counts = matched.groupBy("song_id").agg(facts("before"), facts("after"))
+    known = held.select("song_id").distinct().withColumn("known", F.lit(True))
+    return updates.select("song_id").join(known, "song_id", "left").join(counts, "song_id", "left").select(
+        "song_id", F.col("known").isNull().alias("is_new"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("facts_before", "facts_after")]
+    )

@@ -66,6 +66,7 @@ CASES = {
     "simultaneous_listening": (jobs.simultaneous_listening, overlaps.SIMULTANEOUS_LISTENING_SQL, ()),
     "link_misspelt_plays": (jobs.link_misspelt_plays, similarity.LINK_MISSPELT_PLAYS_SQL, ()),
     "artist_daily_plays_rollup": (jobs.artist_daily_plays_rollup, rollup.ARTIST_DAILY_PLAYS_ROLLUP_SQL, ()),
+    "weekly_title_chart": (jobs.weekly_title_chart, reports.WEEKLY_TITLE_CHART_SQL, ()),
     "build_star_schema": (jobs.build_star_schema, daily.BUILD_STAR_SCHEMA_SQL, ()),
     "daily_build_or_reuse_report": (jobs.daily_build_or_reuse_report, daily.DAILY_BUILD_OR_REUSE_REPORT_SQL, ()),
     "streaming_plays_per_song": (jobs.streaming_plays_per_song, sjobs.PLAYS_PER_SONG_SQL, ()),
