@@ -240,7 +240,7 @@ def span_finder(formats: Formats, least: float) -> Callable[[str], list[dict]]:
         found = base_spans(text)
         likely = []
         for start, string in other_strings(text, found) if formats.kinds else ():
-            if (known[string] if len(string) <= 100 else formats.evidence(string)) >= least:
+            if known[string] >= least:
                 likely.append(("format", start, start + len(string), start))
         spans = sorted(found + likely, key=lambda s: (s[1], KINDS.index(s[0])))
         return [{"kind": k, "start": a, "end": b, "secret_start": s, "secret": text[s:b]} for k, a, b, s in spans]

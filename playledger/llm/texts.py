@@ -7,6 +7,7 @@ ASCII white-space characters, which is how every job here defines a word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from sys import getsizeof
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ from pyspark.sql.types import StructType
 WORD = r"[^\x20\x09-\x0D]+"
 # Rows handled at once, so that a batch is never held in several forms.
 SLICE_ROWS = 128
+# Bytes of words and values that one memory holds, and of the longest word in it.
+MEMORY_BYTES = 32 << 20
+LONGEST_KNOWN = 100
 
 TextFunction = Callable[[list[bytes]], dict[str, Any]]
 
@@ -70,14 +74,21 @@ def map_texts(docs: DataFrame, make: Callable[[], TextFunction], new: str, keep:
 
 
 class WordMemory(dict):
-    """Values worked out once per word; all are forgotten when ``most`` are held."""
+    """Values worked out once per word; all are forgotten when ``most`` or ``MEMORY_BYTES`` are held.
 
-    def __init__(self, find: Callable[[bytes], Any], most: int = 200_000):
-        super().__init__()
-        self.find, self.most = find, most
+    Long strings seldom come again, so they are worked out each time.
+    """
 
-    def __missing__(self, word: bytes) -> Any:
-        if len(self) >= self.most:
-            self.clear()
-        value = self[word] = self.find(word)
+    def __init__(self, find: Callable[[Any], Any], most: int = 200_000):
+        super().__init__()
+        self.find, self.most, self.held = find, most, 0
+
+    def __missing__(self, word: Any) -> Any:
+        value = self.find(word)
+        if len(word) <= LONGEST_KNOWN:
+            self.held += getsizeof(word) + getsizeof(value)
+            if len(self) >= self.most or self.held > MEMORY_BYTES:
+                self.clear()
+                self.held = 0
+            self[word] = value
         return value
