@@ -33,10 +33,21 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 LEAST_LENGTH = 8
 STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
 JOINTS = "+/_=-"
+# Public identifiers and times look like keys but are none: UUIDs, dates with or without a time, ISBNs and IBANs.
+PUBLIC = re.compile(
+    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+    r"|[0-9]{4}-?[0-9]{2}-?[0-9]{2}([T_-]?[0-9]{2}(-?[0-9]{2}){0,2}Z?)?"
+    r"|97[89]-?([0-9]-?){9}[0-9]|([0-9]-?){9}[0-9X]"
+    r"|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}"
+)
 DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 
 SPAN = "struct<kind:string,start:int,end:int,secret_start:int,secret:string>"
 ONE_WORD_IN = 16
+# Part of a state's examples whose remaining lengths another must know to be like it.
+KNOWN_LENGTHS = 0.75
+# Log probability of ending where no example does.
+OTHER_LENGTH = math.log(0.05)
 
 
 def base_spans(text: str) -> list[tuple[str, int, int, int]]:
@@ -67,6 +78,14 @@ def other_strings(text: str, found: list[tuple[str, int, int, int]]) -> Iterator
             yield start, string
 
 
+def is_public(string: str) -> bool:
+    """Whether a string is an identifier that anyone may know; IBANs must have the right check digits."""
+    if not PUBLIC.fullmatch(string):
+        return False
+    is_iban = string[:2].isalpha() and string.isalnum() and string[2:4].isdigit() and string.isupper()
+    return not is_iban or int("".join(str(int(c, 36)) for c in string[4:] + string[:4])) % 97 == 1
+
+
 def _examples(raw: bytes) -> list[dict]:
     """Kind and string of what the patterns find in one text, and of a sample of its ordinary words and numbers."""
     text = raw.decode("utf-8", "replace")
@@ -119,27 +138,35 @@ def infer(examples: list[str], alpha: float = 0.01, few: int = 8) -> Automaton:
     """Merge the compatible states of the examples' prefix tree.
 
     States are compared by Hoeffding's bound at level ``alpha``: how often they end, and
-    how often they go on with each character, there and in all states that follow.
-    Nothing separates states that fewer than ``few`` examples pass.
+    how often they go on with each character, there and in all states that follow.  Fewer
+    than ``few`` examples say nothing of that.  But how much of them is left tells states
+    apart from the first example on: of two states, the rarer must mostly go on for lengths
+    that the other knows.  So a format's length is learned even where its characters are random.
     """
     # By state: how many examples pass it and end in it, and by character how many go on to which state.
     passed, ended, ways = [len(examples)], [0], [{}]
+    left = [Counter(map(len, examples))]  # how many examples go on for how long
     for example in examples:
         at = 0
-        for c in example:
+        for rest, c in zip(range(len(example) - 1, -1, -1), example):
             way = ways[at].setdefault(c, [0, len(ways)])
             if way[1] == len(ways):
                 passed.append(0)
                 ended.append(0)
                 ways.append({})
+                left.append({})
             way[0] += 1
             at = way[1]
             passed[at] += 1
+            left[at][rest] = left[at].get(rest, 0) + 1
         ended[at] += 1
     spread = math.sqrt(0.5 * math.log(2 / alpha))
     none = (0, None)
 
     def alike(a: int, b: int) -> bool:
+        rare, other = sorted((a, b), key=passed.__getitem__)
+        if sum(n for rest, n in left[rare].items() if rest in left[other]) < KNOWN_LENGTHS * passed[rare]:
+            return False
         waiting = [(a, b)]
         while waiting:
             a, b = waiting.pop()
@@ -164,6 +191,8 @@ def infer(examples: list[str], alpha: float = 0.01, few: int = 8) -> Automaton:
             a, b = waiting.pop()
             passed[a] += passed[b]
             ended[a] += ended[b]
+            for rest, n in left[b].items():
+                left[a][rest] = left[a].get(rest, 0) + n
             for c, (n, to) in ways[b].items():
                 if c in ways[a]:
                     ways[a][c][0] += n
@@ -184,7 +213,7 @@ def infer(examples: list[str], alpha: float = 0.01, few: int = 8) -> Automaton:
     log = lambda x, state: math.log((x + 0.01) / (passed[state] + 1))
     return Automaton(
         [{c: (log(n, state), kept[to]) for c, (n, to) in ways[state].items()} for state in kept],
-        [log(ended[state], state) for state in kept],
+        [max(log(ended[state], state), OTHER_LENGTH) for state in kept],
     )
 
 
@@ -205,7 +234,7 @@ class Formats:
     def evidence(self, text: str) -> float:
         """How much likelier, in nats, the best format makes a string than ordinary ones of its sort do."""
         ordinary = self.words if LETTER.search(text) else self.numbers
-        if not self.kinds or ordinary is None:
+        if not self.kinds or ordinary is None or is_public(text):
             return 0.0
         # Words in capitals are as ordinary as others.
         return max(a.likelihood(text) for a in self.kinds) - ordinary.likelihood(text.lower() if text.isupper() else text)
