@@ -6,6 +6,7 @@ ASCII white-space characters, which is how every job here defines a word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from sys import getsizeof
 from typing import Any
@@ -41,8 +42,10 @@ def free_name(df: DataFrame, name: str) -> str:
 
 def row_key(df: DataFrame):
     """128 bits that tell different rows of ``df`` apart, as a struct."""
+    # Hashes can't take in maps, so these go as text.
+    value = lambda f: F.to_json(F.struct(F.col(f"`{f.name}`"))) if re.search("map<|variant", f.dataType.simpleString()) else F.col(f"`{f.name}`")
     # Hashes skip nulls, so each column is followed by whether it is null.
-    values = [v for c in df.columns for v in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    values = [v for f in df.schema for v in (value(f), F.col(f"`{f.name}`").isNull())]
     return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
 
 
