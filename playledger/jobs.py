@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.timeparts import calendar_parts, epoch_ms_to_timestamp as _to_ts
 from playledger.operators import activity, attributes, checks, graph, keyfinder, learning, overlaps, patterns, reports, similarity, sketches, star
-from playledger.plans import daily, erasure, ingest, merge, refresh, rollup, warehouse
+from playledger.plans import backfill, daily, erasure, ingest, merge, refresh, rollup, warehouse
 from playledger.session import new_work_dir
 from playledger.sources import landed, tables
 from playledger.sources.jdbc import scan_by_predicates, range_predicates, bound_predicates
@@ -366,6 +366,17 @@ def validate_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return landed.validate_landed_files(tables.landed_files(spark, root))
 
 
+def landed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and value types that the raw files really use, and since when."""
+    return landed.schema_drift(tables.landed_files(spark, root).unionByName(tables.clean_files(spark, root)))
+
+
+def backfill_songplay_days(spark: SparkSession, root: str) -> DataFrame:
+    """The stored facts, with every day of the event log loaded again."""
+    stored = tables.songplay_history(spark, root)
+    return backfill.reload_days(spark, stored, _events(spark, root), _catalogue(spark, root), new_work_dir(spark, "backfill"))
+
+
 def _staged(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Write a staging table into a new folder and read it; a bad record fails the job."""
     path = f"{new_work_dir(spark, 'staging')}/{name}"
