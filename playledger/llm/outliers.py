@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.texts import TextFunction, map_texts
-from playledger.operators.joins import fits_broadcast
+from playledger.operators.joins import catalogue_join, fits_broadcast
 from playledger.session import checkpointed
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # Transformed statistics, and the spread below which differences don't matter.
 TRAITS = {"size": 0.5, "word_length": 0.05, "symbols": 0.05, "capitals": 0.05, "marks": 0.05, "variety": 0.05, "repeats": 0.1}
 CHI_SQUARE_MEDIAN = len(TRAITS) * (1 - 2 / (9 * len(TRAITS))) ** 3
+ENOUGH = 75  # nearest rows from which on a pool's own spread counts in full
 PAIRS = [(i, j) for i in range(len(TRAITS)) for j in range(i, len(TRAITS))]
 
 SPACE = b" \t\n\v\f\r"
@@ -75,13 +76,22 @@ def measure(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def _pools(rows: DataFrame, least: int) -> DataFrame:
-    """``rows`` with ``pool``: its language and source, or with too few rows its language, or all that is left."""
-    both, lang = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
-    sized = rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")).select(both.alias("both"), lang.alias("one"), "n")
-    rest = sized.where(F.col("n") < least).groupBy("one").agg(F.sum("n").alias("rest"))
-    pool = F.when(F.col("n") >= least, F.col("both")).when(F.col("rest") >= least, F.col("one")).otherwise("{}")
-    named = sized.join(rest, "one", "left").select("both", pool.alias("pool"))
-    return rows.withColumn("both", both).join(named, "both").drop("both")
+    """``rows`` with ``pool``, by which each is judged, and ``teaches``, the pools that it helps to describe.
+
+    A source is judged by its own texts.  With fewer than ``least`` of them it is judged by
+    all texts of its language, and a language with fewer than ``least`` by all texts.
+    """
+    name = lambda kind, *of: F.concat(F.lit(kind), F.to_json(F.struct(*of)))
+    rows = rows.withColumn("_own", name("source", "lang", "source"))
+    sized = rows.groupBy("_own", name("language", "lang").alias("_lang")).agg(F.count(F.lit(1)).alias("n"))
+    spoken = sized.groupBy("_lang").agg(F.sum("n").alias("all"), F.min("n").alias("fewest"))
+    common, everyone = F.col("all") >= least, F.lit("all")
+    rare = not spoken.where(F.col("all") < least).isEmpty()
+    pool = F.when(F.col("n") >= least, F.col("_own")).when(common, F.col("_lang")).otherwise(everyone)
+    speaks = common & (F.col("fewest") < least)
+    teaches = F.array_compact(F.array(F.when(F.col("n") >= least, F.col("_own")), F.when(speaks, F.col("_lang")), F.when(F.lit(rare), everyone)))
+    named = checkpointed(sized.join(spoken, "_lang").select("_own", pool.alias("pool"), teaches.alias("teaches")))
+    return catalogue_join(rows, named, ["_own"]).drop("_own")
 
 
 def _distance() -> Column:
@@ -106,7 +116,8 @@ def _estimates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             cov = np.zeros((k, k))
             for i, j in PAIRS:
                 cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] / row["n"]
-            cov = cov - np.outer(shift, shift) + floor
+            # Few rows can't tell how far texts vary, so less is read into small differences.
+            cov = cov - np.outer(shift, shift) + floor * max(1, ENOUGH / row["n"])
             precision = np.linalg.inv(cov)
             made = {"pool": row["pool"], "logdet": np.linalg.slogdet(cov)[1]}
             made |= {f"m{i}": row[f"m{i}"] + shift[i] for i in range(k)} | {f"p{i}_{j}": precision[i, j] for i, j in PAIRS}
@@ -159,19 +170,20 @@ def judge_quality(docs: DataFrame, farthest: float = 200.0, least: int = 100) ->
     stay whose squared distance is at most ``farthest``, on a scale on which a pool's median
     is that of normal vectors.  Statistics of texts have long tails, so the limit is far
     beyond what normal vectors reach.
-    Languages and sources with fewer than ``least`` passing texts are judged together,
-    by language if that suffices; with fewer than ``least`` left over, all of these stay.
+    A source with fewer than ``least`` passing texts is judged by the estimate over all
+    passing texts of its language, and one of a language with fewer by that over all texts.
+    Null languages and sources count as values of their own; repeated rows are judged and
+    returned like others.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = checkpointed(measure(docs.select("doc_id", "lang", "source", "text"), ["doc_id", "lang", "source"]).withColumn("base_failed", failed))
     passing = checkpointed(_pools(rows.where(~F.col("base_failed")), least))
-    enough = passing.groupBy("pool").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select("pool")
-    estimate = covariance_estimates(passing.join(enough, "pool", "left_semi"))
+    teachers = passing.select(F.explode("teaches").alias("pool"), *TRAITS)
+    estimate = covariance_estimates(teachers)
     side = F.broadcast if fits_broadcast(estimate) else lambda df: df
-    measured = passing.join(side(estimate), "pool", "left").withColumn("d", _distance())
-    middle = measured.groupBy("pool").agg(F.percentile_approx("d", 0.5, 1000).alias("middle"))
-    scaled = F.col("d") * CHI_SQUARE_MEDIAN / F.greatest("middle", F.lit(1.0))
-    judged = measured.join(side(middle), "pool").withColumn("distance", scaled)
+    middle = teachers.join(side(estimate), "pool").groupBy("pool").agg(F.percentile_approx(_distance(), 0.5, 1000).alias("middle"))
+    scaled = _distance() * CHI_SQUARE_MEDIAN / F.greatest("middle", F.lit(1.0))
+    judged = passing.join(side(estimate), "pool").join(side(middle), "pool").withColumn("distance", scaled)
     shown = ["doc_id", *COUNTS, "base_failed", "distance"]
     return (
         judged.select(*shown)

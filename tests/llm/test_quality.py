@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -38,6 +39,27 @@ def test_outliers_go_and_the_rest_stays(spark, odd_documents, no_documents):
     assert outliers.judge_quality(no_documents).count() == 0
 
 
+def test_new_sources_and_small_languages_are_judged_by_other_texts(spark):
+    # Texts made up for the test: junk is in capitals and full of signs.
+    junk = lambda i: " ".join(w + "##$" for w in prose(i, 200).upper().split())
+    rows = [(i, prose(i, 150 + i), "en", "old") for i in range(300)] + [(1000 + i, junk(i), "en", "new") for i in range(60)]
+    rows += [(2000 + i, prose(900 + i, 200), "xx", None) for i in range(5)] + [(3000, junk(1), "xx", None), (3001, junk(2), None, None)]
+    kept = {r["doc_id"] for r in outliers.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect() if r["kept"]}
+    assert kept == {*range(300), *range(2000, 2005)}
+
+
+def test_estimate_has_the_least_determinant_of_all_subsets(spark):
+    draw = np.random.default_rng(3)
+    traits, k = draw.normal(5, 1, (12, len(outliers.TRAITS))), len(outliers.TRAITS)
+    traits[9:] += 30
+    schema = "pool string, " + ", ".join(f"{t} double" for t in outliers.TRAITS)
+    found = outliers.covariance_estimates(spark.createDataFrame([("p", *map(float, r)) for r in traits], schema)).first()
+    floor = np.diag(np.square(list(outliers.TRAITS.values()))) * outliers.ENOUGH / 9
+    size = lambda rows: np.linalg.slogdet(np.cov(traits[list(rows)].T, bias=True) + floor)[1]
+    best = min(combinations(range(12), 9), key=size)
+    assert found["logdet"] == pytest.approx(size(best)) and np.allclose([found[f"m{i}"] for i in range(k)], traits[list(best)].mean(axis=0))
+
+
 def test_estimate_ignores_a_fifth_of_bad_rows(spark):
     draw = np.random.default_rng(1)
     good = draw.normal(5, 1, (800, len(outliers.TRAITS)))
