@@ -63,11 +63,10 @@ class SortedLists:
         return self.ids[top].tolist(), scores[top].tolist()
 
 
-def _packed(rows: DataFrame, size: int) -> DataFrame:
-    """``rows`` as blocks of about ``size`` vectors of one length: block, width, ids, v (all vectors end to end)."""
-    counted = rows.withColumn("width", F.size("v"))
-    blocks = F.greatest(F.ceil(F.lit(rows.count() / size)), F.lit(1))
-    dealt = counted.withColumn("block", F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), blocks).cast("int"))
+def _packed(rows: DataFrame, blocks: int) -> DataFrame:
+    """``rows`` dealt over ``blocks`` blocks of vectors of one length: width, block, ids, v (all vectors end to end)."""
+    block = F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), F.lit(blocks)).cast("int")
+    dealt = rows.withColumn("width", F.size("v")).withColumn("block", block)
     packed = dealt.groupBy("width", "block").agg(F.collect_list(F.struct("vec_id", "v")).alias("rows"))
     return packed.select("width", "block", F.col("rows.vec_id").alias("ids"), F.flatten("rows.v").alias("v"))
 
@@ -77,24 +76,36 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Both tables have vec_id and ``v`` from ``whole_vectors``.  Rows with the query's own id
     take no part; ties go to the smaller vec_id.  Only vectors of the same length are
-    compared.  Every block of queries meets every block of vectors, one pair at a time.
+    compared.  Queries that share an id share one list, which holds a vector once for
+    each of them that finds it.
+
+    Every block of vectors goes to one task and stays there; the blocks of queries are
+    sent to each of them and pass by one after the other.
     """
     import numpy as np
     import pandas as pd
 
-    kept = checkpointed(_packed(checkpointed(vectors), BLOCK_ROWS))
-    asked = _packed(queries, QUERY_ROWS).select("width", F.col("ids").alias("asks"), F.col("v").alias("q"))
-    pairs = kept.join(asked, "width").select("width", "ids", "v", "asks", "q")
+    vectors, queries = checkpointed(vectors), checkpointed(queries)
+    blocks = max(-(-vectors.count() // BLOCK_ROWS), 1)
+    kept = _packed(vectors, blocks).withColumn("asks", F.lit(-1))
+    asked = _packed(queries, max(-(-queries.count() // QUERY_ROWS), 1)).withColumnRenamed("block", "asks")
+    sent = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # More partitions than blocks, so that few tasks get two.
+    dealt = kept.unionByName(sent).repartition(4 * blocks, "width", "block").sortWithinPartitions("width", "block", "asks")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, lists = None, None
         for frame in frames:
-            for width, ids, v, asks, q in frame.itertuples(index=False):
-                block = SortedLists(np.asarray(ids), np.asarray(v, dtype=np.int64).reshape(len(ids), width))
-                found = [(a, *block.best(a, x, k)) for a, x in zip(asks, np.asarray(q, dtype=np.int64).reshape(len(asks), width))]
-                yield pd.DataFrame(
-                    [(a, i, s) for a, of, scores in found for i, s in zip(of, scores)], columns=["query_id", "vec_id", "score"]
-                )
-
-    found = pairs.repartition(max(kept.count(), 1)).mapInPandas(search, "query_id long, vec_id long, score long")
+            for width, block, ids, v, asks in frame[["width", "block", "ids", "v", "asks"]].itertuples(index=False):
+                rows = np.asarray(v, dtype=np.int64).reshape(len(ids), width)
+                if asks < 0:
+                    held, lists = (width, block), SortedLists(np.asarray(ids), rows)
+                elif held == (width, block):
+                    found = [(own, *lists.best(own, query, k)) for own, query in zip(ids, rows)]
+                    yield pd.DataFrame(
+                        [(own, i, s) for own, of, scores in found for i, s in zip(of, scores)], columns=["query_id", "vec_id", "score"]
+                    )
+
+    found = dealt.mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
