@@ -108,15 +108,17 @@ def _ends(tables: list[tuple[int, str, np.ndarray]]) -> dict[tuple[int, str], tu
 def render_chats(turns: DataFrame) -> DataFrame:
     """conv_id, turn, role, repair and rendered for every row of ``turns``: the repaired conversations in pieces.
 
-    A conversation's pieces, joined in the order of ``turn`` (then of role and text, nulls
-    first), are its whole rendering: ``<|role|>``, the text and ``<|end|>`` for each turn.
+    A conversation's pieces, joined in the order of ``turn`` (then of role, nulls first, and
+    of ``xxhash64(text)``), are its whole rendering: ``<|role|>``, the text and ``<|end|>``
+    for each turn.
     ``repair`` is null for a turn that stays as it was, or names what was done: ``merged``,
     ``relabelled`` and ``inserted``, joined by +.  Unknown and null roles get the role that
     fits best; null texts are empty; rows without conv_id form one conversation; repeated
     rows are turns of their own.
     """
-    order = ["conv_id", "turn", "role", "text"]
-    dealt = turns.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Bounds of the ranges are sampled from these columns, so no whole text is among them.
+    order = ["conv_id", "turn", "role", F.xxhash64("text")]
+    dealt = turns.select("conv_id", "turn", "role", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     dealt = checkpointed(dealt.withColumn("part", F.spark_partition_id()))
     key = F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit(""))
 
