@@ -530,8 +530,7 @@ def streaming_match_plays(spark: SparkSession, root: str) -> DataFrame:
     """Songplays fact rows appended as play events stream in."""
     out, ckpt = _stream_dirs(spark, "stream_match_plays")
     events = sjobs.table_stream(spark, tables.table_path(root, "listen_events"), LISTEN_EVENTS)
-    stream = sjobs.match_plays_stream(events, _catalogue(spark, root))
-    sjobs.run(stream, out, ckpt, "append", writer=sjobs.fact_batch_writer(out))
+    sjobs.run(events, out, ckpt, "append", writer=sjobs.fact_batch_writer(_catalogue(spark, root), out))
     return sjobs.read_batches(spark, out, SONGPLAYS).select(*SONGPLAYS.fieldNames())
 
 

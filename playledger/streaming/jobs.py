@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from playledger.functions.keys import add_dense_index
 from playledger.functions.timeparts import utc_date
 from playledger.operators.checks import try_read_parquet
-from playledger.operators.joins import fits_broadcast
-from playledger.operators.star import FACT_COLUMNS, PLAY_PAGE, catalogue_keys, filter_plays, play_keys, MATCH_KEYS
-from playledger.functions.conform import decimal_text
+from playledger.operators.joins import BROADCAST_MAX_ROWS, HOT_KEY_ROWS
+from playledger.operators.star import FACT_COLUMNS, PLAY_PAGE, fact_songplays, filter_plays
 from playledger.schemas import LANDED_FILES, LISTEN_EVENTS
 from playledger.sources.landed import EVENT_PREFIX, event_file_lines, parse_event_lines, split_parsed_lines
 
@@ -251,28 +250,24 @@ def dedup_stream(events: DataFrame) -> DataFrame:
 
 # --- stream-static match -----------------------------------------------------------
 
-def match_plays_stream(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Fact rows of streamed plays matched against a static catalogue."""
-    keys = catalogue_keys(catalogue)
-    side = F.broadcast(keys) if fits_broadcast(keys) else keys
-    pairs = play_keys(filter_plays(events)).join(side, MATCH_KEYS)
-    return pairs.select(
-        decimal_text(F.col("ts")).alias("start_time"),
-        F.col("userId").alias("user_id"),
-        "level", "song_id", "artist_id",
-        decimal_text(F.col("session_id")).alias("session_id"),
-        "location",
-        F.col("userAgent").alias("user_agent"),
-    )
-
-
-def fact_batch_writer(out: str) -> Callable[[DataFrame, int], None]:
-    """Number each batch's facts ``batch_id << 40`` upward; a replay rewrites its folder."""
+def fact_batch_writer(
+    catalogue: DataFrame,
+    out: str,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> Callable[[DataFrame, int], None]:
+    """Match each batch of events against a static catalogue and write the fact rows.
+
+    Each batch is joined as a table, so a song that holds much of a batch is split over
+    several tasks once the catalogue is too large to broadcast.  Facts are numbered from
+    ``batch_id << 40`` upward; a replay rewrites its folder.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        numbered = add_dense_index(batch.persist(), "songplay_id", base=batch_id << _ROW_BITS)
+        facts = fact_songplays(batch, catalogue, "truncate", broadcast_max_rows, hot_key_rows).drop("songplay_id").persist()
+        numbered = add_dense_index(facts, "songplay_id", base=batch_id << _ROW_BITS)
         numbered.select(*FACT_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        batch.unpersist()
+        facts.unpersist()
 
     return write
 

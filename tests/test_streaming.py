@@ -59,14 +59,15 @@ def test_running_counts_and_dedup_across_restart(spark, events, scratch):
     assert deduped.exceptAll(checks.dedupe_repeated_events(events)).count() == 0
 
 
-def test_matched_facts_once_each_with_unique_ids(spark, events, scratch):
+@pytest.mark.parametrize("bounds", [{}, {"broadcast_max_rows": 0, "hot_key_rows": 3}])
+def test_matched_facts_once_each_with_unique_ids(spark, events, scratch, bounds):
     songs = tables.song_records(spark, data_dir("sf0.001"))
     parts = _split(spark, events, f"{scratch}/parts", 3)
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
 
     def run_once():
         stream = sjobs.event_stream(spark, landing, max_files_per_trigger=1)
-        sjobs.run(sjobs.match_plays_stream(stream, songs), out, ckpt, "append", writer=sjobs.fact_batch_writer(out))
+        sjobs.run(stream, out, ckpt, "append", writer=sjobs.fact_batch_writer(songs, out, **bounds))
 
     _land(parts[:1], landing)
     run_once()
