@@ -4,8 +4,10 @@ union-find, and the listener models' outputs."""
 from __future__ import annotations
 
 import bisect
+import random
 
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from playledger.operators import activity, graph, learning, sketches, star
@@ -132,6 +134,19 @@ def test_segments_and_recommendations(spark):
     assert prop.where("upgrade_probability < 0 OR upgrade_probability > 1").count() == 0
 
 
+@pytest.mark.parametrize("depth", [2, 40, 500])
+def test_best_items_equal_scoring_all(spark, depth):
+    draw = random.Random(4)
+    plays = [(u, draw.randrange(300) if draw.random() < 0.3 else u % 6 * 50 + draw.randrange(50), 1.0) for u in range(200) for _ in range(12)]
+    ratings = spark.createDataFrame(plays, "user int, item int, plays float").groupBy("user", "item").agg(F.sum("plays").alias("plays"))
+    model = ALS(userCol="user", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=6, maxIter=4, nonnegative=True, seed=1).fit(ratings)
+    want = {r["user"]: [x["rating"] for x in r["recommendations"]] for r in model.recommendForAllUsers(10).collect()}
+    got: dict = {}
+    for r in learning.best_items(model, 10, depth).orderBy("user", "pos").collect():
+        got.setdefault(r["user"], []).append(r["score"])
+    assert got.keys() == want.keys() and all(got[u] == pytest.approx(want[u], abs=1e-5) for u in want)
+
+
 def test_weekly_listeners_from_daily_sketches_within_five_percent(events):
     weeks = events.where("userId <> '' AND ts IS NOT NULL").select(
         F.date_trunc("week", F.date_from_unix_date(F.floor(F.col("ts") / 86_400_000).cast("int")).cast("timestamp"))
