@@ -21,7 +21,7 @@ from playledger.operators.checks import try_read_parquet
 from playledger.operators.joins import BROADCAST_MAX_ROWS, HOT_KEY_ROWS
 from playledger.operators.star import FACT_COLUMNS, PLAY_PAGE, fact_songplays, filter_plays
 from playledger.schemas import LANDED_FILES, LISTEN_EVENTS
-from playledger.sources.landed import EVENT_PREFIX, event_file_lines, parse_event_lines, split_parsed_lines
+from playledger.sources.landed import EVENT_PREFIX, event_file_lines, parse_event_lines
 
 # Ids of streamed facts: batch id in the high bits, a dense row number below.
 _ROW_BITS = 40
@@ -278,13 +278,17 @@ def landed_lines_writer(staging: str, quarantine: str) -> Callable[[DataFrame, i
     """Split each batch of landed files into good staged lines and quarantined lines."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_event_lines(event_file_lines(batch.where(F.col("path").startswith(EVENT_PREFIX)))).persist()
-        good, bad = split_parsed_lines(parsed)
-        good.select("source_path", "line_no", "page", "userId", "ts").write.mode("overwrite").parquet(
+        parsed = parse_event_lines(event_file_lines(batch.where(F.col("path").startswith(EVENT_PREFIX))))
+        # Kept between the two writes: the staged columns, and the text of bad lines only.
+        text = F.when(F.col("bad_reason").isNotNull(), F.col("line")).alias("line")
+        lines = parsed.select("path", "line_no", "page", "userId", "ts", text, "bad_reason").persist()
+        good = lines.where(F.col("bad_reason").isNull())
+        good.select(F.col("path").alias("source_path"), "line_no", "page", "userId", "ts").write.mode("overwrite").parquet(
             f"{staging}/batch={batch_id}"
         )
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        parsed.unpersist()
+        bad = lines.where(F.col("bad_reason").isNotNull())
+        bad.select("path", "line_no", "line", F.col("bad_reason").alias("reason")).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        lines.unpersist()
 
     return write
 

@@ -227,3 +227,14 @@ def test_daily_listeners_with_watermark_match_batch(spark, events, scratch):
     got = sorted(tuple(r) for r in sjobs.read_daily_active_users(spark, f"{scratch}/out").collect())
     want = sorted(tuple(r) for r in activity.daily_active_users(events).collect())
     assert got == want
+
+
+def test_landed_lines_keep_only_what_is_written(spark, scratch, monkeypatch):
+    files = tables.landed_files(spark, data_dir("sf0.001"))
+    kind, kept = type(files), []
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    sjobs.landed_lines_writer(f"{scratch}/staging", f"{scratch}/quarantine")(files, 0)
+    assert len(kept) == 1
+    assert set(kept[0].columns) == {"path", "line_no", "page", "userId", "ts", "line", "bad_reason"}
+    assert kept[0].where("bad_reason is null and line is not null").count() == 0
