@@ -211,3 +211,11 @@ def test_nested_keys_play_no_part(spark):
     )
     assert landed.stage_event_logs(files).select("ts", "itemInSession").first() == (1, 3)
     assert landed.stage_song_files(files).select("year", "artist_latitude").first() == (2000, "43.500")
+
+
+def test_staging_parses_each_record_once(spark, capsys):
+    files = tables.landed_files(spark, data_dir("sf0.001"))
+    for staged in (landed.stage_event_logs(files), landed.stage_song_files(files)):
+        staged.explain("extended")
+        optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        assert optimized.lower().replace("_", "").count("parsejson") == 1
