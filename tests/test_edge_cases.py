@@ -167,3 +167,17 @@ def test_history_weeks_keep_unreadable_times_visible(spark):
     )
     got = {tuple(r) for r in activity.history_plays_per_week(facts).collect()}
     assert got == {(None, None, "free", 1), (2022, 52, "free", 1)}
+
+
+def test_repeated_hits_are_dealt_out_over_tasks(spark):
+    # Made-up plays of one song, all in one partition; its artist has 30 records.
+    plays = spark.range(200, numPartitions=1).select(
+        F.lit("NextSong").alias("page"), F.col("id").alias("ts"), F.lit("1").alias("userId"), F.lit("t0").alias("song"), F.lit("a").alias("artist"), F.lit(10.5).alias("length")
+    )
+    records = spark.range(30).select(
+        F.format_string("s%d", "id").alias("song_id"), F.format_string("t%d", "id").alias("title"), F.lit("A").alias("artist_id"), F.lit(2000).alias("year"), F.lit(10.2).alias("duration"),
+        F.lit("a").alias("artist_name"), F.lit("").alias("artist_location"), F.lit(1.0).alias("artist_latitude"), F.lit(1.0).alias("artist_longitude"),
+    )
+    tasks = star.lookup_song_ids(plays, records).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 200 * 30
+    assert max(r["count"] for r in tasks) < 200 * 30 / 2
