@@ -145,13 +145,15 @@ def skip_rate_by_song(events: DataFrame, catalogue: DataFrame, share: float = 0.
     # As a struct, a session without an id is a session too.
     session = F.struct("userId", "session_id").alias("session")
     counted = plays.groupBy(session, "ts", *MATCH_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    moments = counted.groupBy("session", "ts").agg(F.collect_list(F.struct(*MATCH_KEYS, "n")).alias("played"))
-    linked = with_neighbours(moments, ["session"], F.floor(F.col("ts") / F.lit(bucket_ms)), [F.col("ts")], ["ts"])
+    # Dealt out by session and hour once, for the moments and for their neighbours.
+    hours = counted.withColumn("hour", F.floor(F.col("ts") / F.lit(bucket_ms))).repartition("session", "hour")
+    moments = hours.groupBy("session", "hour", "ts").agg(F.collect_list(F.struct(*MATCH_KEYS, "n")).alias("played"))
+    linked = with_neighbours(moments, ["session"], F.col("hour"), [F.col("ts")], ["ts"])
     heard = linked.where("_has_next").select((F.col("next_ts") - F.col("ts")).alias("heard_ms"), F.inline("played"))
     left = F.col("heard_ms") < F.col("_k_secs") * 1000 * F.lit(share)
     per_key = heard.groupBy(*MATCH_KEYS).agg(F.sum("n").alias("plays"), F.sum(F.when(left, F.col("n")).otherwise(0)).alias("skipped"))
     songs = catalogue_keys(catalogue).select(*MATCH_KEYS, "song_id").distinct()
-    per_song = catalogue_join(per_key, songs, MATCH_KEYS, distinct=True).groupBy("song_id").agg(F.sum("plays").alias("plays"), F.sum("skipped").alias("skipped"))
+    per_song = catalogue_join(per_key, songs, MATCH_KEYS, unique=True).groupBy("song_id").agg(F.sum("plays").alias("plays"), F.sum("skipped").alias("skipped"))
     return per_song.withColumn("skip_rate", F.col("skipped") / F.col("plays"))
 
 

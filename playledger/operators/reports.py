@@ -21,7 +21,7 @@ def plays_per_title(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     per_song = songplays.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
         F.count(F.lit(1)).alias("_plays")
     )
-    titled = catalogue_join(per_song, songs.select("song_id", "title"), ["song_id"], distinct=True)
+    titled = catalogue_join(per_song, songs.select("song_id", "title"), ["song_id"], unique=True)
     return titled.groupBy("title").agg(F.sum("_plays").cast("bigint").alias("count"))
 
 

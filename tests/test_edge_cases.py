@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators import reports, star
+from playledger.operators import joins, reports, star
 from playledger.schemas import LISTEN_EVENTS, SONG_RECORDS
 
 # Made-up catalogue and plays for the tests.
@@ -181,3 +181,11 @@ def test_repeated_hits_are_dealt_out_over_tasks(spark):
     tasks = star.lookup_song_ids(plays, records).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 200 * 30
     assert max(r["count"] for r in tasks) < 200 * 30 / 2
+
+
+def test_unique_keys_need_no_search_for_hot_ones(spark, monkeypatch):
+    monkeypatch.setattr(joins, "salted_join", None)
+    left = spark.createDataFrame([(1, "x"), (2, "y"), (None, "z")], "k int, a string")
+    right = spark.createDataFrame([(1, 5), (1, 6), (3, 7), (None, 8)], "k int, b int")
+    found = joins.catalogue_join(left, right, ["k"], broadcast_max_rows=0, unique=True)
+    assert sorted(map(tuple, found.collect())) == [(1, "x", 5), (1, "x", 6)]
