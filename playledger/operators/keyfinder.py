@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from playledger.session import checkpointed
 
+# Rows from which differences are learned before the whole table is tried.
+FIRST_ROWS = 20_000
+# Pairs of rows looked up per set that fails.
+PAIRS = 1_000
+
 
 def _smallest_hitting(differences: set[int], columns: int) -> set[int]:
     """All minimal sets of columns, as bits, that share one with every difference."""
@@ -25,29 +30,50 @@ def _smallest_hitting(differences: set[int], columns: int) -> set[int]:
     return found
 
 
-def _differences(rows: DataFrame, tried: int) -> DataFrame:
-    """The columns in which different rows with equal ``tried`` columns differ, as bits in ``seen``."""
-    whole = F.struct(*rows.columns)
-    ends = rows.groupBy(*[c for i, c in enumerate(rows.columns) if tried >> i & 1]).agg(F.min(whole).alias("a"), F.max(whole).alias("b"))
-    bits = [F.when(F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), 0).otherwise(1 << i) for i, c in enumerate(rows.columns)]
-    return ends.select(F.lit(tried).alias("tried"), sum(bits, F.lit(0)).alias("seen")).where("seen > 0").distinct()
+def _differences(rows: DataFrame, sets: set[int]) -> set[tuple[int, int]]:
+    """(set, difference) for the sets that don't identify the rows: columns in which rows differ that agree in the set.
+
+    Groups keep only the numbers of two of their rows, and some groups of each set are enough
+    to show that it fails, so that only the rows of these are looked up.
+    """
+    columns = [c for c in rows.columns if c != "row"]
+    pairs = [
+        rows.groupBy(*[c for i, c in enumerate(columns) if tried >> i & 1])
+        .agg(F.min("row").alias("a"), F.max("row").alias("b"))
+        .where("a < b").limit(PAIRS).select(F.lit(tried).alias("tried"), "a", "b")
+        for tried in sorted(sets)
+    ]
+    ends = checkpointed(reduce(DataFrame.unionByName, pairs)).select("*", F.explode(F.array("a", "b")).alias("row"))
+    whole = F.struct(*columns)
+    found = rows.join(F.broadcast(ends), "row").groupBy("tried", "a", "b").agg(F.min(whole).alias("x"), F.max(whole).alias("y"))
+    bits = [F.when(F.col(f"x.{c}").eqNullSafe(F.col(f"y.{c}")), 0).otherwise(1 << i) for i, c in enumerate(columns)]
+    return {(r["tried"], r["seen"]) for r in found.select("tried", sum(bits, F.lit(0)).alias("seen")).distinct().collect()}
+
+
+def _keys(rows: DataFrame, differences: set[int]) -> set[int]:
+    """The minimal keys of ``rows`` as bits; differences met on the way are added to ``differences``."""
+    keys: set[int] = set()
+    while new := _smallest_hitting(differences, len(rows.columns) - 1) - keys:
+        failed = _differences(rows, new)
+        keys |= new - {tried for tried, _ in failed}
+        differences |= {seen for _, seen in failed}
+    return keys
 
 
 def table_keys(table: DataFrame) -> list[str]:
     """The minimal keys of ``table``, each as column names joined by commas in the order of the table.
 
     Equal rows count as one and null equals null.  Only sets of columns reach the driver.
+    Differences are first learned from some of the rows, which rules out most sets before
+    all rows are grouped by the others.
     """
     names = table.columns
-    rows = checkpointed(table.distinct().toDF(*[f"c{i}" for i in range(len(names))]))
-    if rows.limit(2).count() < 2:
+    rows = checkpointed(table.distinct().toDF(*[f"c{i}" for i in range(len(names))]).withColumn("row", F.monotonically_increasing_id()))
+    differences: set[int] = set()
+    _keys(checkpointed(rows.limit(FIRST_ROWS)), differences)
+    keys = _keys(rows, differences)
+    if keys == {0}:  # fewer than two rows: every column identifies them
         return list(names)
-    keys: set[int] = set()
-    differences = {r["seen"] for r in _differences(rows, 0).collect()}
-    while new := _smallest_hitting(differences, len(names)) - keys:
-        failed = reduce(DataFrame.unionByName, [_differences(rows, tried) for tried in sorted(new)]).collect()
-        keys |= new - {r["tried"] for r in failed}
-        differences |= {r["seen"] for r in failed}
     return sorted(",".join(n for i, n in enumerate(names) if key >> i & 1) for key in keys)
 
 

@@ -70,3 +70,13 @@ def test_impact_equals_building_the_facts_twice(spark):
     assert found == {s: (s not in held, old.get(s, 0), new.get(s, 0)) for (s,) in merge.catalogue_updates(parsed).select("song_id").collect()}
     again = merge.update_impact(events, after, parsed)
     assert again.where(F.col("facts_before") != F.col("facts_after")).count() == 0
+
+
+def test_keys_need_more_than_the_first_rows(spark, monkeypatch):
+    # The first rows and single pairs show few differences; all rows must still be tried.
+    monkeypatch.setattr(keyfinder, "FIRST_ROWS", 3)
+    monkeypatch.setattr(keyfinder, "PAIRS", 1)
+    draw = random.Random(7)
+    rows = [tuple(draw.choice([None, 1, 2, 3, 4]) for _ in range(4)) for _ in range(30)]
+    table = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    assert keyfinder.table_keys(table) == plain_keys(rows, table.columns)
