@@ -4,8 +4,9 @@ A merge-type (BPE) encoding is the only way to cut a text into pieces such that
 two neighbours, joined and merged anew, come apart at the same place again.  So a
 text is cut from left to right into the longest pieces that fit their predecessor.
 Where no piece fits, the position is marked as failed and the piece before it gives
-way to its next shorter match.  An Aho-Corasick automaton finds all matches in one
-pass, and each pair of neighbours is merged only once per task.
+way to its next shorter match.  A trie finds the longest match, only where a piece may
+start.  Whether two neighbours stay apart follows from the last merge of each piece, so
+nothing is merged anew.
 """
 
 from __future__ import annotations
@@ -42,51 +43,88 @@ class PieceEncoder:
         self.joined = {piece[i : i + 2] for piece in ids for i in range(len(piece) - 1)}
         if any("\n" in pair or pair[1] == SPACE != pair[0] for pair in self.joined):
             raise ValueError("the model has pieces that reach over a space or a line end")
-        self.automaton = ahocorasick.Automaton()
-        whole = {piece for piece in ids if len(piece) == 1 or self.merge(piece) == [piece]}
-        for piece in whole:
-            self.automaton.add_word(piece, len(piece))
-        self.automaton.make_automaton()
-        prefixes = lambda piece: (piece[:n] for n in range(len(piece) - 1, 0, -1))
-        self.shorter = {piece: next((x for x in prefixes(piece) if x in whole or len(x) == 1), None) for piece in whole}
-        self.fits = WordMemory(lambda pair: self.merge(pair[0] + pair[1]) == [*pair])
-
-    def merge(self, text: str) -> list[str]:
-        """Merge the best-ranked neighbours, leftmost first, until none is a piece."""
-        parts, rank, never = list(text), self.rank.get, float("inf")
+        merged = {piece: self.merge(piece) for piece in ids if len(piece) > 1}
+        merged = {piece: steps for piece, (parts, steps) in merged.items() if parts == [piece]}
+        self.last_merge = {piece: steps[-1] for piece, steps in merged.items()}
+        self.unordered = {piece for piece, steps in merged.items() if any(a[0] > b[0] for a, b in zip(steps, steps[1:]))}
+        self.trie = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        # The longest piece, or else the first character, that each start of a piece begins with.
+        self.longest: dict[str, str] = {}
+        for piece in [*merged, *(piece for piece in ids if len(piece) == 1)]:
+            self.trie.add_word(piece)
+            for start in (piece[:n] for n in range(1, len(piece) + 1)):
+                if start not in self.longest:
+                    self.longest[start] = start if len(start) == 1 or start in merged else self.longest[start[:-1]]
+        self.most = max(map(len, self.longest), default=1)
+        self.fits = WordMemory(self.stay_apart)
+
+    def merge(self, text: str) -> tuple[list[str], list[tuple[float, str, str]]]:
+        """Merge the best-ranked neighbours, leftmost first, until none is a piece.
+
+        Returns what is left, and the rank and both sides of each merge in turn.
+        """
+        parts, steps, rank, never = list(text), [], self.rank.get, float("inf")
         ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
         while ranks and (best := min(ranks)) < never:
             i = ranks.index(best)
+            steps.append((best, parts[i], parts[i + 1]))
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
             del ranks[i]
             if i:
                 ranks[i - 1] = rank(parts[i - 1] + parts[i], never)
             if i < len(ranks):
                 ranks[i] = rank(parts[i] + parts[i + 1], never)
-        return parts
+        return parts, steps
+
+    def stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether the text of two pieces, merged from its characters, ends as these two.
+
+        Takes back the merges at the border, latest first.  The two would not have come
+        about if what then meets there makes a piece that ranks before the next merge of
+        either side.  This needs pieces whose merges went by rank; others are merged anew.
+        """
+        left, right = pair
+        if left in self.unordered or right in self.unordered:
+            return self.merge(left + right)[0] == [left, right]
+        rank, last_merge, never = self.rank.get, self.last_merge.get, float("inf")
+        character = (-never, "", "")
+        left_next = right_next = never
+        while True:
+            across = rank(left + right, never)
+            # Of equal ranks the leftmost merges first.
+            if across < left_next and across <= right_next:
+                return False
+            (left_rank, _, inner_left), (right_rank, inner_right, _) = last_merge(left, character), last_merge(right, character)
+            if left_rank > right_rank:
+                left, left_next = inner_left, left_rank
+            elif inner_right:
+                right, right_next = inner_right, right_rank
+            else:
+                return True
 
     def cut(self, text: str) -> list[str]:
         """The pieces of a non-empty text; characters outside the vocabulary stand alone."""
-        size, fits, shorter = len(text), self.fits, self.shorter
-        longest = [1] * size
-        for end, n in self.automaton.iter(text):  # by their ends, so the longest from a start comes last
-            longest[end - n + 1] = n
-        failed = bytearray(size // 8 + 1)  # one bit per position
+        size, most, fits, longest, known_start = len(text), self.most, self.fits, self.longest, self.trie.longest_prefix
+        failed = bytearray(size + 1)
         pieces: list[str] = []
-        at, piece = 0, text[: longest[0]]
-        while True:
+        at, last, piece = 0, "", ""
+        while at < size:
+            if not piece:
+                ahead = text[at : at + most]
+                start = ahead[: known_start(ahead) or 1]
+                piece = longest.get(start, start)
             end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not pieces or fits[pieces[-1], piece]):
+            if not failed[end] and (not at or fits[last, piece]):
                 pieces.append(piece)
-                if end == size:
-                    return pieces
-                at, piece = end, text[end : end + longest[end]]
-            elif shorter.get(piece):
-                piece = shorter[piece]
+                at, last, piece = end, piece, ""
+            elif len(piece) > 1:
+                piece = longest[piece[:-1]]
             else:
-                failed[at >> 3] |= 1 << (at & 7)
+                failed[at] = True
                 piece = pieces.pop()
                 at -= len(piece)
+                last = pieces[-1] if pieces else ""
+        return pieces
 
     def apart(self, text: str) -> list[str]:
         """``text`` cut wherever no piece joins two characters."""
@@ -96,18 +134,14 @@ class PieceEncoder:
     def encode(self, chunk: bytes) -> bytes:
         """The ids of a chunk as little-endian 32-bit integers."""
         text = chunk.decode("utf-8", "replace").replace(" ", SPACE)
-        code = self.code
-        return b"".join(
-            code[piece] if piece in code else b"".join(self.byte_code[b] for b in piece.encode())
-            for part in ([text] if len(text) <= LONG else self.apart(text))
-            for piece in self.cut(part)
-        )
+        pieces = self.cut(text) if len(text) <= LONG else [piece for part in self.apart(text) for piece in self.cut(part)]
+        return b"".join([self.code.get(piece) or b"".join([self.byte_code[b] for b in piece.encode()]) for piece in pieces])
 
 
 @functools.lru_cache(maxsize=1)
 def _encoder(model: bytes) -> tuple[PieceEncoder, WordMemory]:
     encoder = PieceEncoder(model)
-    return encoder, WordMemory(encoder.encode)
+    return encoder, WordMemory(encoder.encode, 400_000)
 
 
 def read_model(path: str) -> bytes:

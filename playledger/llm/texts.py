@@ -77,20 +77,25 @@ def map_texts(docs: DataFrame, make: Callable[[], TextFunction], new: str, keep:
 
 
 class WordMemory(dict):
-    """Values worked out once per word; all are forgotten when ``most`` or ``MEMORY_BYTES`` are held.
+    """Values worked out once per word; at most ``most`` or ``MEMORY_BYTES`` are held.
 
+    When half of that is full, words not asked for since the last time are forgotten.
     Long strings seldom come again, so they are worked out each time.
     """
 
     def __init__(self, find: Callable[[Any], Any], most: int = 200_000):
         super().__init__()
         self.find, self.most, self.held = find, most, 0
+        self.older: dict[Any, Any] = {}
 
     def __missing__(self, word: Any) -> Any:
-        value = self.find(word)
+        value = self.older.pop(word, self)
+        if value is self:
+            value = self.find(word)
         if len(word) <= LONGEST_KNOWN:
             self.held += getsizeof(word) + getsizeof(value)
-            if len(self) >= self.most or self.held > MEMORY_BYTES:
+            if 2 * len(self) >= self.most or 2 * self.held > MEMORY_BYTES:
+                self.older = dict(self)
                 self.clear()
                 self.held = 0
             self[word] = value

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playledger.llm import pieces, token_counts
+from playledger.llm.texts import WordMemory
 
 
 def test_pieces_equal_the_library(spark, odd_documents, odd_texts, tokenizer):
@@ -43,6 +46,34 @@ def test_any_text_cuts_as_the_library_does(tokenizer):
     check()
 
 
+def test_new_words_are_cut_without_merging(tokenizer, monkeypatch):
+    encoder = pieces.PieceEncoder(tokenizer("piece_bpe_32k.model"))
+    monkeypatch.setattr(encoder, "merge", None)
+    text = "unforeseeably interwoven thistledown"
+    assert [encoder.processor.piece_to_id(p) for word in text.split() for p in encoder.cut("▁" + word)] == encoder.processor.encode(text)
+
+
+def test_neighbours_stay_apart_as_merging_leaves_them(tokenizer):
+    encoder = pieces.PieceEncoder(tokenizer("piece_bpe_32k.model"))
+    draw, known = random.Random(5), sorted(encoder.code)
+    alike = [p for p in known if len(set(p)) == 1 and len(p) > 1]
+    pairs = [(draw.choice(known), draw.choice(known)) for _ in range(5000)] + [(a, b) for a in alike for b in alike]
+    merged = [encoder.merge(a + b)[0] == [a, b] for a, b in pairs]
+    assert {*merged} == {True, False}
+    assert [encoder.stay_apart(pair) for pair in pairs] == merged
+    encoder.unordered = set(known)
+    assert [encoder.stay_apart(pair) for pair in pairs] == merged
+
+
+def test_words_in_use_are_not_forgotten():
+    found = []
+    memory = WordMemory(lambda word: found.append(word) or len(word), most=10)
+    for i in range(100):
+        assert memory["often"] == 5 and memory[f"once{i}"] == len(f"once{i}")
+        assert len(memory) + len(memory.older) <= 10
+    assert found.count("often") == 1
+
+
 def test_counts_equal_the_library(odd_documents, tokenizer):
     rules = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_str(rules.decode())
