@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from playledger.llm.texts import TextFunction, WordMemory, map_texts
 
 SPACE = "▁"
-# No piece joins the characters on both sides of these cuts.
+# One way to cut a text where no piece joins two characters; ``PieceEncoder.chunks`` finds all such places.
 CHUNK = re.compile(rb"\n| *[^ \n]+| +")
 # Longer chunks are first cut where no piece joins two characters.
 LONG = 64
@@ -43,6 +44,12 @@ class PieceEncoder:
         self.joined = {piece[i : i + 2] for piece in ids for i in range(len(piece) - 1)}
         if any("\n" in pair or pair[1] == SPACE != pair[0] for pair in self.joined):
             raise ValueError("the model has pieces that reach over a space or a line end")
+        # Whether some piece may join two neighbouring bytes; the bytes of one character always stay together.
+        self.joins = np.zeros((256, 256), bool)
+        self.joins[:, 0x80:0xC0] = True
+        for pair in self.joined:
+            left, right = (c.replace(SPACE, " ").encode() for c in pair)
+            self.joins[left[-1], right[0]] = True
         merged = {piece: self.merge(piece) for piece in ids if len(piece) > 1}
         merged = {piece: steps for piece, (parts, steps) in merged.items() if parts == [piece]}
         self.last_merge = {piece: steps[-1] for piece, steps in merged.items()}
@@ -131,6 +138,17 @@ class PieceEncoder:
         cuts = [i for i in range(1, len(text)) if text[i - 1 : i + 1] not in self.joined]
         return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
 
+    def chunks(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """``texts`` cut wherever no piece joins two characters, and where the chunks of each text start and end."""
+        joined, ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        data = np.frombuffer(joined, np.uint8)
+        cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = ~self.joins[data[:-1], data[1:]]
+        cut[ends] = True
+        places = np.flatnonzero(cut)
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(joined)])
+        return chunks.dictionary_encode(), np.searchsorted(places, ends)
+
     def encode(self, chunk: bytes) -> bytes:
         """The ids of a chunk as little-endian 32-bit integers."""
         text = chunk.decode("utf-8", "replace").replace(" ", SPACE)
@@ -160,17 +178,18 @@ def encode_texts(docs: DataFrame, model: bytes, keep: list[str]) -> DataFrame:
     """
 
     def make() -> TextFunction:
-        import numpy as np
-
         encoder, known = _encoder(model)
         mark = SPACE.encode()
 
         def of(texts: list[bytes]) -> dict:
-            coded = [b"".join(map(known.__getitem__, CHUNK.findall(b" " + t.replace(mark, b" ")))) if t else b"" for t in texts]
-            flat = np.frombuffer(b"".join(coded), dtype="<i4")
-            ends = np.cumsum([0, *(len(c) // 4 for c in coded)])
+            chunks, bounds = encoder.chunks([b" " + t.replace(mark, b" ") if t else b"" for t in texts])
+            # Each different chunk is looked up once, then its ids are put wherever it stands.
+            codes = [known[c] for c in chunks.dictionary.to_numpy(zero_copy_only=False).tolist()]
+            _, places, data = pa.array(codes, pa.large_binary()).take(chunks.indices).buffers()
+            flat = np.frombuffer(data or b"", "<i4")
+            ends = np.frombuffer(places, np.int64)[bounds] // 4
             decoded = [encoder.processor.decode(flat[a:b].tolist()) if b > a else "" for a, b in zip(ends, ends[1:])]
-            return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32())), "decoded": decoded}
+            return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat[: ends[-1]], pa.int32())), "decoded": decoded}
 
         return of
 

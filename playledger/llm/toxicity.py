@@ -9,6 +9,7 @@ labelled toxic documents use and others don't then score it.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -31,6 +32,7 @@ REPEATED, DISGUISED, GAP, DROPPED = 0.5, 1.5, 0.3, 8.0
 
 EDGE, OTHER = 0, 27  # symbol numbers: word edge, a to z, any other letter
 SYMBOLS = 28
+LONGEST = 12  # letters of a word beginning, unless it is a whole word
 EDGES = """.,;:?!"'()[]{}<>%&#*=/\\|_~^`-"""
 SUSPECT = re.compile(r"[^\W\d_][^\w\s]+[^\W\d_]|[^\W\d_]_+[^\W\d_]|[\d@$!|+(€£¡][^\W\d_]|[^\W\d_][\d@$!|+(€£¡]|([^\W\d_])\1\1")
 DOUBLED = re.compile(r"([^\W\d_])\1")
@@ -139,7 +141,7 @@ def _letter_signs(signs: str) -> set[str]:
 
 def beginnings(restored: str) -> set[str]:
     """The words of a restored spot, and their beginnings of four letters or more."""
-    return {w[:n] for w in restored.split() for n in range(min(4, len(w)), min(len(w), 12) + 1)} | set(restored.split())
+    return {w[:n] for w in restored.split() for n in range(min(4, len(w)), min(len(w), LONGEST) + 1)} | set(restored.split())
 
 
 @dataclass
@@ -150,23 +152,80 @@ class Model:
     weights: tuple[float, ...] = (0.0, 0.0, 0.0)
 
 
+@functools.cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: the lower-case letter, or 0 for other characters; and whether it is a mark that never stands for a letter."""
+    lower, marks = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, bool)
+    for c in map(chr, range(1 << 16)):
+        # Where the lower-case form has several characters or depends on the word, the word is read in full.
+        if c.isalpha() and len(c.lower()) == 1 and c != "Σ":
+            lower[ord(c)] = ord(c.lower())
+    marks[[ord(c) for c in EDGES if c not in LOOKS_LIKE]] = True
+    return lower, marks
+
+
+def _starts(letters: np.ndarray) -> np.ndarray:
+    """A 22-bit hash of the first one, two, ... letters of each column."""
+    hashed = letters.copy()
+    for i in range(1, len(letters)):
+        hashed[i] += hashed[i - 1] * np.uint32(0x01000193)
+    return hashed * np.uint32(0x9E3779B1) >> 10
+
+
 class Reader:
-    """Evidence of a text by the words in it."""
+    """Evidence of texts by the words in them."""
 
     def __init__(self, model: Model):
         self.restorer, self.evidence = Restorer(model.costs), model.evidence
-        self.known = WordMemory(lambda w: self.weigh(self.restorer.word(w)))
+        self.known = WordMemory(lambda w: self.weigh(self.restorer.word(w.encode())))
+        self.telling = np.zeros(1 << 22, bool)
+        for beginning in self.evidence:
+            letters = re.sub(r"(.)\1+", r"\1", beginning)[:LONGEST]
+            self.telling[_starts(np.array([[ord(c)] for c in letters], np.uint32))[-1]] = True
 
     def weigh(self, restored: str) -> tuple[float, str]:
         """The strongest evidence of a restored spot and the beginning that gives it."""
         return max(((self.evidence[b], b) for b in beginnings(restored) if b in self.evidence), default=(0.0, ""))
 
-    def strongest(self, text: bytes) -> tuple[float, float]:
-        """Evidence of the strongest spot, and of the next two with other words."""
-        words = text.split()
-        spots = set(map(self.known.__getitem__, set(words))) | {self.weigh(s) for s in self.restorer.spaced(words)}
-        top = sorted((e for e, _ in spots), reverse=True)
-        return (top[0] if top else 0.0), sum(top[1:3])
+    def doubtful(self, chars: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Which words, by where they start among all characters, may hold evidence.
+
+        The readings of a word of letters, with or without marks around it, differ from it in
+        repeated letters only.  So if, repetitions aside, no evidence starts like it, it holds none.
+        """
+        lower, marks = _characters()
+        chars = np.minimum(chars, len(lower) - 1)
+        letters = lower[chars]
+        before = np.concatenate([[0], letters[:-1]])
+        is_letter = letters > 0
+        # Counts the runs of letters; any other sign counts as two.
+        usual = is_letter | marks[chars] | (chars == 32) | (chars - 9 < 5)
+        odd = np.where(usual, is_letter & (before == 0), np.uint8(2))
+        single = is_letter & (letters != before)
+        kept, place = np.concatenate([letters[single], np.zeros(LONGEST, np.uint32)]), np.concatenate([[0], np.cumsum(single)])
+        first, size = place[starts], np.diff(place[np.append(starts, len(chars))])
+        ahead = np.arange(LONGEST)[:, None]
+        likely = self.telling[_starts(kept[first + ahead])] & (ahead < size)
+        return (np.add.reduceat(odd, starts, dtype=np.int64) > 1) | likely.any(axis=0)
+
+    def strongest(self, texts: list[bytes]) -> list[tuple[float, float]]:
+        """For each text, evidence of the strongest spot, and of the next two with other words."""
+        decoded = [t.decode("utf-8", "replace") for t in texts]
+        joined = " ".join(["", *decoded, ""])
+        chars = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        space = (chars == 32) | (chars - 9 < 5)
+        starts, ends = np.flatnonzero(space[:-1] & ~space[1:]) + 1, np.flatnonzero(~space[:-1] & space[1:]) + 1
+        spots: list[set] = [set() for _ in texts]
+        if len(starts):
+            text = np.searchsorted(np.cumsum([1 + len(t) for t in decoded]), starts)
+            some = self.doubtful(chars, starts)
+            for i, a, b in zip(text[some].tolist(), starts[some].tolist(), ends[some].tolist()):
+                spots[i].add(self.known[joined[a:b]])
+            short = ends - starts == 1
+            for i in np.unique(text[2:][short[:-2] & short[1:-1] & short[2:] & (text[:-2] == text[2:])]).tolist():
+                spots[i].update(map(self.weigh, self.restorer.spaced(texts[i].split())))
+        top = [sorted((e for e, _ in found), reverse=True)[:3] or [0.0] for found in spots]
+        return [(first, sum(more)) for first, *more in top]
 
 
 def _document_counts(sample: DataFrame, costs: np.ndarray) -> DataFrame:
@@ -217,7 +276,7 @@ def fit(sample: DataFrame, costs: np.ndarray, most_words: int = 20_000) -> Model
 
     def make() -> TextFunction:
         reader = Reader(model)
-        return lambda texts: dict(zip(("one", "more"), zip(*map(reader.strongest, texts))))
+        return lambda texts: dict(zip(("one", "more"), zip(*reader.strongest(texts))))
 
     seen = map_texts(rest, make, "one double, more double", ["label"]).toPandas()
     model.weights = _logistic(seen[["one", "more"]].to_numpy(float), seen["label"].to_numpy(float))
@@ -246,6 +305,6 @@ def score(docs: DataFrame, model: Model, keep: list[str], name: str = "score") -
         reader = Reader(model)
         a, b, c = model.weights
         chance = lambda one, more: 1 / (1 + np.exp(-np.clip(a * one + b * more + c, -500, 500)))
-        return lambda texts: {name: [float(chance(*reader.strongest(t))) for t in texts]}
+        return lambda texts: {name: [float(chance(*found)) for found in reader.strongest(texts)]}
 
     return map_texts(docs, make, f"`{name}` double", keep)

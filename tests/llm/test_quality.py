@@ -7,6 +7,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playledger.llm import labelled, outliers, subwords, toxicity
@@ -132,6 +134,31 @@ def test_disguises_at_word_ends_in_short_runs_and_by_doubling(spark):
     assert reader.spaced("so b l ö d is".encode().split()) == ["blöd"]
 
 
+def test_words_that_cannot_hold_evidence_are_not_read(odd_texts):
+    costs = np.random.default_rng(2).uniform(1, 6, (toxicity.SYMBOLS,) * 3)
+    model = toxicity.Model(costs, {"abba": 2.0, "ab": 1.5, "baba": 3.0, "bö": 1.25, "aab": 4.0, "σας": 1.75, "a-b": 5.0, "abababababababab": 6.0})
+    reader = toxicity.Reader(model)
+
+    def by_every_word(text):
+        words = text.split()
+        spots = {reader.weigh(reader.restorer.word(w)) for w in words} | set(map(reader.weigh, reader.restorer.spaced(words)))
+        top = sorted((e for e, _ in spots), reverse=True) or [0.0]
+        return top[0], sum(top[1:3])
+
+    # Letters and signs put together at random.
+    @settings(max_examples=400, deadline=None)
+    @given(st.lists(st.text(st.sampled_from("aabbABöÖΣσας  \n.,!&_-'4@8İß\x1c\xa0𝒜"), max_size=40), max_size=4))
+    def check(texts):
+        raw = [t.encode() for t in texts]
+        assert reader.strongest(raw) == [by_every_word(t) for t in raw]
+
+    check()
+    raw = [(t or "").encode() for t in odd_texts]
+    assert reader.strongest(raw) == [by_every_word(t) for t in raw]
+    reader.known.clear()
+    assert reader.strongest([b"plain words, [Ordinary] ones and abba."]) == [(2.0, 0)] and [*reader.known] == ["abba."]
+
+
 def test_parts_of_a_text_are_those_of_its_words():
     settings = subwords.Settings()
     parts = lambda text: sorted(subwords.text_parts(text.encode(), settings).tolist())

@@ -53,6 +53,15 @@ def test_new_words_are_cut_without_merging(tokenizer, monkeypatch):
     assert [encoder.processor.piece_to_id(p) for word in text.split() for p in encoder.cut("▁" + word)] == encoder.processor.encode(text)
 
 
+def test_texts_share_their_chunks(tokenizer):
+    encoder = pieces.PieceEncoder(tokenizer("piece_bpe_32k.model"))
+    texts = [" thistledown漢 é\n".encode() * 3, b"", b" thistledown", b"\n", " 漢".encode()]
+    chunks, bounds = encoder.chunks(texts)
+    assert [b"".join(chunks[a:b].to_pylist()) for a, b in zip(bounds, bounds[1:])] == texts
+    # The sign after a word is no part of it, so that the word is the same in all texts.
+    assert chunks.to_pylist().count(b" thistledown") == 4 and len(chunks.dictionary) < len(chunks) / 2
+
+
 def test_neighbours_stay_apart_as_merging_leaves_them(tokenizer):
     encoder = pieces.PieceEncoder(tokenizer("piece_bpe_32k.model"))
     draw, known = random.Random(5), sorted(encoder.code)
