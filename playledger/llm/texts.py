@@ -11,15 +11,18 @@ from collections.abc import Callable, Iterator
 from sys import getsizeof
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: A maximal run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-# Rows handled at once, so that a batch is never held in several forms.
+# Rows and bytes of text handled at once, so that a batch is never held in several forms.
 SLICE_ROWS = 128
+SLICE_BYTES = 1 << 20
 # Bytes of words and values that one memory holds, and of the longest word in it.
 MEMORY_BYTES = 32 << 20
 LONGEST_KNOWN = 100
@@ -49,6 +52,18 @@ def row_key(df: DataFrame):
     return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
 
 
+def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut into runs of rows, bounded by number and by the bytes in column ``text``; a longer text stands alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        full = int(np.searchsorted(ends, before + SLICE_BYTES, "right"))
+        size = min(max(full - start, 1), SLICE_ROWS)
+        yield batch.slice(start, size)
+        start += size
+
+
 def map_texts(docs: DataFrame, make: Callable[[], TextFunction], new: str, keep: list[str], text: str = "text") -> DataFrame:
     """The ``keep`` columns of ``docs``, followed by the columns ``new`` (a DDL list) made from each whole text.
 
@@ -67,8 +82,7 @@ def map_texts(docs: DataFrame, make: Callable[[], TextFunction], new: str, keep:
         types = [to_arrow_type(k) for k in kinds]
         of = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
+            for part in slices(batch, len(keep)):
                 made = of([t or b"" for t in part.column(len(keep)).to_pylist()])
                 columns = [made[n] if isinstance(made[n], pa.Array) else pa.array(made[n], t) for n, t in zip(names, types)]
                 yield pa.RecordBatch.from_arrays(part.columns[:-1] + columns, names=[*keep, *names])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playledger.llm import pieces, token_counts
-from playledger.llm.texts import WordMemory
+from playledger.llm.texts import SLICE_BYTES, SLICE_ROWS, WordMemory, slices
 
 
 def test_pieces_equal_the_library(spark, odd_documents, odd_texts, tokenizer):
@@ -62,6 +63,14 @@ def test_texts_share_their_chunks(tokenizer):
     assert chunks.to_pylist().count(b" thistledown") == 4 and len(chunks.dictionary) < len(chunks) / 2
 
 
+def test_long_texts_are_not_held_together():
+    texts = [b"x" * (SLICE_BYTES // 2), None, b"y" * (SLICE_BYTES // 2), b"z" * 2 * SLICE_BYTES, b"", b"one"] + [b"short"] * SLICE_ROWS
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts}).slice(1)
+    parts = [*slices(batch, 1)]
+    assert [p.num_rows for p in parts] == [2, 1, SLICE_ROWS, 2]
+    assert pa.Table.from_batches(parts).to_pylist() == batch.to_pylist() and [*slices(batch.slice(0, 0), 1)] == []
+
+
 def test_neighbours_stay_apart_as_merging_leaves_them(tokenizer):
     encoder = pieces.PieceEncoder(tokenizer("piece_bpe_32k.model"))
     draw, known = random.Random(5), sorted(encoder.code)
