@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.texts import SLICE_ROWS, TextFunction, WordMemory, map_texts
+from playledger.llm.texts import TextFunction, WordMemory, map_texts, slices
 
 # Letters that digits and signs are used for.
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -54,9 +54,8 @@ def letter_costs(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS**3, dtype=np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                texts = batch.column(0).slice(start, SLICE_ROWS).to_pylist()
-                joined = b"  ".join(t or b"" for t in texts).translate(None, bytes(range(0x80, 0xC0)))
+            for part in slices(batch, 0):
+                joined = b"  ".join(t or b"" for t in part.column(0).to_pylist()).translate(None, bytes(range(0x80, 0xC0)))
                 s = table[np.frombuffer(joined, dtype=np.uint8)]
                 if len(s) > 2:
                     total += np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=SYMBOLS**3)
