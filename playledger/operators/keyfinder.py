discover_table_keys: try column sets on some groups first, and group rows by hashes

Symptom: the job shuffled over ten times the data it read.
Evidence: on 0.06 GB of tables it wrote 686 MB of shuffle data; every column set that was tried sent its values for all rows through a shuffle, though most sets failed.
Fix: a set is tried on one in 16 groups of equal values before all of them, and rows are grouped by a hash of their values; where only different values share a hash, the values themselves are grouped. The first rows come from one partition.
Effect: at 1 GB of input CPU 1700 -> 1763 s, shuffle 7.42 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 1095 -> 476 MB; at 6 GB of input CPU 3870 -> 3248 s, shuffle 31.86 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 5.17 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 545 -> 616 MB; with hot keys, at 1 GB of input CPU 1205 -> 1281 s, shuffle 3.62 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 611 -> 510 MB.

@@ -19,6 +19,8 @@ from playledger.session import checkpointed
 FIRST_ROWS = 20_000
 # Pairs of rows looked up per set that fails.
 PAIRS = 1_000
+# One in so many groups of equal values is looked at before all of them are.
+GROUPS = 16
 
 
 def _smallest_hitting(differences: set[int], columns: int) -> set[int]:
@@ -30,32 +32,45 @@ def _smallest_hitting(differences: set[int], columns: int) -> set[int]:
     return found
 
 
-def _differences(rows: DataFrame, sets: set[int]) -> set[tuple[int, int]]:
+def _differences(rows: DataFrame, sets: set[int], one_in: int = 1, exact: bool = False) -> set[tuple[int, int]]:
     """(set, difference) for the sets that don't identify the rows: columns in which rows differ that agree in the set.
 
     Groups keep only the numbers of two of their rows, and some groups of each set are enough
-    to show that it fails, so that only the rows of these are looked up.
+    to show that it fails, so that only the rows of these are looked up.  Rows are grouped by a
+    hash of their values, which is shorter.  Sets for which only different values with equal
+    hashes turn up are tried again with ``exact`` values.  Of ``one_in`` groups only one is formed,
+    with all of its rows.
     """
     columns = [c for c in rows.columns if c != "row"]
-    pairs = [
-        rows.groupBy(*[c for i, c in enumerate(columns) if tried >> i & 1])
-        .agg(F.min("row").alias("a"), F.max("row").alias("b"))
-        .where("a < b").limit(PAIRS).select(F.lit(tried).alias("tried"), "a", "b")
-        for tried in sorted(sets)
-    ]
+    pairs = []
+    for tried in sorted(sets):
+        held = [c for i, c in enumerate(columns) if tried >> i & 1]
+        part = rows.where(F.pmod(F.xxhash64(*held), F.lit(one_in)) == 0) if held and one_in > 1 else rows
+        groups = part.groupBy(*held) if exact or not held else part.groupBy(F.xxhash64(*held).alias("hash"))
+        ends = groups.agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a < b").limit(PAIRS)
+        pairs.append(ends.select(F.lit(tried).alias("tried"), "a", "b"))
     ends = checkpointed(reduce(DataFrame.unionByName, pairs)).select("*", F.explode(F.array("a", "b")).alias("row"))
     whole = F.struct(*columns)
     found = rows.join(F.broadcast(ends), "row").groupBy("tried", "a", "b").agg(F.min(whole).alias("x"), F.max(whole).alias("y"))
     bits = [F.when(F.col(f"x.{c}").eqNullSafe(F.col(f"y.{c}")), 0).otherwise(1 << i) for i, c in enumerate(columns)]
-    return {(r["tried"], r["seen"]) for r in found.select("tried", sum(bits, F.lit(0)).alias("seen")).distinct().collect()}
+    seen = {(r["tried"], r["seen"]) for r in found.select("tried", sum(bits, F.lit(0)).alias("seen")).distinct().collect()}
+    shown = {(tried, difference) for tried, difference in seen if not tried & difference}
+    unclear = {tried for tried, _ in seen} - {tried for tried, _ in shown}
+    return shown | (_differences(rows, unclear, one_in, exact=True) if unclear else set())
 
 
-def _keys(rows: DataFrame, differences: set[int]) -> set[int]:
-    """The minimal keys of ``rows`` as bits; differences met on the way are added to ``differences``."""
+def _keys(rows: DataFrame, differences: set[int], parts: tuple[int, ...] = (1,)) -> set[int]:
+    """The minimal keys of ``rows`` as bits; differences met on the way are added to ``differences``.
+
+    Sets are tried on one in so many groups as ``parts`` says, in turn, until some of them fail.
+    """
     keys: set[int] = set()
     while new := _smallest_hitting(differences, len(rows.columns) - 1) - keys:
-        failed = _differences(rows, new)
-        keys |= new - {tried for tried, _ in failed}
+        for one_in in parts:
+            if failed := _differences(rows, new, one_in):
+                break
+        if one_in == 1:
+            keys |= new - {tried for tried, _ in failed}
         differences |= {seen for _, seen in failed}
     return keys
 
@@ -64,14 +79,15 @@ def table_keys(table: DataFrame) -> list[str]:
     """The minimal keys of ``table``, each as column names joined by commas in the order of the table.
 
     Equal rows count as one and null equals null.  Only sets of columns reach the driver.
-    Differences are first learned from some of the rows, which rules out most sets before
-    all rows are grouped by the others.
+    Differences are first learned from some of the rows and then from some of the groups of
+    equal values, which rules out most sets before all rows are grouped by the others.
     """
     names = table.columns
     rows = checkpointed(table.distinct().toDF(*[f"c{i}" for i in range(len(names))]).withColumn("row", F.monotonically_increasing_id()))
     differences: set[int] = set()
-    _keys(checkpointed(rows.limit(FIRST_ROWS)), differences)
-    keys = _keys(rows, differences)
+    # Only the first partition has numbers this low, so the limit doesn't gather rows of all partitions.
+    _keys(checkpointed(rows.where(F.col("row") < FIRST_ROWS).limit(FIRST_ROWS)), differences)
+    keys = _keys(rows, differences, (GROUPS, 1))
     if keys == {0}:  # fewer than two rows: every column identifies them
         return list(names)
     return sorted(",".join(n for i, n in enumerate(names) if key >> i & 1) for key in keys)

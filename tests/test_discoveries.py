@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger import jobs
-from playledger.operators import attributes, keyfinder, patterns, star
+from playledger.operators import attributes, keyfinder, patterns, similarity, star
 from playledger.plans import merge
 from playledger.sources import landed, tables
 
@@ -80,3 +80,11 @@ def test_keys_need_more_than_the_first_rows(spark, monkeypatch):
     rows = [tuple(draw.choice([None, 1, 2, 3, 4]) for _ in range(4)) for _ in range(30)]
     table = spark.createDataFrame(rows, "a int, b int, c int, d int")
     assert keyfinder.table_keys(table) == plain_keys(rows, table.columns)
+
+
+def test_keys_with_equal_hashes_and_odd_numbers(spark):
+    # Swapped nulls have equal hashes but differ; both zeros are equal, and so are all NaN.
+    swapped = spark.createDataFrame([(None, 1, 1), (1, None, 1), (2, None, 1), (None, 2, 1), (None, 2, 1)], "a int, b int, c int")
+    assert keyfinder.table_keys(swapped) == ["a,b"]
+    rows = [(0.0, 1), (-0.0, 1), (-0.0, 2), (float("nan"), 1), (float("nan"), 2)]
+    assert keyfinder.table_keys(spark.createDataFrame(rows, "a double, b int")) == ["a,b"]

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from playledger import jobs
-from playledger.operators import joins, star
+from playledger.operators import joins, keyfinder, star
 from playledger.sources import tables
 
 from .conftest import data_dir
@@ -30,6 +30,13 @@ def test_report_aggregates_before_joining(spark):
     assert "BatchEvalPython" not in plan
 
 
+def test_key_candidates_are_shuffled_as_hashes(spark, monkeypatch):
+    plans, written = [], keyfinder.checkpointed
+    monkeypatch.setattr(keyfinder, "checkpointed", lambda df: plans.append(_plan(df)) or written(df))
+    keyfinder.table_keys(tables.song_records(spark, data_dir("sf0.001")))
+    assert any("xxhash64(c" in p for p in plans) and not any("hashpartitioning(c" in p for p in plans)
+
+
 def test_no_python_udfs_in_reports(spark):
     root = data_dir("sf0.01")
     for job in (jobs.session_summary, jobs.daily_active_users, jobs.match_rate_by_day, jobs.user_level_history):
